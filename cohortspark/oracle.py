@@ -1,0 +1,7 @@
+"""Reference SQL for the queries whose result plain SQL can state exactly.
+
+Each constant is DuckDB SQL over the service's tables registered as views under their table names.
+The tests run it beside the Spark job and compare the results row for row.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
