@@ -9,10 +9,14 @@ stated in its docstring.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions import hashing, requests as req, text, times
+from cohortspark.operators import archive as ar
+from cohortspark.operators import catalog as ca
 from cohortspark.operators import cohort as co
 from cohortspark.operators import ledger as lg
 from cohortspark.operators import salts as sl
@@ -383,3 +387,104 @@ def export_patient_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.export_patient_data(
         extract, _ledger(t), t.project_policies, root + "/exports", root + "/delivery", out
     )
+
+
+# ---------------------------------------------------------------- archives and cache
+
+ARCHIVE_TIME_ZONE = "Europe/London"
+
+
+def match_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies each request's archive holds, by UID else by MRN and accession."""
+    t = Tables(spark, tables_dir)
+    return ar.match_studies(t.study_requests, t.dicom_instances)
+
+
+def match_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series each request's archive holds, limited to the listed series."""
+    t = Tables(spark, tables_dir)
+    return ar.match_series(t.study_requests, t.dicom_instances)
+
+
+def resolve_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request resolved through the primary-then-secondary cascade."""
+    t = Tables(spark, tables_dir)
+    return ar.resolve_archive(t.study_requests, t.dicom_instances)
+
+
+def missing_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch list: archive instances of resolved requests that the cache lacks."""
+    t = Tables(spark, tables_dir)
+    return ar.missing_instances(t.study_requests, t.dicom_instances)
+
+
+def cache_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive and cache instance counts per resolved request's study."""
+    t = Tables(spark, tables_dir)
+    return ar.cache_completeness(t.study_requests, t.dicom_instances)
+
+
+def cohort_not_cached(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort CSV rows whose accession the cache lacks."""
+    t = Tables(spark, tables_dir)
+    return ar.cohort_not_cached(t.cohort_lines, t.dicom_instances).select(
+        "procedure_id", "mrn", "accession_number", "project_name", "study_date", "study_uid"
+    )
+
+
+def flag_secondary_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secondary-archive requests deferred by the Europe/London daytime and weekend window."""
+    t = Tables(spark, tables_dir)
+    return ar.flag_secondary_window(t.study_requests, ARCHIVE_TIME_ZONE).select(
+        "message_id", "attempt", "archive", "requested_at", "deferred"
+    )
+
+
+def route_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The outcome of every request attempt; each outcome is also written to its own output."""
+    t = Tables(spark, tables_dir)
+    _, out = _run(spark, "route_outcomes")
+    routed = out.write(
+        "outcomes", ar.route_outcomes(t.study_requests, t.dicom_instances, ARCHIVE_TIME_ZONE),
+        partition_by=["outcome"],
+    )
+    return routed.select("message_id", "attempt", "outcome", "next_priority")
+
+
+def request_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfinished messages waiting per archive queue."""
+    t = Tables(spark, tables_dir)
+    return ar.request_backlog(t.study_requests, t.dicom_instances)
+
+
+def select_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached studies dated from 2023-01-01 up to but excluding 2024-01-01."""
+    return ca.select_backfill(
+        Tables(spark, tables_dir).dicom_instances, dt.date(2023, 1, 1), dt.date(2024, 1, 1)
+    )
+
+
+def latest_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current catalog: latest copy per store and instance."""
+    return ca.latest_instances(Tables(spark, tables_dir).dicom_instances).select(
+        "store", "sop_uid", "received_at", "study_uid", "series_uid", "size_bytes", "path"
+    )
+
+
+def newest_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most recently updated cached studies."""
+    return ca.newest_studies(Tables(spark, tables_dir).dicom_instances, 10)
+
+
+def purge_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cache catalog without its 10 least recently updated studies; the purged studies are
+    written as a side output."""
+    remaining, purged = ca.purge_oldest(Tables(spark, tables_dir).dicom_instances, 10)
+    _, out = _run(spark, "purge_oldest")
+    out.write("purged_studies", purged)
+    return remaining.select("sop_uid", "study_uid", "series_uid", "received_at", "path")
+
+
+def retention_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached patients to recycle under a 200-patient quota and no byte quota."""
+    return ca.retention_plan(Tables(spark, tables_dir).dicom_instances, max_bytes=0, max_patients=200)
