@@ -18,9 +18,16 @@ from cohortspark.functions import hashing, requests as req, text, times
 from cohortspark.operators import archive as ar
 from cohortspark.operators import catalog as ca
 from cohortspark.operators import cohort as co
+from cohortspark.operators import deid as dd
+from cohortspark.operators import pixels as px
+from cohortspark.operators import private_tags as pt
+from cohortspark.operators import quality as qu
+from cohortspark.operators import selection as se
+from cohortspark.operators import tagrules as tr
 from cohortspark.operators import ledger as lg
 from cohortspark.operators import salts as sl
 from cohortspark.operators.frames import small_table
+from cohortspark.plans import deidentify as di
 from cohortspark.plans import export as ex
 from cohortspark.plans import populate as pop
 from cohortspark.plans.outputs import JobOutputs
@@ -488,3 +495,241 @@ def purge_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cached patients to recycle under a 200-patient quota and no byte quota."""
     return ca.retention_plan(Tables(spark, tables_dir).dicom_instances, max_bytes=0, max_patients=200)
+
+
+# ---------------------------------------------------------------- selection
+
+
+def _cached(t: Tables) -> DataFrame:
+    return ca.cached_instances(t.dicom_instances)
+
+
+def _under_policies(t: Tables) -> DataFrame:
+    slim = _cached(t).select(*di.SELECTION_COLUMNS)
+    return se.with_policy_checks(
+        se.under_every_policy(slim, t.project_policies), slim, t.project_policies
+    )
+
+
+def filter_requested_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests paired with the cached instances of their studies, kept when the series is listed."""
+    t = Tables(spark, tables_dir)
+    return se.requested_pairs(t.study_requests, _cached(t))
+
+
+def filter_manufacturer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cached instance under every policy: is its manufacturer allowed?"""
+    return _under_policies(Tables(spark, tables_dir)).select(
+        "project_name", "sop_uid", "manufacturer", F.col("manufacturer_ok").alias("keep")
+    )
+
+
+def filter_series_description(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cached instance under every policy: does its series description pass the filters?"""
+    return _under_policies(Tables(spark, tables_dir)).select(
+        "project_name", "sop_uid", "series_description", F.col("description_ok").alias("keep")
+    )
+
+
+def filter_series_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cached instance under every policy: does its series number pass?"""
+    return _under_policies(Tables(spark, tables_dir)).select(
+        "project_name", "sop_uid", "series_number", F.col("number_ok").alias("keep")
+    )
+
+
+def filter_modality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cached instance under every policy: is its modality one of the project's?"""
+    return _under_policies(Tables(spark, tables_dir)).select(
+        "project_name", "sop_uid", "modality", F.col("modality_ok").alias("keep")
+    )
+
+
+def undersized_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached series smaller than a project's minimum series size."""
+    t = Tables(spark, tables_dir)
+    return se.undersized_series(_cached(t).select(*di.SELECTION_COLUMNS), t.project_policies)
+
+
+def _deid(spark: SparkSession, t: Tables, images: DataFrame | None = None,
+          extracts: DataFrame | None = None, instances: DataFrame | None = None) -> di.Deidentification:
+    return di.Deidentification(
+        requests=t.study_requests,
+        instances=instances if instances is not None else t.dicom_instances,
+        pixel_frames=t.pixel_frames,
+        policies=t.project_policies,
+        tag_rules=t.tag_rules,
+        images=images if images is not None else t.images,
+        extracts=extracts if extracts is not None else t.extracts,
+        salts=demo_salts(t.project_policies),
+        secrets=DEMO_SECRETS,
+    )
+
+
+def classify_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested cached instance with its first failing reason, or kept; requests whose
+    project has no policy are written to a report."""
+    t = Tables(spark, tables_dir)
+    d = _deid(spark, t)
+    _, out = _run(spark, "classify_instances")
+    out.write("no_policy", d.no_policy)
+    return d.classified.select("project_name", "sop_uid", "study_uid", "reason", "kept")
+
+
+def skip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skipped instances per project, study and reason."""
+    t = Tables(spark, tables_dir)
+    return se.skip_summary(_deid(spark, t).classified)
+
+
+def merge_tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Effective operation per project, manufacturer (and none) and tag."""
+    t = Tables(spark, tables_dir)
+    manufacturers = (
+        t.dicom_instances.select("manufacturer")
+        .where(F.col("manufacturer").isNotNull())
+        .unionByName(spark.createDataFrame([(None,)], "manufacturer string"))
+    )
+    return tr.merge_tag_rules(tr.rule_table(t.tag_rules), manufacturers).select(
+        "project_name", "manufacturer", "tag", "op"
+    )
+
+
+def _annotated_all(t: Tables, projects: DataFrame) -> DataFrame:
+    """Every cached instance under every given project, annotated with its effective rules."""
+    pairs = _cached(t).crossJoin(small_table(projects.select("project_name").distinct(), "projects"))
+    return dd.with_annotations(tr.attach_rules(pairs, tr.rule_table(t.tag_rules)))
+
+
+def _acted_all(t: Tables) -> DataFrame:
+    projects = t.tag_rules.select("project_name").distinct()
+    rows = dd.element_rows(_annotated_all(t, projects), ["project_name", "sop_uid"])
+    return dd.apply_actions(rows.join(small_table(demo_salts(projects), "salts"), "project_name"), DEMO_SECRETS)
+
+
+def enforce_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surviving header elements of every cached instance under every project's rules."""
+    t = Tables(spark, tables_dir)
+    rows = dd.element_rows(
+        _annotated_all(t, t.tag_rules.select("project_name")), ["project_name", "sop_uid"]
+    )
+    return rows.select("project_name", "sop_uid", "path", "tag", "vr")
+
+
+def apply_tag_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each surviving element's operation and new values."""
+    return _acted_all(Tables(spark, tables_dir)).select(
+        "project_name", "sop_uid", "path", "op", "vals", "new_uid"
+    )
+
+
+def replace_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements replaced by a dummy that suits their VR."""
+    return (
+        _acted_all(Tables(spark, tables_dir))
+        .where(F.col("act") == "replace")
+        .select("project_name", "sop_uid", "path", "vr", "vals")
+    )
+
+
+def remap_uids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every source UID marked for replacement, with its new UID per project."""
+    t = Tables(spark, tables_dir)
+    projects = t.tag_rules.select("project_name").distinct()
+    rows = dd.element_rows(_annotated_all(t, projects), ["project_name", "sop_uid"])
+    sources = (
+        rows.where(F.col("act") == "replace_UID")
+        .select("project_name", F.explode("source_vals").alias("source_uid"))
+        .where(F.col("source_uid").isNotNull())
+        .distinct()
+        .join(small_table(demo_salts(projects), "salts"), "project_name")
+    )
+    return sources.select(
+        "project_name", "source_uid", hashing.derived_uid(F.col("source_uid"), F.col("salt"), DEMO_SECRETS).alias("new_uid")
+    )
+
+
+def hash_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements marked for keyed hashing with their hashed values; wrong-VR instances skipped."""
+    return (
+        _acted_all(Tables(spark, tables_dir))
+        .where(F.col("op") == "secure-hash")
+        .select("project_name", "sop_uid", "path", "vals", "skipped")
+    )
+
+
+def add_private_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark every cached instance, under every project, with the project name in the private
+    block of creator ``DEID RELEASE`` (group 0009, offset 01, required block 10)."""
+    t = Tables(spark, tables_dir)
+    pairs = _cached(t).crossJoin(small_table(t.project_policies.select("project_name"), "project_policies"))
+    return pt.add_private_tags(pairs, "0009", "DEID RELEASE", "01", "10", F.col("project_name")).select(
+        "project_name", "sop_uid", "block", "added_tag", "outcome"
+    )
+
+
+def pixel_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ultrasound region rectangles of each instance's newest copy."""
+    return px.pixel_regions(ca.newest_copy(Tables(spark, tables_dir).dicom_instances))
+
+
+def mask_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked ultrasound frames, compressed or mis-sized data rejected."""
+    t = Tables(spark, tables_dir)
+    headers = ca.newest_copy(t.dicom_instances).where(F.col("modality") == "US")
+    return px.mask_pixels(t.pixel_frames, headers)
+
+
+# ---------------------------------------------------------------- quality and identity
+
+
+def validate_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required attributes missing or empty in cached instances."""
+    return qu.validate_instances(_cached(Tables(spark, tables_dir)))
+
+
+def _introduced(t: Tables) -> DataFrame:
+    ann = _annotated_all(t, t.project_policies.select("project_name"))
+    return ann.select(
+        "project_name", "sop_uid", "study_uid", F.explode(qu.introduced_issue_array(ann)).alias("i")
+    ).select("project_name", "sop_uid", "study_uid", "i.module", "i.tag", "i.kind")
+
+
+def introduced_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation issues de-identification introduces, per project and instance."""
+    return _introduced(Tables(spark, tables_dir)).select(
+        "project_name", "sop_uid", "module", "tag", "kind"
+    )
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Introduced issues per project, study and module."""
+    issues = _introduced(Tables(spark, tables_dir))
+    return qu.validation_summary(
+        issues.drop("study_uid"), issues.select("sop_uid", "study_uid").distinct()
+    )
+
+
+def shared_study_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level tags with one value across each cached study."""
+    return qu.shared_study_tags(_cached(Tables(spark, tables_dir)))
+
+
+def study_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient id, accession and study UID from every instance row's header."""
+    return qu.study_identity(Tables(spark, tables_dir).dicom_instances)
+
+
+def study_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cached study's identity from its first file."""
+    return qu.study_header(Tables(spark, tables_dir).dicom_instances)
+
+
+def audit_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit row per instance row; the rows are also appended to a CSV audit log."""
+    audit = qu.audit_headers(Tables(spark, tables_dir).dicom_instances)
+    root, _ = _run(spark, "audit_headers")
+    audit.write.mode("append").option("header", "true").option("quoteAll", "true").csv(
+        root + "/audit_log"
+    )
+    return audit
