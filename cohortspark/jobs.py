@@ -21,6 +21,7 @@ from cohortspark.operators import cohort as co
 from cohortspark.operators import deid as dd
 from cohortspark.operators import pixels as px
 from cohortspark.operators import private_tags as pt
+from cohortspark.operators import pseudonyms as ps
 from cohortspark.operators import quality as qu
 from cohortspark.operators import selection as se
 from cohortspark.operators import tagrules as tr
@@ -30,6 +31,11 @@ from cohortspark.operators.frames import small_table
 from cohortspark.plans import deidentify as di
 from cohortspark.plans import export as ex
 from cohortspark.plans import populate as pop
+from cohortspark.plans import release as rl
+from cohortspark.plans import report as rp
+from cohortspark.streaming import audit as sa
+from cohortspark.streaming import export as se_
+from cohortspark.streaming import requests as sr
 from cohortspark.plans.outputs import JobOutputs
 from cohortspark.sources.ledger_store import LedgerStore
 from cohortspark.sources.omop import join_omop_cohort, read_omop_extract, stamp_extract
@@ -552,8 +558,12 @@ def undersized_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _deid(spark: SparkSession, t: Tables, images: DataFrame | None = None,
-          extracts: DataFrame | None = None, instances: DataFrame | None = None) -> di.Deidentification:
+          extracts: DataFrame | None = None, instances: DataFrame | None = None,
+          out: JobOutputs | None = None) -> di.Deidentification:
+    if out is None:
+        _, out = _run(spark, "deidentification")
     return di.Deidentification(
+        stage=out.stage,
         requests=t.study_requests,
         instances=instances if instances is not None else t.dicom_instances,
         pixel_frames=t.pixel_frames,
@@ -733,3 +743,219 @@ def audit_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
         root + "/audit_log"
     )
     return audit
+
+
+# ---------------------------------------------------------------- de-identification pipeline
+
+
+def resolve_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept study matched to its ledger row, with its outcome."""
+    return _deid(spark, Tables(spark, tables_dir)).resolved
+
+
+def assign_study_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reused or minted pseudonymous study UIDs; minted values are stored in a new ledger version
+    before anything is released."""
+    t = Tables(spark, tables_dir)
+    d = _deid(spark, t)
+    root, out = _run(spark, "assign_study_pseudonyms")
+    assigned = out.write("study_pseudonyms", d.study_pseudonyms)
+    ps.check_study_pseudonyms(assigned, d.ledger)
+    store = _store(spark, t, root)
+    store.commit(ps.ledger_with_pseudonyms(t.images, assigned, assigned.limit(0).select(
+        "image_id", F.lit(None).cast("string").alias("pseudo_patient_id"))), t.extracts)
+    return assigned.select("image_id", "project_name", "pseudo_study_uid", "reused")
+
+
+def assign_patient_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger or hashed patient pseudonyms per ledger study, stored in a new ledger version."""
+    t = Tables(spark, tables_dir)
+    d = _deid(spark, t)
+    root, out = _run(spark, "assign_patient_pseudonyms")
+    assigned = out.write("patient_pseudonyms", d.patient_pseudonyms)
+    store = _store(spark, t, root)
+    store.commit(ps.ledger_with_pseudonyms(t.images, assigned.limit(0).select(
+        "image_id", F.lit(None).cast("string").alias("pseudo_study_uid")), assigned), t.extracts)
+    return assigned
+
+
+def stamp_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept instances of ledger-resolved studies with the study UID and patient id they carry out."""
+    d = _deid(spark, Tables(spark, tables_dir))
+    ok = d.instance_outcomes.where(F.col("outcome") == "ok").select("project_name", "sop_uid", "image_id")
+    return ok.join(d.study_pseudonyms.select("image_id", "pseudo_study_uid"), "image_id", "left").join(
+        d.patient_pseudonyms.select("image_id", "pseudo_patient_id"), "image_id", "left"
+    ).select(
+        "project_name",
+        "sop_uid",
+        "image_id",
+        F.col("pseudo_study_uid").alias("study_uid_out"),
+        F.col("pseudo_patient_id").alias("patient_id_out"),
+    )
+
+
+def run_deidentification(d: di.Deidentification, store: LedgerStore, out: JobOutputs) -> DataFrame:
+    """Write the private and released outputs of a de-identification run; returns its status rows.
+
+    The new ledger version with pseudonyms is written first, so nothing is released under a
+    pseudonym the ledger does not hold.
+    """
+    pseudo = out.write("study_pseudonyms", d.study_pseudonyms)
+    ps.check_study_pseudonyms(pseudo, d.ledger)
+    _, extracts = store.tables()
+    store.commit(d.next_images, extracts)
+    status = out.write("status", d.status)
+    out.write("skips", status.where(F.col("status") != di.RELEASED))
+    out.write("introduced_issues", d.introduced_issues)
+    out.write("released_headers", d.released_elements.drop("pseudo_patient_id"), partition_by=["project_name"])
+    released = status.where(F.col("status") == di.RELEASED).select("project_name", "sop_uid")
+    new_keys = d.released_elements.select("project_name", "sop_uid", "new_sop_uid").distinct()
+    out.write(
+        "released_pixels",
+        d.masked_pixels.where(F.col("status") == "masked")
+        .join(released.join(new_keys, ["project_name", "sop_uid"]), "sop_uid")
+        .select("project_name", "new_sop_uid", "masked_sum", "pixel_data"),
+    )
+    return status
+
+
+def deidentify_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole de-identification job; one status row per requested cached instance."""
+    t = Tables(spark, tables_dir)
+    root, out = _run(spark, "deidentify_studies")
+    store = _store(spark, t, root)
+    images, extracts = store.tables()
+    d = _deid(spark, t, images, extracts, out=out)
+    status = run_deidentification(d, store, out)
+    return status.select("project_name", "sop_uid", "study_uid", "status", "pseudo_study_uid", "pseudo_patient_id")
+
+
+def export_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Released studies per project and ledger row, and whether each can be sent."""
+    d = _deid(spark, Tables(spark, tables_dir))
+    return rl.export_units(d.status).select(
+        "project_name", "image_id", "n_instances", "n_patients", "sendable"
+    )
+
+
+def route_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery manifest, also written partitioned by destination and project."""
+    t = Tables(spark, tables_dir)
+    d = _deid(spark, t)
+    routes = rl.route_exports(rl.export_units(d.status), t.project_policies)
+    _, out = _run(spark, "route_exports")
+    written = out.write("manifest", routes, partition_by=["destination", "project_name"])
+    return written.select("project_name", "image_id", "destination", "delivered", "subject", "experiment")
+
+
+def write_study_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ZIP per sendable study under its project folder; returns the archive manifest."""
+    t = Tables(spark, tables_dir)
+    d = _deid(spark, t)
+    root, out = _run(spark, "write_study_archives")
+    units = rl.export_units(d.status).where("sendable")
+    return rl.write_study_archives(d, units, root + "/archives", out.path("archives_manifest"))
+
+
+def release_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source identifiers surviving in released header values (a clean release gives none)."""
+    return rl.release_leak_check(_deid(spark, Tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- streams and whole jobs
+
+
+def stream_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming fetch job over the request queue: the instances to copy into the cache."""
+    t = Tables(spark, tables_dir)
+    root, _ = _run(spark, "stream_requests")
+    return sr.stream_requests(spark, f"{tables_dir}/study_requests.parquet", t.dicom_instances, root)
+
+
+def stream_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streaming header audit over arriving instance rows."""
+    t = Tables(spark, tables_dir)
+    root, _ = _run(spark, "stream_header_audit")
+    return sa.stream_header_audit(
+        spark, f"{tables_dir}/dicom_instances.parquet", t.dicom_instances.schema, root
+    )
+
+
+def _release(spark: SparkSession, t: Tables, requests: DataFrame, requests_path: str,
+             store: LedgerStore, root: str, out: JobOutputs) -> DataFrame:
+    """Fetch, de-identify, route and export once; returns the ledger rows newly exported."""
+    fetch = sr.stream_requests(spark, requests_path, t.dicom_instances, root + "/fetch")
+    instances = t.dicom_instances.unionByName(rl.fetched_copies(fetch, t.dicom_instances))
+    images0, extracts0 = store.tables()
+    d = _deid(spark, t, images0, extracts0, instances=instances, out=out)
+    d.requests = requests
+    status = run_deidentification(d, store, out)
+    routes = out.write("routes", rl.route_exports(rl.export_units(status), t.project_policies))
+
+    def deliver(units: DataFrame, batch_id: int) -> None:
+        rl.write_study_archives(d, units, root + "/delivery", out.path(f"delivered/batch={batch_id}"))
+
+    se_.stream_export_once(spark, out.path("routes"), routes.schema, store, deliver, root + "/export")
+    after_images, after_extracts = store.tables()
+    return rl.newly_exported(
+        lg.read_ledger(images0, extracts0), lg.read_ledger(after_images, after_extracts)
+    )
+
+
+def release_requested_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole request-to-release job: fetch, de-identify, deliver and mark the ledger."""
+    t = Tables(spark, tables_dir)
+    root, out = _run(spark, "release_requested_studies")
+    store = _store(spark, t, root)
+    return _release(spark, t, t.study_requests, f"{tables_dir}/study_requests.parquet", store, root, out)
+
+
+def stream_export_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming export of routed studies, each once per project."""
+    t = Tables(spark, tables_dir)
+    root, out = _run(spark, "stream_export_once")
+    store = _store(spark, t, root)
+    images0, extracts0 = store.tables()
+    d = _deid(spark, t, images0, extracts0, out=out)
+    status = run_deidentification(d, store, out)
+    routes = out.write("routes", rl.route_exports(rl.export_units(status), t.project_policies))
+
+    def deliver(units: DataFrame, batch_id: int) -> None:
+        rl.write_study_archives(d, units, root + "/delivery", out.path(f"delivered/batch={batch_id}"))
+
+    return se_.stream_export_once(spark, out.path("routes"), routes.schema, store, deliver, root + "/export")
+
+
+def retry_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounds of requesting the pending cohort studies again until the exported count stops
+    changing, at most five; one row per round run."""
+    t = Tables(spark, tables_dir)
+    root, out = _run(spark, "retry_until_stable")
+    store = _store(spark, t, root)
+    keys = _csv_keys(t)
+    previous, rounds = 0, []
+    for r in range(1, 6):
+        images, extracts = store.tables()
+        pending, _ = lg.pending_studies(keys, lg.read_ledger(images, extracts))
+        round_out = JobOutputs(spark, f"{root}/round-{r}")
+        pending = round_out.write("pending", pending)
+        n_pending = pending.count()
+        next_images, next_extracts, _ = lg.register_studies(keys, images, extracts)
+        store.commit(next_images, next_extracts, tag=f"register-round-{r}")
+        requests = round_out.write("requests", pop.requests_for_round(pending, r))
+        _release(spark, t, requests, round_out.path("requests"), store, f"{root}/round-{r}", round_out)
+        now_images, now_extracts = store.tables()
+        n_exported = now_images.where(F.col("exported_at").isNotNull()).count()
+        rounds.append((r, n_pending, n_exported))
+        if n_exported == previous:
+            break
+        previous = n_exported
+    return spark.createDataFrame(rounds, "round int, n_pending bigint, n_exported bigint")
+
+
+def extraction_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per project: cohort, registered, exported, pending and not-found counts, and policy."""
+    t = Tables(spark, tables_dir)
+    return rp.extraction_status_report(
+        _csv_keys(t), _ledger(t), t.study_requests, t.dicom_instances, t.project_policies
+    )

@@ -60,7 +60,10 @@ class Deidentification:
         salts: DataFrame,
         secrets: HashSecrets,
         custom: deid.CustomActions | None = None,
+        stage=None,
     ):
+        """``stage(name, df)``, when given, materialises intermediates that several outputs reuse
+        (for example ``JobOutputs.stage``); without it every output recomputes its lineage."""
         self.requests = requests
         self.instances = instances
         self.pixel_frames = pixel_frames
@@ -71,17 +74,19 @@ class Deidentification:
         self.salts = salts
         self.secrets = secrets
         self.custom = custom or {}
+        self._stage = stage or (lambda name, df: df)
 
     # -- selection
 
     @cached_property
     def cached(self) -> DataFrame:
-        return cached_instances(self.instances)
+        return self._stage("cached", cached_instances(self.instances))
 
     @cached_property
     def classification(self) -> tuple[DataFrame, DataFrame]:
         slim = self.cached.select(*SELECTION_COLUMNS)
-        return selection.classify_instances(self.requests, slim, self.policies)
+        classified, no_policy = selection.classify_instances(self.requests, slim, self.policies)
+        return self._stage("classified", classified), no_policy
 
     @property
     def classified(self) -> DataFrame:
@@ -108,7 +113,7 @@ class Deidentification:
     def annotated(self) -> DataFrame:
         """Kept instances with ``_surv``, ``_hash_skip`` and the header identity columns."""
         with_rules = tagrules.attach_rules(self.kept_headers, self.rules)
-        return deid.with_annotations(with_rules).withColumns(
+        annotated = deid.with_annotations(with_rules).withColumns(
             {
                 "_h_study": dicom.first_value("elements", dicom.STUDY_UID),
                 "_h_mrn": dicom.first_value("elements", dicom.PATIENT_ID),
@@ -116,6 +121,7 @@ class Deidentification:
                 "_patient_id": dicom.first_value("elements", dicom.PATIENT_ID),
             }
         )
+        return self._stage("annotated", annotated)
 
     # -- pixels
 
@@ -131,7 +137,7 @@ class Deidentification:
             .select("sop_uid", "transfer_syntax", "elements")
             .dropDuplicates(["sop_uid"])
         )
-        return pixels.mask_pixels(self.pixel_frames, headers)
+        return self._stage("masked_pixels", pixels.mask_pixels(self.pixel_frames, headers))
 
     @cached_property
     def failed_studies(self) -> DataFrame:
@@ -159,7 +165,7 @@ class Deidentification:
             F.col("_h_mrn").alias("mrn"),
             F.col("_h_acc").alias("accession_number"),
         ).distinct()
-        return pseudonyms.resolve_ledger(studies, self.ledger)
+        return self._stage("resolved", pseudonyms.resolve_ledger(studies, self.ledger))
 
     @cached_property
     def instance_outcomes(self) -> DataFrame:

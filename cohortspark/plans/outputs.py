@@ -23,6 +23,11 @@ class JobOutputs:
         w.parquet(self.path(name))
         return self.read(name)
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialise an intermediate result that several outputs reuse, cutting its lineage so it is
+        computed once and survives the loss of the executors that computed it."""
+        return self.write(f"_stages/{name}", df)
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
