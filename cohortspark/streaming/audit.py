@@ -7,17 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.operators.quality import audit_headers
+from cohortspark.streaming.sources import parquet_stream
 
 
 def stream_header_audit(
     spark: SparkSession, instances_path: str, schema, work_dir: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
     """Audit everything available under ``instances_path``; returns the audit sink."""
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(instances_path)
-    )
+    stream = parquet_stream(spark, instances_path, schema, max_files_per_trigger)
     query = (
         audit_headers(stream)
         .writeStream.format("parquet")

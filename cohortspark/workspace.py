@@ -76,3 +76,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
     stream.close()
     return bytes(data).decode("utf-8")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
