@@ -315,3 +315,14 @@ def latest_attempts(requests: DataFrame) -> DataFrame:
 def archive_instances(instances: DataFrame) -> DataFrame:
     """Current archive rows (latest copy per store and SOP UID)."""
     return latest_instances(instances.where(F.col("store").isin(ARCHIVES)))
+
+
+# Reference SQL (DuckDB) for the cohort rows the cache lacks.
+COHORT_NOT_CACHED_SQL = """
+SELECT procedure_id, mrn, accession_number, project_name, study_date, study_uid
+FROM cohort_lines
+WHERE regexp_replace(accession_number, '^[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') NOT IN (
+  SELECT accession_number FROM dicom_instances
+  WHERE store = 'cache' AND accession_number IS NOT NULL
+    AND regexp_replace(accession_number, '^[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') <> '')
+"""

@@ -142,3 +142,36 @@ def retention_plan(instances: DataFrame, max_bytes: int = 0, max_patients: int =
         within = within & (F.col("_bytes") <= max_bytes)
     return totals.where(~within).select("mrn", "last_received", "n_bytes", "n_instances")
 
+
+
+# Reference SQL (DuckDB) for the catalog reports above, with the parameters the bundled jobs use.
+LATEST_INSTANCES_SQL = """
+SELECT store, sop_uid, received_at, study_uid, series_uid, size_bytes, path
+FROM dicom_instances
+QUALIFY row_number() OVER (PARTITION BY store, sop_uid ORDER BY received_at DESC) = 1
+"""
+
+SELECT_BACKFILL_SQL = """
+SELECT study_uid, study_date, count(DISTINCT sop_uid) AS n_instances
+FROM dicom_instances
+WHERE store = 'cache' AND study_date >= DATE '2023-01-01' AND study_date < DATE '2024-01-01'
+GROUP BY study_uid, study_date
+"""
+
+NEWEST_STUDIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY last_update DESC, study_uid) AS INTEGER) AS rank,
+       study_uid, accession_number, last_update
+FROM (SELECT study_uid, max(received_at) AS last_update, min(accession_number) AS accession_number
+      FROM dicom_instances WHERE store = 'cache' GROUP BY study_uid)
+ORDER BY last_update DESC, study_uid
+LIMIT 10
+"""
+
+PURGE_OLDEST_SQL = """
+WITH purged AS (
+  SELECT study_uid FROM dicom_instances WHERE store = 'cache'
+  GROUP BY study_uid ORDER BY max(received_at), study_uid LIMIT 10)
+SELECT sop_uid, study_uid, series_uid, received_at, path
+FROM dicom_instances
+WHERE store = 'cache' AND study_uid NOT IN (SELECT study_uid FROM purged)
+"""

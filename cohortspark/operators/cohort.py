@@ -219,3 +219,12 @@ def order_worklist(requests: DataFrame) -> DataFrame:
     ]
     cols = ["message_id", "priority", "project_name", "study_date", "requested_at", "attempt"]
     return ranked(requests.select(*cols), order).select("rank", *cols)
+
+
+# Reference SQL (DuckDB) for the dispatch order.
+ORDER_WORKLIST_SQL = """
+SELECT row_number() OVER (ORDER BY priority DESC, project_name, study_date, requested_at,
+                                   message_id, attempt) AS rank,
+       message_id, priority, project_name, study_date, requested_at, attempt
+FROM study_requests
+"""

@@ -246,3 +246,32 @@ def pseudonym_collisions(ledger: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the ledger reports above.
+READ_LEDGER_SQL = """
+SELECT i.image_id, e.slug AS project_name, i.mrn, i.accession_number, i.study_uid, i.study_date,
+       i.pseudo_study_uid, i.pseudo_patient_id, i.exported_at
+FROM images i JOIN extracts e USING (extract_id)
+"""
+
+EXPORTED_STUDIES_SQL = """
+SELECT i.image_id, e.slug AS project_name, i.mrn, i.accession_number, i.study_uid,
+       i.pseudo_study_uid, i.pseudo_patient_id, i.exported_at
+FROM images i JOIN extracts e USING (extract_id)
+WHERE i.exported_at IS NOT NULL
+"""
+
+EXPORT_PROGRESS_SQL = """
+SELECT e.slug AS project_name, count(i.exported_at) AS n_exported, count(*) AS n_rows
+FROM images i JOIN extracts e USING (extract_id)
+GROUP BY ROLLUP (e.slug)
+"""
+
+PSEUDONYM_COLLISIONS_SQL = """
+SELECT i.pseudo_study_uid, count(*) AS n_rows, count(DISTINCT e.slug) AS n_projects
+FROM images i JOIN extracts e USING (extract_id)
+WHERE i.pseudo_study_uid IS NOT NULL
+GROUP BY i.pseudo_study_uid
+HAVING count(*) >= 2
+"""

@@ -166,3 +166,13 @@ def validation_summary(issues: DataFrame, studies: DataFrame) -> DataFrame:
         )
     )
 
+
+
+# Reference SQL (DuckDB) for lifting the study identity from the top-level header.
+STUDY_IDENTITY_SQL = """
+SELECT sop_uid,
+  list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '00100020')[1].vals[1] AS mrn,
+  list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '00080050')[1].vals[1] AS accession_number,
+  list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '0020000D')[1].vals[1] AS study_uid
+FROM dicom_instances
+"""

@@ -206,3 +206,15 @@ def skip_summary(classified: DataFrame) -> DataFrame:
         .agg(F.count_distinct("sop_uid").alias("n_skipped"))
         .join(per_study, ["project_name", "study_uid"])
     )
+
+
+# Reference SQL (DuckDB) for series below a project's minimum, over the current cache rows.
+UNDERSIZED_SERIES_SQL = """
+WITH cached AS (
+  SELECT * FROM dicom_instances WHERE store = 'cache'
+  QUALIFY row_number() OVER (PARTITION BY sop_uid ORDER BY received_at DESC) = 1),
+sizes AS (
+  SELECT study_uid, series_uid, count(DISTINCT sop_uid) AS n FROM cached GROUP BY ALL)
+SELECT p.project_name, s.study_uid, s.series_uid, s.n
+FROM sizes s JOIN project_policies p ON p.min_instances > 1 AND s.n < p.min_instances
+"""

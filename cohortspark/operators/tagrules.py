@@ -89,3 +89,20 @@ def attach_rules(instances: DataFrame, rules: DataFrame) -> DataFrame:
     return j.withColumn(
         "_rules", F.coalesce("_rules", F.create_map().cast("map<string,string>"))
     )
+
+
+# Reference SQL (DuckDB) for the merged rules, manufacturers of the catalog plus none.
+MERGE_TAG_RULES_SQL = """
+WITH m AS (
+  SELECT DISTINCT manufacturer FROM dicom_instances WHERE manufacturer IS NOT NULL
+  UNION ALL SELECT NULL),
+r AS (
+  SELECT project_name, precedence, manufacturer_regex,
+         printf('%04X%04X', tag_group, tag_element) AS tag, op
+  FROM tag_rules)
+SELECT r.project_name, m.manufacturer, r.tag, arg_max(r.op, r.precedence) AS op
+FROM m JOIN r
+  ON r.manufacturer_regex IS NULL
+  OR (m.manufacturer IS NOT NULL AND regexp_matches(m.manufacturer, '(?i)' || r.manufacturer_regex))
+GROUP BY r.project_name, m.manufacturer, r.tag
+"""

@@ -131,3 +131,15 @@ def omop_cohort(extract: OmopExtract) -> DataFrame:
         "extract_generated_timestamp",
         "pseudo_patient_id",
     ).where(F.col("mrn").isNotNull())
+
+
+# Reference SQL (DuckDB) for the OMOP join: accession non-blank after trimming white space.
+JOIN_OMOP_COHORT_SQL = """
+SELECT p.procedure_occurrence_id, p.person_id, p.procedure_date, l.PrimaryMrn, k.AccessionNumber,
+       k.StudyUid_X
+FROM procedure_occurrence p
+JOIN person_links l USING (person_id)
+JOIN procedure_occurrence_links k USING (procedure_occurrence_id)
+WHERE k.AccessionNumber IS NOT NULL
+  AND regexp_replace(k.AccessionNumber, '^[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') <> ''
+"""
