@@ -193,12 +193,18 @@ class Deidentification:
 
     @cached_property
     def study_pseudonyms(self) -> DataFrame:
-        return pseudonyms.assign_study_pseudonyms(self.resolved, self.ledger, self.salts, self.secrets)
+        return self._stage(
+            "study_pseudonyms",
+            pseudonyms.assign_study_pseudonyms(self.resolved, self.ledger, self.salts, self.secrets),
+        )
 
     @cached_property
     def patient_pseudonyms(self) -> DataFrame:
-        return pseudonyms.assign_patient_pseudonyms(
-            self.instance_outcomes, self.ledger, self.salts, self.secrets
+        return self._stage(
+            "patient_pseudonyms",
+            pseudonyms.assign_patient_pseudonyms(
+                self.instance_outcomes, self.ledger, self.salts, self.secrets
+            ),
         )
 
     @cached_property
@@ -230,7 +236,7 @@ class Deidentification:
         p = self.patient_pseudonyms.select("image_id", "pseudo_patient_id")
         j = j.join(s, "image_id", "left").join(p, "image_id", "left")
         released = F.col("status") == RELEASED
-        return j.select(
+        return self._stage("status", j.select(
             "project_name",
             "sop_uid",
             "study_uid",
@@ -238,7 +244,7 @@ class Deidentification:
             F.when(released, F.col("pseudo_study_uid")).alias("pseudo_study_uid"),
             F.when(released, F.col("pseudo_patient_id")).alias("pseudo_patient_id"),
             F.when(released | (F.col("status") == STUDY_FAILED), F.col("image_id")).alias("image_id"),
-        )
+        ))
 
     @cached_property
     def released_elements(self) -> DataFrame:
@@ -255,7 +261,7 @@ class Deidentification:
         top = F.size("ancestors") == 0
         is_study = top & (F.col("tag") == dicom.STUDY_UID)
         is_patient = top & (F.col("tag") == dicom.PATIENT_ID)
-        return acted.withColumns(
+        return self._stage("released_elements", acted.withColumns(
             {
                 "vals": F.when(is_study, F.array("pseudo_study_uid"))
                 .when(is_patient, F.array("pseudo_patient_id"))
@@ -265,7 +271,7 @@ class Deidentification:
                 ),
                 "new_sop_uid": derived_uid(F.col("sop_uid"), F.col("salt"), self.secrets),
             }
-        ).drop("salt")
+        ).drop("salt"))
 
     @cached_property
     def introduced_issues(self) -> DataFrame:
