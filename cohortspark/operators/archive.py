@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.text import is_blank, series_list, trim_ws
 from cohortspark.operators.catalog import latest_instances
+from cohortspark.operators.frames import spread_join
 
 REQUEST_KEY = ["message_id", "attempt"]
 ARCHIVES = ["primary", "secondary"]
@@ -165,21 +166,23 @@ def missing_instances(requests: DataFrame, instances: DataFrame) -> DataFrame:
     when listed) whose SOP UID has no cache row. Compared instance by instance, never by counts."""
     resolved = resolve_archive(requests, instances).where(F.col("archive") != "not_found")
     series = distinct_requests(requests).select(*REQUEST_KEY, series_list("series_uid").alias("_series"))
-    wanted = resolved.join(series, REQUEST_KEY)
+    wanted = resolved.join(series, REQUEST_KEY).withColumnRenamed("archive", "store")
     archive_rows = instances.where(F.col("store").isin(ARCHIVES)).select(
         "store", "study_uid", "series_uid", "sop_uid"
     ).distinct()
-    whole = wanted.where(F.size("_series") == 0).join(
-        archive_rows,
-        (F.col("archive") == archive_rows["store"]) & (wanted["study_uid"] == archive_rows["study_uid"]),
-    ).select(*REQUEST_KEY, wanted["study_uid"], "series_uid", "sop_uid", "archive")
-    listed_req = wanted.where(F.size("_series") > 0).withColumn("_want", F.explode("_series"))
-    listed = listed_req.join(
+    # A study may hold a large share of all instances: spread its rows over many tasks.
+    whole = spread_join(
+        archive_rows, wanted.where(F.size("_series") == 0).drop("_series"), ["store", "study_uid"]
+    )
+    listed = spread_join(
         archive_rows,
-        (F.col("archive") == archive_rows["store"])
-        & (listed_req["study_uid"] == archive_rows["study_uid"])
-        & (F.col("_want") == archive_rows["series_uid"]),
-    ).select(*REQUEST_KEY, listed_req["study_uid"], "series_uid", "sop_uid", "archive")
+        wanted.where(F.size("_series") > 0).select(
+            *REQUEST_KEY, "store", "study_uid", F.explode("_series").alias("series_uid")
+        ),
+        ["store", "study_uid", "series_uid"],
+    )
+    keep = [*REQUEST_KEY, "study_uid", "series_uid", "sop_uid", F.col("store").alias("archive")]
+    whole, listed = whole.select(*keep), listed.select(*keep)
     cached = instances.where(F.col("store") == "cache").select("sop_uid").distinct()
     return whole.unionByName(listed).join(cached, "sop_uid", "left_anti").distinct().select(
         *REQUEST_KEY, "study_uid", "series_uid", "sop_uid", "archive"

@@ -53,3 +53,26 @@ def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
         .withColumn(name, F.col("_off") + (F.col("_mid") - F.col("_m0")) + 1)
         .drop("_pid", "_mid", "_off", "_m0")
     )
+
+
+# Buckets a hot key is spread over when a per-key lookup meets per-row data.
+SPREAD_BUCKETS = 16
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    spread_by: str = "sop_uid",
+    buckets: int = SPREAD_BUCKETS,
+) -> DataFrame:
+    """Join per-row data to a per-key lookup so that no key lands in a single task.
+
+    One study may hold a third of all instances. Hashing ``spread_by`` into ``buckets`` spreads each
+    key's rows over that many partitions, and the lookup (a handful of rows per key) is repeated once
+    per bucket, so the hot key's rows are joined by many tasks instead of one.
+    """
+    salted_rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)))
+    salted_lookup = lookup.withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_rows.join(salted_lookup, [*on, "_bucket"], how).drop("_bucket")

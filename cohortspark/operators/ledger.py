@@ -94,7 +94,7 @@ def pending_studies(cohort_keys: DataFrame, ledger: DataFrame) -> tuple[DataFram
 
     A key with no ledger row is pending (``registered`` false); a key with exactly one row is pending
     while that row is not exported. Keys held by two or more rows are not returned but reported, since
-    the reference ledger has no unique key and guessing would export twice or never.
+    the ledger has no unique business key and guessing would export twice or never.
     """
     j = _with_ledger_stats(cohort_keys, ledger)
     cols = [c for c in cohort_keys.columns]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.archive import REQUEST_KEY, _request_ids, _tier_hits, distinct_requests
-from cohortspark.operators.frames import small_table
+from cohortspark.operators.frames import small_table, spread_join
 
 NOT_REQUESTED = "DICOM instance discarded as series not requested"
 TOO_FEW = "DICOM instance discarded as series has too few instances"
@@ -157,9 +157,9 @@ def requested_by_project(requests: DataFrame, cached: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_listed", F.lit(True))
     )
+    pairs = spread_join(cached, whole, ["study_uid"])
     return (
-        cached.join(whole, "study_uid")
-        .join(listed, ["project_name", "study_uid", "series_uid"], "left")
+        spread_join(pairs, listed, ["project_name", "study_uid", "series_uid"], "left")
         .withColumn("requested", F.col("_whole") | F.coalesce(F.col("_listed"), F.lit(False)))
         .drop("_whole", "_listed")
     )
@@ -169,8 +169,8 @@ def classify(pairs: DataFrame, cached: DataFrame, policies: DataFrame) -> DataFr
     """The first failing reason per ``(project_name, sop_uid)`` in the fixed order: not requested,
     too few instances in the series, manufacturer, description or number, modality; else kept."""
     sizes = series_sizes(cached)
-    checked = with_policy_checks(pairs, cached, policies).join(
-        sizes, ["study_uid", "series_uid"], "left"
+    checked = spread_join(
+        with_policy_checks(pairs, cached, policies), sizes, ["study_uid", "series_uid"], "left"
     )
     too_few = (F.col("min_instances") > 1) & (F.coalesce(F.col("n"), F.lit(0)) < F.col("min_instances"))
     reason = (

@@ -24,7 +24,7 @@ from cohortspark.functions import dicom
 from cohortspark.functions.hashing import HashSecrets, derived_uid
 from cohortspark.operators import deid, pixels, pseudonyms, quality, selection, tagrules
 from cohortspark.operators.catalog import cached_instances
-from cohortspark.operators.frames import small_table
+from cohortspark.operators.frames import small_table, spread_join
 from cohortspark.operators.ledger import read_ledger
 
 HASH_SKIP = "skipped: secure-hash on wrong VR"
@@ -220,9 +220,11 @@ class Deidentification:
         """One row per classified pair: ``status`` and, for released rows, both pseudonyms."""
         c = self.classified
         o = self.instance_outcomes
-        j = (
-            c.join(o, ["project_name", "sop_uid"], "left")
-            .join(self.failed_studies, ["project_name", "study_uid"], "left")
+        j = spread_join(
+            c.join(o, ["project_name", "sop_uid"], "left"),
+            self.failed_studies,
+            ["project_name", "study_uid"],
+            "left",
         )
         status = (
             F.when(~F.col("kept"), F.col("reason"))
@@ -234,7 +236,7 @@ class Deidentification:
         j = j.withColumn("status", F.coalesce(status, F.lit("not_found")))
         s = self.study_pseudonyms.select("image_id", "pseudo_study_uid")
         p = self.patient_pseudonyms.select("image_id", "pseudo_patient_id")
-        j = j.join(s, "image_id", "left").join(p, "image_id", "left")
+        j = spread_join(j, s.join(p, "image_id", "left"), ["image_id"], "left")
         released = F.col("status") == RELEASED
         return self._stage("status", j.select(
             "project_name",
