@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators.ledger import build_linker, exported_studies
 from cohortspark.sources.files import ZipWriter, write_bytes
 from cohortspark.sources.omop import OmopExtract, join_omop_cohort
-from cohortspark.workspace import write_text
+from cohortspark.workspace import list_names, path_exists, read_text, write_text
 
 PUBLIC_TABLES = {"procedure_occurrence": lambda e: e.procedures}
 TABLE_DESTINATIONS = {"none", "ftps", "tre"}
@@ -38,21 +38,38 @@ def extract_dir(export_root: str, project_slug: str, extract_slug: str) -> str:
 def publish_public_extract(extract: OmopExtract, export_root: str) -> DataFrame:
     """Write the extract's public tables under the project and extract-time slugs and point
     ``latest`` at this extract (the last one published, not the greatest time). Older extracts stay.
-    Returns one manifest row per written table."""
+    Returns one manifest row per written table. Publishing the same extract again writes nothing new
+    but still makes it the latest."""
     spark = extract.summary.sparkSession
     project, when = extract.project_slug(), extract.extract_slug()
     target = extract_dir(export_root, project, when)
     rows = []
     for name, table in PUBLIC_TABLES.items():
         path = f"{target}/omop/public/{name}"
-        table(extract).write.mode("overwrite").parquet(path)
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            table(extract).write.parquet(path)
         rows.append((project, when, name, spark.read.parquet(path).count()))
-    write_text(spark, f"{export_root.rstrip('/')}/{project}/latest", when)
+    mark_latest(spark, export_root, project, when)
     return spark.createDataFrame(
         rows, "project_slug string, extract_slug string, table_name string, n_rows bigint"
     )
 
 
+def mark_latest(spark: SparkSession, export_root: str, project: str, extract_slug: str) -> None:
+    """Record ``extract_slug`` as the project's latest extract: a new numbered marker under
+    ``<root>/<project>/latest/``; the highest number wins, so no marker is ever replaced."""
+    folder = f"{export_root.rstrip('/')}/{project}/latest"
+    n = len([x for x in list_names(spark, folder) if x.isdigit()]) + 1
+    write_text(spark, f"{folder}/{n:06d}", extract_slug)
+
+
+def latest_extract(spark: SparkSession, export_root: str, project: str) -> str | None:
+    """The extract slug most recently published for ``project``."""
+    folder = f"{export_root.rstrip('/')}/{project}/latest"
+    numbered = [x for x in list_names(spark, folder) if x.isdigit()]
+    return read_text(spark, f"{folder}/{numbered[-1]}") if numbered else None
+
+
 def linker_for_extract(extract: OmopExtract, ledger: DataFrame) -> DataFrame:
     """The radiology linker: each OMOP procedure with the pseudonymous study exported for it."""
     cohort = join_omop_cohort(extract.persons, extract.procedures, extract.links).select(
@@ -65,7 +82,7 @@ def linker_for_extract(extract: OmopExtract, ledger: DataFrame) -> DataFrame:
 
 def write_linker(linker: DataFrame, target_extract_dir: str) -> str:
     path = f"{target_extract_dir.rstrip('/')}/radiology/IMAGE_LINKER.parquet"
-    linker.write.mode("overwrite").parquet(path)
+    linker.write.parquet(path)
     return path
 
 

@@ -55,16 +55,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a pointer or marker) atomically: write aside, then rename."""
+    """Write a new small text file (a marker), atomically: write aside, then rename into place.
+    Fails if the file exists; markers are never replaced."""
     fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(f"{path} already exists")
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + uuid.uuid4().hex[:8])
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, hpath):
+        raise FileExistsError(f"{path} already exists")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

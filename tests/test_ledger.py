@@ -104,3 +104,45 @@ def test_export_progress_has_a_total_row(spark):
     ], slugs=((1, "p"), (2, "q")))
     got = {r["project_name"]: (r["n_exported"], r["n_rows"]) for r in lg.export_progress(lg.read_ledger(images, extracts)).collect()}
     assert got == {"p": (1, 2), "q": (0, 1), None: (1, 3)}
+
+
+def test_ledger_versions_are_kept_and_tagged_commits_run_once(spark):
+    import tempfile
+
+    from cohortspark.sources.ledger_store import LedgerStore
+
+    images, extracts = ledger_tables(spark, [(1, 1, "m", "a", None, D, None, None, None)])
+    store = LedgerStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ledger", images, extracts)
+    assert store.latest_version() is None and store.tables()[0].count() == 1
+    more = images.unionByName(images.withColumn("image_id", F.lit(2).cast("bigint")))
+    v1 = store.commit(more, extracts, tag="batch-0")
+    assert store.commit(more, extracts, tag="batch-0") == v1
+    v2 = store.commit(images, extracts)
+    assert store.latest_version() == v2 != v1
+    assert store.tables(v1)[0].count() == 2 and store.tables()[0].count() == 1
+
+
+def test_populate_rerun_adds_nothing(spark):
+    import tempfile
+
+    from cohortspark.plans import populate as pop
+    from cohortspark.plans.outputs import JobOutputs
+    from cohortspark.sources.ledger_store import LedgerStore
+
+    cells = spark.createDataFrame(
+        [("1", "m", a, "p", "2023-01-01T00:01:00Z", "2022-01-01", "", "", "") for a in ["123", "234", "345"]],
+        "procedure_id string, mrn string, accession_number string, project_name string, "
+        "extract_generated_timestamp string, study_date string, study_uid string, series_uid string, "
+        "participant_id string",
+    )
+    images, extracts = ledger_tables(spark, [
+        (1, 1, "m", "123", None, D, "2.25.1", None, T),
+        (2, 1, "m", "234", None, D, None, None, None),
+    ])
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = LedgerStore(spark, root + "/ledger", images, extracts)
+    first = pop.populate_from_csv(cells, store, JobOutputs(spark, root + "/one"))
+    second = pop.populate_from_csv(cells, store, JobOutputs(spark, root + "/two"))
+    assert sorted(r["accession_number"] for r in first.collect()) == ["234", "345"]
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert store.tables()[0].count() == 3
