@@ -84,9 +84,15 @@ def check_study_pseudonyms(assigned: DataFrame, ledger: DataFrame) -> None:
     held = ledger.where(F.col("pseudo_study_uid").isNotNull()).select(
         F.col("image_id").alias("_other"), "pseudo_study_uid"
     )
-    clash_ledger = minted.join(held, "pseudo_study_uid").where(F.col("image_id") != F.col("_other"))
-    clash_minted = minted.groupBy("pseudo_study_uid").count().where(F.col("count") > 1)
-    if not clash_ledger.isEmpty() or not clash_minted.isEmpty():
+    clash_ledger = (
+        minted.join(held, "pseudo_study_uid")
+        .where(F.col("image_id") != F.col("_other"))
+        .select("pseudo_study_uid")
+    )
+    clash_minted = (
+        minted.groupBy("pseudo_study_uid").count().where(F.col("count") > 1).select("pseudo_study_uid")
+    )
+    if not clash_ledger.unionByName(clash_minted).isEmpty():
         raise PseudonymCollisionError("a minted pseudonymous study UID is not unique")
 
 

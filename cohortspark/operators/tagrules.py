@@ -18,6 +18,9 @@ from cohortspark.operators.frames import small_table
 
 KNOWN_OPS = ("keep", "replace", "replace_UID", "secure-hash", "delete")
 
+# Rule tables already checked for unknown operations in this process, by plan hash.
+_checked_ops: dict = {}
+
 
 class UnknownOperationError(ValueError):
     """A rule names an operation that is neither built in nor supplied by the caller."""
@@ -26,7 +29,11 @@ class UnknownOperationError(ValueError):
 def rule_table(tag_rules: DataFrame, extra_ops: tuple[str, ...] = ()) -> DataFrame:
     """Rules with ``tag`` as eight upper-case hex digits; fails on an unknown operation."""
     known = list(KNOWN_OPS) + list(extra_ops)
-    bad = tag_rules.where(~F.col("op").isin(known)).select("op").distinct().limit(5).collect()
+    key = (tag_rules.semanticHash(), tuple(known))
+    bad = _checked_ops.get(key)
+    if bad is None:
+        bad = tag_rules.where(~F.col("op").isin(known)).select("op").distinct().limit(5).collect()
+        _checked_ops[key] = bad
     if bad:
         raise UnknownOperationError(
             f"unknown de-identification operation(s): {', '.join(sorted(r['op'] for r in bad))}"
@@ -72,13 +79,18 @@ def rule_maps(merged: DataFrame) -> DataFrame:
     )
 
 
-def attach_rules(instances: DataFrame, rules: DataFrame) -> DataFrame:
+def attach_rules(
+    instances: DataFrame, rules: DataFrame, manufacturers: DataFrame | None = None
+) -> DataFrame:
     """Give each ``(project_name, instance)`` row its effective rule map as ``_rules``.
 
-    Instances with a manufacturer no rule set covers (or a project without rules) get an empty map,
-    under which every element counts as unlisted and is removed.
+    ``manufacturers`` (default: those of ``instances``) must cover the instances' manufacturers;
+    passing a cheaper superset avoids computing ``instances`` twice. Instances with a manufacturer no
+    rule set covers (or a project without rules) get an empty map, under which every element counts
+    as unlisted and is removed.
     """
-    maps = rule_maps(merge_tag_rules(rules, instances.select("manufacturer"))).withColumnsRenamed(
+    source = instances if manufacturers is None else manufacturers
+    maps = rule_maps(merge_tag_rules(rules, source.select("manufacturer"))).withColumnsRenamed(
         {"project_name": "_rp", "manufacturer": "_rm"}
     )
     j = instances.join(

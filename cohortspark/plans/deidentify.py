@@ -112,7 +112,9 @@ class Deidentification:
     @cached_property
     def annotated(self) -> DataFrame:
         """Kept instances with ``_surv``, ``_hash_skip`` and the header identity columns."""
-        with_rules = tagrules.attach_rules(self.kept_headers, self.rules)
+        with_rules = tagrules.attach_rules(
+            self.kept_headers, self.rules, self.cached.select("manufacturer")
+        )
         annotated = deid.with_annotations(with_rules).withColumns(
             {
                 "_h_study": dicom.first_value("elements", dicom.STUDY_UID),
