@@ -73,3 +73,12 @@ def series_list(c: Column | str) -> Column:
     """Requested series: backslash pieces trimmed, empty pieces dropped; blank gives ``[]``."""
     pieces = F.split(F.coalesce(_col(c), F.lit("")), r"\\")
     return F.filter(F.transform(pieces, lambda p: trim_ws(p)), lambda p: p != "")
+
+
+# The white space trimmed by ``trim_ws``, as a DuckDB (RE2) character class for reference SQL.
+_SQL_WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_trim(expr: str) -> str:
+    """DuckDB SQL trimming Unicode white space from ``expr``, as ``trim_ws`` does."""
+    return "regexp_replace(" + expr + ", '^" + _SQL_WS + "+|" + _SQL_WS + "+$', '', 'g')"

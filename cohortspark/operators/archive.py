@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortspark.functions.text import is_blank, series_list, trim_ws
+from cohortspark.functions.text import is_blank, series_list, sql_trim, trim_ws
 from cohortspark.operators.catalog import latest_instances
 from cohortspark.operators.frames import spread_join
 
@@ -329,3 +329,67 @@ WHERE regexp_replace(accession_number, '^[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2
   WHERE store = 'cache' AND accession_number IS NOT NULL
     AND regexp_replace(accession_number, '^[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+|[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+$', '', 'g') <> '')
 """
+
+_T = sql_trim
+
+# Reference SQL (DuckDB) for matching and resolution; requests trimmed, one per (message, attempt).
+_REQUESTS_SQL = f"""
+SELECT DISTINCT ON (message_id, attempt) message_id, attempt, archive, priority, requested_at,
+       coalesce({_T('study_uid')}, '') AS u, coalesce({_T('mrn')}, '') AS m,
+       coalesce({_T('accession_number')}, '') AS a, series_uid
+FROM study_requests
+"""
+
+_HITS_SQL = f"""
+WITH r AS ({_REQUESTS_SQL}),
+st(store, rank) AS (VALUES ('primary', 0), ('secondary', 1)),
+s AS (SELECT DISTINCT store, study_uid FROM dicom_instances WHERE store IN ('primary', 'secondary')),
+i AS (SELECT DISTINCT store, mrn, accession_number, study_uid FROM dicom_instances
+      WHERE store IN ('primary', 'secondary')
+        AND {_T('mrn')} <> '' AND {_T('accession_number')} <> '')
+SELECT r.message_id, r.attempt, r.archive AS requested, st.store, st.rank, s.study_uid, 'uid' AS tier,
+       st.rank * 2 + 1 AS step
+FROM r CROSS JOIN st JOIN s ON s.store = st.store AND s.study_uid = r.u WHERE r.u <> ''
+UNION ALL
+SELECT r.message_id, r.attempt, r.archive, st.store, st.rank, i.study_uid, 'mrn_accession',
+       st.rank * 2 + 2
+FROM r CROSS JOIN st JOIN i ON i.store = st.store AND i.mrn = r.m AND i.accession_number = r.a
+WHERE r.m <> '' AND r.a <> ''
+"""
+
+MATCH_STUDIES_SQL = f"""
+WITH h AS (SELECT * FROM ({_HITS_SQL}) WHERE store = requested),
+b AS (SELECT *, min(step) OVER (PARTITION BY message_id, attempt) AS first FROM h)
+SELECT DISTINCT message_id, attempt, study_uid, tier, store AS archive FROM b WHERE step = first
+"""
+
+RESOLVE_ARCHIVE_SQL = f"""
+WITH h AS ({_HITS_SQL}),
+b AS (SELECT *, min(step) OVER (PARTITION BY message_id, attempt) AS first FROM h),
+found AS (SELECT DISTINCT message_id, attempt, study_uid, store AS archive, tier FROM b WHERE step = first)
+SELECT * FROM found
+UNION ALL
+SELECT r.message_id, r.attempt, NULL, 'not_found', NULL
+FROM ({_REQUESTS_SQL}) r
+WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.message_id = r.message_id AND f.attempt = r.attempt)
+"""
+
+FLAG_SECONDARY_WINDOW_SQL = f"""
+WITH r AS ({_REQUESTS_SQL}),
+l AS (SELECT *, timezone('Europe/London', requested_at) AS local FROM r)
+SELECT message_id, attempt, archive, requested_at,
+       archive = 'secondary' AND (isodow(local) IN (6, 7)
+         OR strftime(local, '%H:%M:%S.%f') BETWEEN '08:00:00.000000' AND '20:00:00.000000') AS deferred
+FROM l
+"""
+
+REQUEST_BACKLOG_SQL = f"""
+WITH r AS ({_REQUESTS_SQL}),
+latest AS (SELECT * FROM r QUALIFY attempt = max(attempt) OVER (PARTITION BY message_id)),
+found AS (SELECT DISTINCT message_id, attempt FROM ({_HITS_SQL}) WHERE store = requested),
+w AS (SELECT l.* FROM latest l
+      WHERE NOT EXISTS (SELECT 1 FROM found f WHERE f.message_id = l.message_id AND f.attempt = l.attempt))
+SELECT 'primary' AS archive, count(DISTINCT message_id) AS n_waiting FROM w
+UNION ALL
+SELECT 'secondary', count(DISTINCT message_id) FROM w WHERE archive = 'secondary'
+"""

@@ -175,3 +175,21 @@ SELECT sop_uid, study_uid, series_uid, received_at, path
 FROM dicom_instances
 WHERE store = 'cache' AND study_uid NOT IN (SELECT study_uid FROM purged)
 """
+
+# Reference SQL (DuckDB): the current cache row per instance, used by the queries below.
+CACHED_INSTANCES_SQL = """
+SELECT * FROM dicom_instances WHERE store = 'cache'
+QUALIFY row_number() OVER (PARTITION BY sop_uid ORDER BY received_at DESC) = 1
+"""
+
+RETENTION_PLAN_SQL = """
+WITH cur AS (
+  SELECT * FROM dicom_instances WHERE store = 'cache'
+  QUALIFY row_number() OVER (PARTITION BY store, sop_uid ORDER BY received_at DESC) = 1),
+p AS (
+  SELECT coalesce(mrn, '') AS mrn, max(received_at) AS last_received, sum(size_bytes) AS n_bytes,
+         count(*) AS n_instances
+  FROM cur GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY last_received DESC, mrn) AS k FROM p)
+SELECT mrn, last_received, n_bytes, n_instances FROM r WHERE k > 200
+"""

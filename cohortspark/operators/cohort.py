@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.requests import REQUEST_FIELDS
-from cohortspark.functions.text import blank_to_null, is_blank, series_list, trim_ws
+from cohortspark.functions.text import blank_to_null, is_blank, series_list, sql_trim, trim_ws
 from cohortspark.functions.times import parse_bigint, parse_date, parse_zulu_timestamp
 from cohortspark.operators.frames import ranked
 
@@ -228,3 +228,49 @@ SELECT row_number() OVER (ORDER BY priority DESC, project_name, study_date, requ
        message_id, priority, project_name, study_date, requested_at, attempt
 FROM study_requests
 """
+
+_T = sql_trim
+
+# Reference SQL (DuckDB): cohort rows with trimmed study keys, rows identifying no study dropped.
+CLEAN_COHORT_SQL = f"""
+SELECT procedure_id, {_T('mrn')} AS mrn, {_T('accession_number')} AS accession_number,
+       {_T('project_name')} AS project_name, extract_generated_timestamp, study_date,
+       {_T('study_uid')} AS study_uid, series_uid, participant_id
+FROM cohort_lines
+WHERE NOT ({_T('accession_number')} = '' AND {_T('study_uid')} = '')
+"""
+
+# Reference SQL (DuckDB): cohort cells trimmed and strictly parsed, as a view for the queries below.
+TYPED_COHORT_SQL = f"""
+SELECT {_T('project_name')} AS project_name, {_T('mrn')} AS mrn,
+       {_T('accession_number')} AS accession_number, {_T('study_uid')} AS study_uid,
+       {_T('series_uid')} AS series_uid, {_T('participant_id')} AS participant_id,
+       CASE WHEN regexp_full_match({_T('study_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN try_strptime({_T('study_date')}, '%Y-%m-%d')::DATE END AS study_date,
+       CASE WHEN regexp_full_match({_T('procedure_id')}, '[+-]?[0-9]+')
+            THEN TRY_CAST({_T('procedure_id')} AS BIGINT) END AS procedure_occurrence_id,
+       CASE WHEN regexp_full_match({_T('extract_generated_timestamp')},
+                                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+            THEN try_strptime({_T('extract_generated_timestamp')}, '%Y-%m-%dT%H:%M:%SZ') END
+            AS extract_generated_timestamp
+FROM cohort_lines
+"""
+
+DEDUPE_COHORT_SQL = f"""
+SELECT project_name, mrn, accession_number, study_uid, study_date, procedure_occurrence_id,
+       series_uid, participant_id
+FROM ({TYPED_COHORT_SQL}) t
+WHERE study_date IS NOT NULL AND procedure_occurrence_id IS NOT NULL
+  AND NOT (accession_number = '' AND study_uid = '')
+QUALIFY row_number() OVER (PARTITION BY project_name, mrn, accession_number, study_uid
+                           ORDER BY study_date, procedure_occurrence_id, series_uid, participant_id) = 1
+"""
+
+# Cohort study keys as the populate job keeps them (all three values parse).
+COHORT_KEYS_SQL = f"""
+SELECT * FROM ({TYPED_COHORT_SQL}) t
+WHERE study_date IS NOT NULL AND procedure_occurrence_id IS NOT NULL
+  AND extract_generated_timestamp IS NOT NULL AND NOT (accession_number = '' AND study_uid = '')
+QUALIFY row_number() OVER (PARTITION BY project_name, mrn, accession_number, study_uid
+                           ORDER BY study_date, procedure_occurrence_id, series_uid, participant_id) = 1
+"""

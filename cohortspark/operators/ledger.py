@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.cohort import STUDY_KEY
+from cohortspark.operators.cohort import COHORT_KEYS_SQL, STUDY_KEY
 from cohortspark.operators.frames import ranked
 
 LEDGER_COLUMNS = [
@@ -275,3 +275,27 @@ WHERE i.pseudo_study_uid IS NOT NULL
 GROUP BY i.pseudo_study_uid
 HAVING count(*) >= 2
 """
+
+# Reference SQL (DuckDB): cohort keys absent from their project's ledger (null UID equals blank).
+NEW_STUDIES_SQL = f"""
+WITH k AS ({COHORT_KEYS_SQL}),
+l AS (SELECT e.slug AS project_name, i.mrn, i.accession_number, coalesce(i.study_uid, '') AS uid
+      FROM images i JOIN extracts e USING (extract_id))
+SELECT project_name, mrn, accession_number, study_uid, study_date, procedure_occurrence_id
+FROM k
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.project_name = k.project_name AND l.mrn = k.mrn
+                  AND l.accession_number = k.accession_number AND l.uid = k.study_uid)
+"""
+
+# Reference SQL (DuckDB): new keys, and keys held once and not yet exported.
+PENDING_STUDIES_SQL = f"""
+WITH k AS ({COHORT_KEYS_SQL}),
+l AS (SELECT e.slug AS project_name, i.mrn, i.accession_number, coalesce(i.study_uid, '') AS uid,
+             count(*) AS n, count(i.exported_at) AS n_exported
+      FROM images i JOIN extracts e USING (extract_id) GROUP BY ALL)
+SELECT k.project_name, k.mrn, k.accession_number, k.study_uid, k.study_date,
+       k.procedure_occurrence_id, l.n IS NOT NULL AS registered
+FROM k LEFT JOIN l ON l.project_name = k.project_name AND l.mrn = k.mrn
+  AND l.accession_number = k.accession_number AND l.uid = k.study_uid
+WHERE l.n IS NULL OR (l.n = 1 AND l.n_exported = 0)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions import dicom
+from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.deid import after_nonblank
 
 # Required top-level attributes: (tag, module, may the value be empty).
@@ -176,3 +177,61 @@ SELECT sop_uid,
   list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '0020000D')[1].vals[1] AS study_uid
 FROM dicom_instances
 """
+
+_REQUIREMENT_ROWS = ", ".join(f"('{t}', '{m}', {str(e).lower()})" for t, m, e in REQUIREMENTS)
+
+# Reference SQL (DuckDB): required top-level attributes missing or empty in cached instances.
+VALIDATE_INSTANCES_SQL = f"""
+WITH c AS ({CACHED_INSTANCES_SQL}),
+r(tag, module, may_be_empty) AS (VALUES {_REQUIREMENT_ROWS}),
+x AS (
+  SELECT c.sop_uid, c.study_uid, r.module, r.tag,
+    len(list_filter(c.elements, lambda e: len(e.ancestors) = 0 AND e.tag = r.tag)) > 0 AS present,
+    len(list_filter(c.elements, lambda e: len(e.ancestors) = 0 AND e.tag = r.tag
+        AND len(list_filter(e.vals, lambda v: coalesce(trim(v), '') <> '')) > 0)) > 0 AS filled,
+    r.may_be_empty
+  FROM c CROSS JOIN r)
+SELECT sop_uid, study_uid, module, tag,
+       CASE WHEN NOT present THEN 'missing' ELSE 'empty' END AS kind
+FROM x WHERE NOT present OR (NOT may_be_empty AND NOT filled)
+"""
+
+_AUDIT_COLUMNS = ",\n".join(
+    f"""  CASE WHEN coalesce(len(list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '{t}')[1].vals), 0) > 0
+       THEN array_to_string(list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '{t}')[1].vals, '\\')
+       ELSE 'NA' END AS {name}"""
+    for t, name in AUDIT_TAGS
+)
+
+AUDIT_HEADERS_SQL = f"""
+SELECT sop_uid,
+{_AUDIT_COLUMNS}
+FROM dicom_instances
+"""
+
+STUDY_HEADER_SQL = """
+SELECT study_uid, f.sop_uid, f.mrn, f.accession_number
+FROM (
+  SELECT study_uid, arg_min(struct_pack(
+      sop_uid := sop_uid,
+      mrn := list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '00100020')[1].vals[1],
+      accession_number := list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.tag = '00080050')[1].vals[1]),
+    path) AS f
+  FROM dicom_instances WHERE store = 'cache' GROUP BY study_uid)
+"""
+
+SHARED_STUDY_TAGS_SQL = f"""
+WITH c AS ({CACHED_INSTANCES_SQL}),
+n AS (SELECT study_uid, count(DISTINCT sop_uid) AS n FROM c GROUP BY 1),
+t AS (SELECT study_uid, sop_uid,
+             unnest(list_filter(elements, lambda e: len(e.ancestors) = 0 AND e.vr <> 'SQ')) AS e
+      FROM c),
+a AS (SELECT study_uid, e.tag AS tag, count(DISTINCT sop_uid) AS w,
+             min(coalesce(e.vals, [])) AS lo, max(coalesce(e.vals, [])) AS hi
+      FROM t GROUP BY 1, 2),
+s AS (SELECT a.* FROM a JOIN n USING (study_uid) WHERE w = n AND lo = hi)
+SELECT study_uid, tag, array_to_string(lo, '\\') AS vals,
+       bool_or(tag = '0020000D') OVER (PARTITION BY study_uid)
+       AND bool_or(tag = '00100020') OVER (PARTITION BY study_uid) AS has_identity
+FROM s
+"""

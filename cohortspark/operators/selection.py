@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.archive import REQUEST_KEY, _request_ids, _tier_hits, distinct_requests
+from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.frames import small_table, spread_join
 
 NOT_REQUESTED = "DICOM instance discarded as series not requested"
@@ -218,3 +219,35 @@ sizes AS (
 SELECT p.project_name, s.study_uid, s.series_uid, s.n
 FROM sizes s JOIN project_policies p ON p.min_instances > 1 AND s.n < p.min_instances
 """
+
+# Reference SQL (DuckDB): each stand-alone policy predicate over every cached instance and policy.
+_UNDER_POLICIES = f"WITH c AS ({CACHED_INSTANCES_SQL}) SELECT * FROM c CROSS JOIN project_policies p"
+
+FILTER_MODALITY_SQL = f"""
+SELECT project_name, sop_uid, modality, coalesce(list_contains(modalities, modality), false) AS keep
+FROM ({_UNDER_POLICIES})
+"""
+
+FILTER_SERIES_DESCRIPTION_SQL = f"""
+SELECT project_name, sop_uid, series_description,
+       len(list_filter(series_filters, lambda f: contains(upper(series_description), upper(f)))) = 0
+         AS keep
+FROM ({_UNDER_POLICIES})
+"""
+
+FILTER_MANUFACTURER_SQL = f"""
+SELECT project_name, sop_uid, manufacturer,
+       len(list_filter(manufacturers, lambda m: regexp_matches(manufacturer, '(?i)' || m.regex))) > 0
+         AS keep
+FROM ({_UNDER_POLICIES})
+"""
+
+FILTER_SERIES_NUMBER_SQL = f"""
+SELECT project_name, sop_uid, series_number,
+       series_number IS NOT NULL
+       AND len(list_filter(manufacturers, lambda m: regexp_matches(manufacturer, '(?i)' || m.regex))) > 0
+       AND NOT coalesce(list_contains(
+             list_filter(manufacturers, lambda m: regexp_matches(manufacturer, '(?i)' || m.regex))[1].excluded,
+             series_number), false) AS keep
+FROM ({_UNDER_POLICIES})
+"""
