@@ -393,3 +393,60 @@ SELECT 'primary' AS archive, count(DISTINCT message_id) AS n_waiting FROM w
 UNION ALL
 SELECT 'secondary', count(DISTINCT message_id) FROM w WHERE archive = 'secondary'
 """
+
+_RESOLVED_SQL = f"""
+WITH h AS ({_HITS_SQL}),
+b AS (SELECT *, min(step) OVER (PARTITION BY message_id, attempt) AS first FROM h)
+SELECT DISTINCT message_id, attempt, study_uid, store AS archive FROM b WHERE step = first
+"""
+
+CACHE_COMPLETENESS_SQL = f"""
+WITH res AS ({_RESOLVED_SQL}),
+cache AS (SELECT DISTINCT sop_uid FROM dicom_instances WHERE store = 'cache'),
+arch AS (SELECT d.store, d.study_uid, count(*) AS n_archive,
+                count(*) FILTER (WHERE c.sop_uid IS NULL) AS n_missing
+         FROM (SELECT DISTINCT store, study_uid, sop_uid FROM dicom_instances
+               WHERE store IN ('primary', 'secondary')) d
+         LEFT JOIN cache c USING (sop_uid) GROUP BY 1, 2),
+inc AS (SELECT study_uid, count(DISTINCT sop_uid) AS n_cache FROM dicom_instances
+        WHERE store = 'cache' GROUP BY 1)
+SELECT res.message_id, res.attempt, res.study_uid, coalesce(a.n_archive, 0) AS n_archive,
+       coalesce(inc.n_cache, 0) AS n_cache, coalesce(a.n_missing, 0) = 0 AS complete
+FROM res LEFT JOIN arch a ON a.store = res.archive AND a.study_uid = res.study_uid
+LEFT JOIN inc ON inc.study_uid = res.study_uid
+"""
+
+_SERIES_LIST_SQL = (
+    "list_filter(list_transform(string_split(coalesce(series_uid, ''), '\\'), "
+    "lambda x: " + sql_trim("x") + "), lambda x: x <> '')"
+)
+
+MISSING_INSTANCES_SQL = f"""
+WITH res AS ({_RESOLVED_SQL}),
+r AS (SELECT DISTINCT ON (message_id, attempt) message_id, attempt, {_SERIES_LIST_SQL} AS series
+      FROM study_requests),
+d AS (SELECT DISTINCT store, study_uid, series_uid, sop_uid FROM dicom_instances
+      WHERE store IN ('primary', 'secondary')),
+cache AS (SELECT DISTINCT sop_uid FROM dicom_instances WHERE store = 'cache')
+SELECT DISTINCT res.message_id, res.attempt, res.study_uid, d.series_uid, d.sop_uid, res.archive
+FROM res JOIN r USING (message_id, attempt)
+JOIN d ON d.store = res.archive AND d.study_uid = res.study_uid
+WHERE (len(r.series) = 0 OR list_contains(r.series, d.series_uid))
+  AND d.sop_uid NOT IN (SELECT sop_uid FROM cache)
+"""
+
+ROUTE_OUTCOMES_SQL = f"""
+WITH f AS ({FLAG_SECONDARY_WINDOW_SQL}),
+r AS ({_REQUESTS_SQL}),
+found AS (SELECT DISTINCT message_id, attempt FROM ({MATCH_STUDIES_SQL})),
+o AS (SELECT f.message_id, f.attempt, r.priority,
+        CASE WHEN f.archive = 'primary' THEN
+               CASE WHEN found.message_id IS NOT NULL THEN 'done' ELSE 'to_secondary' END
+             WHEN f.deferred THEN 'retry'
+             WHEN found.message_id IS NOT NULL THEN 'done' ELSE 'dead_letter' END AS outcome
+      FROM f JOIN r USING (message_id, attempt)
+      LEFT JOIN found USING (message_id, attempt))
+SELECT message_id, attempt, outcome,
+       CASE WHEN outcome IN ('to_secondary', 'retry') THEN priority END AS next_priority
+FROM o
+"""

@@ -274,3 +274,41 @@ WHERE study_date IS NOT NULL AND procedure_occurrence_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY project_name, mrn, accession_number, study_uid
                            ORDER BY study_date, procedure_occurrence_id, series_uid, participant_id) = 1
 """
+
+READ_COHORT_CSV_SQL = f"""
+SELECT project_name, mrn, accession_number, study_uid, series_uid, study_date, procedure_occurrence_id,
+       extract_generated_timestamp, nullif(participant_id, '') AS pseudo_patient_id
+FROM ({TYPED_COHORT_SQL}) t
+WHERE study_date IS NOT NULL AND procedure_occurrence_id IS NOT NULL
+  AND extract_generated_timestamp IS NOT NULL
+"""
+
+TO_REQUESTS_SQL = f"""
+SELECT mrn, accession_number, study_uid, series_uid,
+       list_filter(list_transform(string_split(series_uid, '\\'), lambda x: {_T('x')}),
+                   lambda x: x <> '') AS series_uids,
+       study_date, procedure_occurrence_id, project_name, extract_generated_timestamp,
+       1 AS priority, CASE WHEN series_uid <> '' THEN 'Series' ELSE 'Study' END AS query_level
+FROM ({TYPED_COHORT_SQL}) t
+WHERE study_date IS NOT NULL AND procedure_occurrence_id IS NOT NULL
+  AND extract_generated_timestamp IS NOT NULL
+"""
+
+PARSE_TIMES_SQL = f"""
+WITH p AS (SELECT DISTINCT {_T('study_date')} AS study_date_text,
+                           {_T('extract_generated_timestamp')} AS timestamp_text FROM cohort_lines),
+v AS (SELECT *,
+        CASE WHEN regexp_full_match(study_date_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             THEN try_strptime(study_date_text, '%Y-%m-%d')::DATE END AS study_date,
+        CASE WHEN regexp_full_match(timestamp_text,
+                                    '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+             THEN try_strptime(timestamp_text, '%Y-%m-%dT%H:%M:%SZ') END AS extract_generated_timestamp
+      FROM p)
+SELECT *, study_date IS NOT NULL AND extract_generated_timestamp IS NOT NULL AS ok FROM v
+"""
+
+CONFORM_COHORT_SQL = """
+SELECT procedure_id AS procedure_occurrence_id, mrn, accession_number, project_name,
+       extract_generated_timestamp, study_date, study_uid, series_uid, participant_id AS pseudo_patient_id
+FROM cohort_lines
+"""

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.text import sql_trim
 from cohortspark.operators.cohort import COHORT_KEYS_SQL, STUDY_KEY
+from cohortspark.sources.omop import JOIN_OMOP_COHORT_SQL
 from cohortspark.operators.frames import ranked
 
 LEDGER_COLUMNS = [
@@ -299,3 +301,79 @@ FROM k LEFT JOIN l ON l.project_name = k.project_name AND l.mrn = k.mrn
   AND l.accession_number = k.accession_number AND l.uid = k.study_uid
 WHERE l.n IS NULL OR (l.n = 1 AND l.n_exported = 0)
 """
+
+MARK_EXPORTED_SQL = """
+WITH h AS (SELECT pseudo_study_uid, count(*) AS n FROM images
+           WHERE pseudo_study_uid IS NOT NULL GROUP BY 1)
+SELECT i.image_id,
+       CASE WHEN i.pseudo_study_uid IS NOT NULL AND h.n = 1 AND i.exported_at IS NULL
+            THEN TIMESTAMPTZ '2025-02-01 00:00:00+00' ELSE i.exported_at END AS exported_at,
+       CASE WHEN i.pseudo_study_uid IS NULL THEN 'none' WHEN h.n > 1 THEN 'ambiguous'
+            WHEN i.exported_at IS NOT NULL THEN 'already_exported' ELSE 'marked' END AS outcome
+FROM images i LEFT JOIN h USING (pseudo_study_uid)
+"""
+
+# The project slug of the extract summary, in DuckDB.
+_PROJECT_SLUG_SQL = """regexp_replace(regexp_replace(lower(strip_accents(cdm_source_name)),
+                   '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g')"""
+
+BUILD_LINKER_SQL = f"""
+WITH c AS ({JOIN_OMOP_COHORT_SQL}),
+s AS (SELECT {_PROJECT_SLUG_SQL} AS slug FROM extract_summary),
+x AS (SELECT i.* FROM images i JOIN extracts e USING (extract_id) JOIN s ON e.slug = s.slug
+      WHERE i.exported_at IS NOT NULL)
+SELECT c.procedure_occurrence_id, x.pseudo_study_uid
+FROM c JOIN x ON {sql_trim('c.PrimaryMrn')} = {sql_trim('x.mrn')}
+             AND {sql_trim('c.AccessionNumber')} = {sql_trim('x.accession_number')}
+"""
+
+# OMOP study keys as the populate job keeps them.
+OMOP_KEYS_SQL = f"""
+WITH c AS ({JOIN_OMOP_COHORT_SQL}),
+s AS (SELECT {_PROJECT_SLUG_SQL} AS project_name,
+             CAST(datetime || 'Z' AS TIMESTAMPTZ) AS extract_generated_timestamp FROM extract_summary),
+k AS (SELECT s.project_name, {sql_trim('c.PrimaryMrn')} AS mrn,
+             {sql_trim('c.AccessionNumber')} AS accession_number,
+             coalesce({sql_trim('c.StudyUid_X')}, '') AS study_uid, c.procedure_date AS study_date,
+             CAST(c.procedure_occurrence_id AS BIGINT) AS procedure_occurrence_id,
+             s.extract_generated_timestamp
+      FROM c CROSS JOIN s WHERE c.PrimaryMrn IS NOT NULL)
+SELECT * FROM k
+QUALIFY row_number() OVER (PARTITION BY project_name, mrn, accession_number, study_uid
+                           ORDER BY study_date, procedure_occurrence_id) = 1
+"""
+
+_LEDGER_KEYS_SQL = """
+SELECT e.slug AS project_name, i.mrn, i.accession_number, coalesce(i.study_uid, '') AS uid,
+       count(*) AS n, count(i.exported_at) AS n_exported
+FROM images i JOIN extracts e USING (extract_id) GROUP BY ALL
+"""
+
+
+def _pending_sql(keys_sql: str, columns: str) -> str:
+    return f"""
+WITH k AS ({keys_sql}), l AS ({_LEDGER_KEYS_SQL})
+SELECT {columns}
+FROM k LEFT JOIN l ON l.project_name = k.project_name AND l.mrn = k.mrn
+  AND l.accession_number = k.accession_number AND l.uid = k.study_uid
+WHERE l.n IS NULL OR (l.n = 1 AND l.n_exported = 0)
+"""
+
+
+POPULATE_FROM_CSV_SQL = _pending_sql(
+    COHORT_KEYS_SQL,
+    "k.project_name, k.mrn, k.accession_number, k.study_uid, k.series_uid, k.study_date, "
+    "k.procedure_occurrence_id, k.extract_generated_timestamp, 1 AS priority",
+)
+
+POPULATE_FROM_OMOP_SQL = _pending_sql(
+    OMOP_KEYS_SQL,
+    "k.project_name, k.mrn, k.accession_number, k.study_uid, '' AS series_uid, k.study_date, "
+    "k.procedure_occurrence_id, k.extract_generated_timestamp, 1 AS priority",
+)
+
+_PLAN_COLUMNS = "k.project_name, k.mrn, k.accession_number, k.study_uid, k.study_date, k.procedure_occurrence_id"
+PLAN_EXTRACTION_SQL = (
+    f"SELECT 'csv' AS source, * FROM ({_pending_sql(COHORT_KEYS_SQL, _PLAN_COLUMNS)})\n"
+    f"UNION ALL\nSELECT 'omop', * FROM ({_pending_sql(OMOP_KEYS_SQL, _PLAN_COLUMNS)})"
+)

@@ -132,3 +132,24 @@ def mask_pixels(pixels: DataFrame, headers: DataFrame) -> DataFrame:
         "sop_uid", "n_rows", "n_cols", "n_frames", "samples", "bits", "pixel_data", "uncompressed", "rects"
     )
     return joined.mapInPandas(_mask_batches, MASK_SCHEMA)
+
+
+# Reference SQL (DuckDB): region rectangles of each instance's newest copy.
+PIXEL_REGIONS_SQL = """
+WITH n AS (SELECT * FROM dicom_instances
+           QUALIFY row_number() OVER (PARTITION BY sop_uid ORDER BY received_at DESC, store) = 1),
+e AS (SELECT sop_uid, unnest(list_filter(elements, lambda x: len(x.ancestors) = 1
+                                         AND x.ancestors[1] = '00186011'
+                                         AND regexp_matches(x.path, '^00186011\\[[0-9]+\\]\\.'))) AS x
+      FROM n WHERE len(list_filter(elements, lambda x: len(x.ancestors) = 0 AND x.tag = '00186011')) > 0),
+v AS (SELECT sop_uid, CAST(regexp_extract(x.path, '^00186011\\[([0-9]+)\\]\\.', 1) AS INTEGER) AS item,
+             x.tag AS tag, TRY_CAST(x.vals[1] AS BIGINT) AS v
+      FROM e),
+p AS (SELECT sop_uid, item,
+             first(v ORDER BY v) FILTER (WHERE tag = '00186018') AS x0,
+             first(v ORDER BY v) FILTER (WHERE tag = '0018601A') AS y0,
+             first(v ORDER BY v) FILTER (WHERE tag = '0018601C') AS x1,
+             first(v ORDER BY v) FILTER (WHERE tag = '0018601E') AS y1
+      FROM v GROUP BY 1, 2)
+SELECT * FROM p WHERE x0 IS NOT NULL AND y0 IS NOT NULL AND x1 IS NOT NULL AND y1 IS NOT NULL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.operators.archive import REQUEST_KEY, _request_ids, _tier_hits, distinct_requests
+from cohortspark.functions.text import sql_trim
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.frames import small_table, spread_join
 
@@ -251,3 +252,25 @@ SELECT project_name, sop_uid, series_number,
              series_number), false) AS keep
 FROM ({_UNDER_POLICIES})
 """
+
+# Reference SQL (DuckDB): requests paired with the cached instances of the studies they match.
+FILTER_REQUESTED_SERIES_SQL = f"""
+WITH c AS ({CACHED_INSTANCES_SQL}),
+r AS (SELECT DISTINCT ON (message_id, attempt) message_id, attempt,
+             coalesce({sql_trim('study_uid')}, '') AS u, coalesce({sql_trim('mrn')}, '') AS m,
+             coalesce({sql_trim('accession_number')}, '') AS a,
+             list_filter(list_transform(string_split(coalesce(series_uid, ''), '\\'),
+                                        lambda x: {sql_trim('x')}), lambda x: x <> '') AS series
+      FROM study_requests),
+h AS (SELECT r.message_id, r.attempt, c.study_uid, 1 AS step FROM r JOIN c ON c.study_uid = r.u
+      WHERE r.u <> ''
+      UNION ALL
+      SELECT r.message_id, r.attempt, c.study_uid, 2 FROM r JOIN c
+        ON c.mrn = r.m AND c.accession_number = r.a
+      WHERE r.m <> '' AND r.a <> '' AND {sql_trim('c.mrn')} <> '' AND {sql_trim('c.accession_number')} <> ''),
+s AS (SELECT DISTINCT message_id, attempt, study_uid FROM h
+      QUALIFY step = min(step) OVER (PARTITION BY message_id, attempt))
+SELECT s.message_id, s.attempt, c.sop_uid, c.series_uid,
+       len(r.series) = 0 OR list_contains(r.series, c.series_uid) AS keep
+FROM s JOIN r USING (message_id, attempt) JOIN c ON c.study_uid = s.study_uid
+"""
