@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.hashing import HashSecrets, derived_uid, hash_array
+from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
+from cohortspark.operators.tagrules import MERGE_TAG_RULES_SQL
 
 # Value representations and the dummy a replaced value gets.
 TEXT_VRS = ["AE", "AS", "CS", "LO", "LT", "PN", "SH", "ST", "UC", "UT"]
@@ -166,3 +168,54 @@ def after_nonblank(e: Column, skipped: Column) -> Column:
         .when(e["act"] == "secure-hash", ~skipped & has_value)
         .otherwise(source_nonblank)
     )
+
+
+def _element_rules_sql(projects_sql: str) -> str:
+    """DuckDB SQL: one row per (project, cached instance, element) with the element's own op,
+    whether it survives the allow-list, and whether an enclosing sequence is replaced."""
+    return f"""
+WITH c AS ({CACHED_INSTANCES_SQL}),
+m AS ({MERGE_TAG_RULES_SQL}),
+pr AS ({projects_sql}),
+e AS (SELECT pr.project_name, c.sop_uid, c.manufacturer, unnest(c.elements) AS el
+      FROM c CROSS JOIN pr),
+x AS (SELECT project_name, sop_uid, manufacturer, el.path AS path, el.tag AS tag, el.vr AS vr,
+             el.vals AS vals, len(el.ancestors) AS depth,
+             unnest(list_append(el.ancestors, el.tag)) AS t,
+             generate_subscripts(list_append(el.ancestors, el.tag), 1) AS i
+      FROM e)
+SELECT x.project_name, x.sop_uid, x.path, x.tag, x.vr, x.vals,
+       bool_and(coalesce(m.op, 'delete') <> 'delete') AS survives,
+       bool_or(x.i <= x.depth AND m.op = 'replace') AS under_replaced,
+       max(CASE WHEN x.i = x.depth + 1 THEN m.op END) AS op
+FROM x LEFT JOIN m ON m.project_name = x.project_name
+  AND m.manufacturer IS NOT DISTINCT FROM x.manufacturer AND m.tag = x.t
+GROUP BY ALL
+"""
+
+
+_TAG_RULE_PROJECTS = "SELECT DISTINCT project_name FROM tag_rules"
+
+# Reference SQL (DuckDB): allow-list survivors under every project of the rules.
+ENFORCE_ALLOWLIST_SQL = f"""
+SELECT project_name, sop_uid, path, tag, vr FROM ({_element_rules_sql(_TAG_RULE_PROJECTS)}) s
+WHERE survives
+"""
+
+_TEXT_LIST = ", ".join(f"'{v}'" for v in TEXT_VRS)
+_NUMBER_LIST = ", ".join(f"'{v}'" for v in NUMBER_VRS)
+
+# Reference SQL (DuckDB): replaced elements and their dummy values.
+REPLACE_VALUES_SQL = f"""
+SELECT project_name, sop_uid, path, vr,
+       CASE WHEN vr IN ({_TEXT_LIST}) THEN ['{TEXT_DUMMY}']
+            WHEN vr = 'DA' THEN ['{DATE_DUMMY}']
+            WHEN vr = 'TM' THEN ['{TIME_DUMMY}']
+            WHEN vr = 'DT' THEN ['{DATETIME_DUMMY}']
+            WHEN vr IN ({_NUMBER_LIST}) THEN ['{NUMBER_DUMMY}']
+            WHEN vr = 'SQ' THEN vals
+            ELSE []::VARCHAR[] END AS vals
+FROM ({_element_rules_sql(_TAG_RULE_PROJECTS)}) s
+WHERE survives AND (op = 'replace' OR (op = 'keep' AND under_replaced)
+                    OR (op = 'replace_UID' AND vr <> 'UI'))
+"""

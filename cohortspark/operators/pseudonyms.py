@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.hashing import HashSecrets, derived_uid, keyed_hash
+from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.frames import small_table
 from cohortspark.operators.ledger import IMAGE_COLUMNS
+from cohortspark.operators.selection import CLASSIFY_INSTANCES_SQL
 
 STUDY_COLUMNS = ["project_name", "study_uid", "mrn", "accession_number"]
 
@@ -129,3 +131,32 @@ def ledger_with_pseudonyms(images: DataFrame, studies: DataFrame, patients: Data
         .withColumn("pseudo_patient_id", F.coalesce("pseudo_patient_id", "_p"))
         .select(*IMAGE_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB): kept studies, with header identity, matched to the ledger.
+RESOLVE_LEDGER_SQL = f"""
+WITH k AS ({CLASSIFY_INSTANCES_SQL}),
+c AS ({CACHED_INSTANCES_SQL}),
+st AS (SELECT DISTINCT k.project_name,
+         list_filter(c.elements, lambda e: len(e.ancestors) = 0 AND e.tag = '0020000D')[1].vals[1] AS study_uid,
+         list_filter(c.elements, lambda e: len(e.ancestors) = 0 AND e.tag = '00100020')[1].vals[1] AS mrn,
+         list_filter(c.elements, lambda e: len(e.ancestors) = 0 AND e.tag = '00080050')[1].vals[1] AS accession_number
+       FROM k JOIN c USING (sop_uid) WHERE k.kept),
+l AS (SELECT i.*, e.slug AS project_name FROM images i JOIN extracts e USING (extract_id)),
+u AS (SELECT project_name, study_uid, count(*) AS n, min(image_id) AS img, count(exported_at) > 0 AS x
+      FROM l WHERE study_uid IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT project_name, mrn, accession_number, count(*) AS n, min(image_id) AS img,
+             count(exported_at) > 0 AS x FROM l GROUP BY 1, 2, 3),
+j AS (SELECT st.*, coalesce(u.n, 0) > 0 AS by_uid,
+             CASE WHEN coalesce(u.n, 0) > 0 THEN u.n ELSE coalesce(d.n, 0) END AS n,
+             CASE WHEN coalesce(u.n, 0) > 0 THEN u.img ELSE d.img END AS img,
+             CASE WHEN coalesce(u.n, 0) > 0 THEN u.x ELSE d.x END AS x
+      FROM st LEFT JOIN u ON u.project_name = st.project_name AND u.study_uid = st.study_uid
+      LEFT JOIN d ON d.project_name = st.project_name AND d.mrn = st.mrn
+        AND d.accession_number = st.accession_number)
+SELECT project_name, study_uid, mrn, accession_number,
+       CASE WHEN n = 0 THEN 'not_found' WHEN n > 1 THEN 'ambiguous'
+            WHEN x THEN 'already_exported' ELSE 'ok' END AS outcome,
+       CASE WHEN n = 1 THEN img END AS image_id
+FROM j
+"""

@@ -274,3 +274,61 @@ SELECT s.message_id, s.attempt, c.sop_uid, c.series_uid,
        len(r.series) = 0 OR list_contains(r.series, c.series_uid) AS keep
 FROM s JOIN r USING (message_id, attempt) JOIN c ON c.study_uid = s.study_uid
 """
+
+# Reference SQL (DuckDB): the first failing selection reason of every requested cached instance.
+CLASSIFY_INSTANCES_SQL = f"""
+WITH c AS ({CACHED_INSTANCES_SQL}),
+r AS (SELECT DISTINCT ON (message_id, attempt) message_id, attempt, project_name,
+             coalesce({sql_trim('study_uid')}, '') AS u, coalesce({sql_trim('mrn')}, '') AS m,
+             coalesce({sql_trim('accession_number')}, '') AS a,
+             list_filter(list_transform(string_split(coalesce(series_uid, ''), '\\'),
+                                        lambda x: {sql_trim('x')}), lambda x: x <> '') AS series
+      FROM study_requests WHERE project_name IN (SELECT project_name FROM project_policies)),
+h AS (SELECT r.message_id, r.attempt, c.study_uid, 1 AS step FROM r JOIN c ON c.study_uid = r.u
+      WHERE r.u <> ''
+      UNION ALL
+      SELECT r.message_id, r.attempt, c.study_uid, 2 FROM r JOIN c
+        ON c.mrn = r.m AND c.accession_number = r.a
+      WHERE r.m <> '' AND r.a <> '' AND {sql_trim('c.mrn')} <> '' AND {sql_trim('c.accession_number')} <> ''),
+s AS (SELECT DISTINCT message_id, attempt, study_uid FROM h
+      QUALIFY step = min(step) OVER (PARTITION BY message_id, attempt)),
+ms AS (SELECT r.project_name, s.study_uid, r.series FROM s JOIN r USING (message_id, attempt)),
+w AS (SELECT project_name, study_uid, bool_or(len(series) = 0) AS whole FROM ms GROUP BY 1, 2),
+l AS (SELECT DISTINCT project_name, study_uid, unnest(series) AS series_uid FROM ms
+      WHERE len(series) > 0),
+pairs AS (SELECT w.project_name, w.whole, c.* FROM c JOIN w ON w.study_uid = c.study_uid),
+rq AS (SELECT pairs.*, pairs.whole OR l.series_uid IS NOT NULL AS requested
+       FROM pairs LEFT JOIN l ON l.project_name = pairs.project_name
+         AND l.study_uid = pairs.study_uid AND l.series_uid = pairs.series_uid),
+sz AS (SELECT study_uid, series_uid, count(DISTINCT sop_uid) AS n FROM c GROUP BY 1, 2),
+x AS (SELECT rq.project_name, rq.sop_uid, rq.study_uid, rq.requested, rq.modality,
+             rq.series_description, rq.series_number, p.min_instances, p.modalities,
+             p.series_filters, sz.n,
+             list_filter(p.manufacturers,
+                         lambda mm: regexp_matches(rq.manufacturer, '(?i)' || mm.regex)) AS hits
+      FROM rq JOIN project_policies p USING (project_name)
+      LEFT JOIN sz ON sz.study_uid = rq.study_uid AND sz.series_uid = rq.series_uid),
+y AS (SELECT project_name, sop_uid, study_uid,
+        CASE WHEN NOT requested THEN '{NOT_REQUESTED}'
+             WHEN min_instances > 1 AND coalesce(n, 0) < min_instances THEN '{TOO_FEW}'
+             WHEN coalesce(len(hits), 0) = 0 THEN '{BAD_MANUFACTURER}'
+             WHEN len(list_filter(series_filters,
+                                  lambda f: contains(upper(series_description), upper(f)))) > 0
+               OR series_number IS NULL
+               OR coalesce(list_contains(hits[1].excluded, series_number), false)
+               THEN '{BAD_DESCRIPTION_OR_NUMBER}'
+             WHEN NOT coalesce(list_contains(modalities, modality), false)
+               THEN '{MODALITY_PREFIX}' || coalesce(modality, '')
+        END AS reason
+      FROM x)
+SELECT project_name, sop_uid, study_uid, reason, reason IS NULL AS kept FROM y
+"""
+
+SKIP_SUMMARY_SQL = f"""
+WITH k AS ({CLASSIFY_INSTANCES_SQL})
+SELECT project_name, study_uid, reason, count(DISTINCT sop_uid) AS n_skipped,
+       any_value(d) AS study_discarded
+FROM (SELECT *, NOT bool_or(kept) OVER (PARTITION BY project_name, study_uid) AS d FROM k)
+WHERE reason IS NOT NULL
+GROUP BY 1, 2, 3
+"""
