@@ -450,3 +450,20 @@ SELECT message_id, attempt, outcome,
        CASE WHEN outcome IN ('to_secondary', 'retry') THEN priority END AS next_priority
 FROM o
 """
+
+MATCH_SERIES_SQL = f"""
+WITH r AS ({_REQUESTS_SQL}),
+rs AS (SELECT *, {_SERIES_LIST_SQL} AS series FROM r),
+d AS (SELECT DISTINCT store, study_uid, series_uid, mrn, accession_number FROM dicom_instances
+      WHERE store IN ('primary', 'secondary')),
+h AS (SELECT rs.message_id, rs.attempt, d.study_uid, d.series_uid, 'uid' AS tier, 1 AS step
+      FROM rs JOIN d ON d.store = rs.archive AND d.study_uid = rs.u
+      WHERE rs.u <> '' AND (len(rs.series) = 0 OR list_contains(rs.series, d.series_uid))
+      UNION ALL
+      SELECT rs.message_id, rs.attempt, d.study_uid, d.series_uid, 'mrn_accession', 2
+      FROM rs JOIN d ON d.store = rs.archive AND d.mrn = rs.m AND d.accession_number = rs.a
+      WHERE rs.m <> '' AND rs.a <> '' AND {_T('d.mrn')} <> '' AND {_T('d.accession_number')} <> ''
+        AND (len(rs.series) = 0 OR list_contains(rs.series, d.series_uid)))
+SELECT DISTINCT message_id, attempt, study_uid, series_uid, tier FROM h
+QUALIFY step = min(step) OVER (PARTITION BY message_id, attempt)
+"""

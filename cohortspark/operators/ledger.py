@@ -377,3 +377,26 @@ PLAN_EXTRACTION_SQL = (
     f"SELECT 'csv' AS source, * FROM ({_pending_sql(COHORT_KEYS_SQL, _PLAN_COLUMNS)})\n"
     f"UNION ALL\nSELECT 'omop', * FROM ({_pending_sql(OMOP_KEYS_SQL, _PLAN_COLUMNS)})"
 )
+
+# Reference SQL (DuckDB): the next ledger with every new cohort key registered.
+REGISTER_STUDIES_SQL = f"""
+WITH k AS ({COHORT_KEYS_SQL}),
+l AS (SELECT i.*, e.slug AS project_name FROM images i JOIN extracts e USING (extract_id))
+SELECT project_name, mrn, accession_number, study_uid, study_date, pseudo_study_uid,
+       pseudo_patient_id, exported_at, false AS is_new
+FROM l
+UNION ALL
+SELECT k.project_name, k.mrn, k.accession_number, k.study_uid, k.study_date, NULL, nullif(k.participant_id, ''),
+       NULL, true
+FROM k
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.project_name = k.project_name AND l.mrn = k.mrn
+                  AND l.accession_number = k.accession_number
+                  AND coalesce(l.study_uid, '') = k.study_uid)
+"""
+
+STAMP_EXTRACT_SQL = f"""
+SELECT p.procedure_occurrence_id, p.procedure_date, {_PROJECT_SLUG_SQL} AS project_name,
+       CAST(s.datetime || 'Z' AS TIMESTAMPTZ) AS extract_generated_timestamp,
+       NULL::VARCHAR AS pseudo_patient_id, '' AS series_uid
+FROM procedure_occurrence p CROSS JOIN extract_summary s
+"""
