@@ -34,6 +34,7 @@ def _request_ids(requests: DataFrame, with_series: bool = False) -> DataFrame:
     cols = [
         *REQUEST_KEY,
         "archive",
+        *(["project_name"] if "project_name" in requests.columns else []),
         F.coalesce(trim_ws("study_uid"), F.lit("")).alias("_uid"),
         F.coalesce(trim_ws("mrn"), F.lit("")).alias("_mrn"),
         F.coalesce(trim_ws("accession_number"), F.lit("")).alias("_acc"),
@@ -44,14 +45,15 @@ def _request_ids(requests: DataFrame, with_series: bool = False) -> DataFrame:
 
 
 def _studies(instances: DataFrame, with_series: bool) -> tuple[DataFrame, DataFrame]:
-    """Catalog reduced to distinct studies (or series): by UID, and by MRN and accession."""
+    """Catalog reduced to distinct studies (or series): by UID, and by MRN and accession.
+
+    One pass over the instances reduces them to distinct identities; both lookups derive from that
+    much smaller table.
+    """
     extra = ["series_uid"] if with_series else []
-    by_uid = instances.select("store", "study_uid", *extra).distinct()
-    by_ident = (
-        instances.where(~is_blank("mrn") & ~is_blank("accession_number"))
-        .select("store", "mrn", "accession_number", "study_uid", *extra)
-        .distinct()
-    )
+    identities = instances.select("store", "study_uid", *extra, "mrn", "accession_number").distinct()
+    by_uid = identities.select("store", "study_uid", *extra).distinct()
+    by_ident = identities.where(~is_blank("mrn") & ~is_blank("accession_number"))
     return by_uid, by_ident
 
 

@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.operators.archive import REQUEST_KEY, _request_ids, _tier_hits, distinct_requests
+from cohortspark.operators.archive import (
+    REQUEST_KEY,
+    _first_step,
+    _request_ids,
+    _tier_hits,
+    distinct_requests,
+)
 from cohortspark.functions.text import sql_trim
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.frames import small_table, spread_join
@@ -113,9 +119,8 @@ def requested_pairs(requests: DataFrame, cached: DataFrame) -> DataFrame:
     reqs = _request_ids(distinct_requests(requests), with_series=True).withColumn(
         "_store", F.lit("cache")
     )
-    hits = _tier_hits(reqs.drop("_series"), cached, None)
-    first = hits.groupBy(*REQUEST_KEY).agg(F.min("_step").alias("_step"))
-    studies = hits.join(first, [*REQUEST_KEY, "_step"]).select(*REQUEST_KEY, "study_uid").distinct()
+    hits = _first_step(_tier_hits(reqs.drop("_series"), cached, None))
+    studies = hits.select(*REQUEST_KEY, "study_uid").distinct()
     series = reqs.select(*REQUEST_KEY, "_series")
     inst = cached.select("sop_uid", "study_uid", "series_uid")
     return (
@@ -130,26 +135,25 @@ def requested_pairs(requests: DataFrame, cached: DataFrame) -> DataFrame:
     )
 
 
-def requested_by_project(requests: DataFrame, cached: DataFrame) -> DataFrame:
+def requested_by_project(requests: DataFrame, cached: DataFrame, stage=None) -> DataFrame:
     """Per ``(project_name, sop_uid)`` of matched cached instances: ``requested`` when any request
     of that project keeps it.
 
     Requests are first reduced to their project and study (and the set of listed series), so many
-    requests for one large study never multiply its instances.
+    requests for one large study never multiply its instances. ``stage(name, df)``, when given,
+    materialises the small per-request match table that two branches reuse.
     """
     reqs = _request_ids(distinct_requests(requests), with_series=True).withColumn(
         "_store", F.lit("cache")
     )
-    projects = distinct_requests(requests).select(*REQUEST_KEY, "project_name")
-    hits = _tier_hits(reqs.drop("_series"), cached, None)
-    first = hits.groupBy(*REQUEST_KEY).agg(F.min("_step").alias("_step"))
+    hits = _first_step(_tier_hits(reqs.drop("_series"), cached, None))
     matched = (
-        hits.join(first, [*REQUEST_KEY, "_step"])
-        .select(*REQUEST_KEY, "study_uid")
+        hits.select(*REQUEST_KEY, "study_uid")
         .distinct()
-        .join(reqs.select(*REQUEST_KEY, "_series"), REQUEST_KEY)
-        .join(projects, REQUEST_KEY)
+        .join(reqs.select(*REQUEST_KEY, "_series", "project_name"), REQUEST_KEY)
     )
+    if stage is not None:
+        matched = stage("matched_requests", matched)
     whole = matched.groupBy("project_name", "study_uid").agg(
         F.bool_or(F.size("_series") == 0).alias("_whole")
     )
@@ -187,13 +191,15 @@ def classify(pairs: DataFrame, cached: DataFrame, policies: DataFrame) -> DataFr
     )
 
 
-def classify_instances(requests: DataFrame, cached: DataFrame, policies: DataFrame) -> tuple[DataFrame, DataFrame]:
+def classify_instances(
+    requests: DataFrame, cached: DataFrame, policies: DataFrame, stage=None
+) -> tuple[DataFrame, DataFrame]:
     """Classified ``(project_name, sop_uid)`` pairs, and the requests whose project has no policy."""
     with_policy = requests.join(policies.select("project_name"), "project_name", "left_semi")
     no_policy = distinct_requests(requests).join(
         policies.select("project_name"), "project_name", "left_anti"
     ).select(*REQUEST_KEY, "project_name", F.lit("no_policy").alias("outcome"))
-    pairs = requested_by_project(with_policy, cached)
+    pairs = requested_by_project(with_policy, cached, stage)
     return classify(pairs, cached, policies), no_policy
 
 

@@ -85,7 +85,9 @@ class Deidentification:
     @cached_property
     def classification(self) -> tuple[DataFrame, DataFrame]:
         slim = self.cached.select(*SELECTION_COLUMNS)
-        classified, no_policy = selection.classify_instances(self.requests, slim, self.policies)
+        classified, no_policy = selection.classify_instances(
+            self.requests, slim, self.policies, self._stage
+        )
         return self._stage("classified", classified), no_policy
 
     @property
