@@ -80,7 +80,9 @@ class Deidentification:
 
     @cached_property
     def cached(self) -> DataFrame:
-        return self._stage("cached", cached_instances(self.instances))
+        """The current cache catalog without headers: what selection and later steps look up."""
+        slim = cached_instances(self.instances).select(*SELECTION_COLUMNS, "sop_class_uid")
+        return self._stage("cached", slim)
 
     @cached_property
     def classification(self) -> tuple[DataFrame, DataFrame]:
@@ -108,8 +110,10 @@ class Deidentification:
 
     @cached_property
     def kept_headers(self) -> DataFrame:
+        """Full cache rows of the kept pairs. The current-row choice is partitioned by ``sop_uid``,
+        which the join reuses, so the headers cross the network once."""
         kept = self.classified.where("kept").select("project_name", "sop_uid")
-        return kept.join(self.cached, "sop_uid")
+        return cached_instances(self.instances).join(kept, "sop_uid")
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -136,7 +140,7 @@ class Deidentification:
             self.policies.where(F.col("mask_pixels")).select("project_name"), "project_policies"
         )
         headers = (
-            self.kept_headers.join(masking, "project_name", "left_semi")
+            self.annotated.join(masking, "project_name", "left_semi")
             .where(F.col("modality") == "US")
             .select("sop_uid", "transfer_syntax", "elements")
             .dropDuplicates(["sop_uid"])
@@ -148,7 +152,7 @@ class Deidentification:
         masking = self.policies.where(F.col("mask_pixels")).select("project_name")
         rejected = self.masked_pixels.where(F.col("status") == "rejected").select("sop_uid")
         return (
-            self.kept_headers.join(masking, "project_name", "left_semi")
+            self.annotated.join(masking, "project_name", "left_semi")
             .join(rejected, "sop_uid", "left_semi")
             .select("project_name", "study_uid")
             .distinct()
