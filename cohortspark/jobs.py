@@ -608,7 +608,8 @@ def merge_tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _annotated_all(t: Tables, projects: DataFrame) -> DataFrame:
     """Every cached instance under every given project, annotated with its effective rules."""
     pairs = _cached(t).crossJoin(small_table(projects.select("project_name").distinct(), "projects"))
-    return dd.with_annotations(tr.attach_rules(pairs, tr.rule_table(t.tag_rules)))
+    manufacturers = t.dicom_instances.select("manufacturer")
+    return dd.with_annotations(tr.attach_rules(pairs, tr.rule_table(t.tag_rules), manufacturers))
 
 
 def _acted_all(t: Tables) -> DataFrame:
