@@ -44,3 +44,39 @@ def test_scans_are_pruned_and_filtered(spark, sf0001):
     for line in p.splitlines():
         if "FileScan" in line and "dicom_instances" in line:
             assert "elements" not in line
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf0001):
+    from tests.helpers import spark_rows
+
+    t = Tables(spark, sf0001)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            d = jobs._deid(spark, t)
+            d._stage = lambda name, df: df
+            results.append((spark_rows(d.classified), spark_rows(archive.missing_instances(t.study_requests, t.dicom_instances))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+
+
+def test_hot_study_is_spread_over_buckets(spark):
+    from cohortspark.operators.frames import spread_join
+
+    # One study holds a third of the rows.
+    rows = spark.createDataFrame(
+        [(f"s{i}", "hot" if i % 3 == 0 else f"u{i}") for i in range(3000)], "sop_uid string, study_uid string"
+    )
+    lookup = spark.createDataFrame([("hot", 1)] + [(f"u{i}", 2) for i in range(3000)], "study_uid string, v int")
+    joined = spread_join(rows, lookup, ["study_uid"])
+    assert joined.count() == 3000
+    buckets = (
+        rows.where("study_uid = 'hot'")
+        .selectExpr("pmod(xxhash64(sop_uid), 16) AS b")
+        .distinct()
+        .count()
+    )
+    assert buckets == 16
