@@ -81,3 +81,26 @@ def add_private_tags(
             "elements_out": new_elements,
         }
     )
+
+
+# Reference SQL (DuckDB): the marker block of creator 'DEID RELEASE' in group 0009 per cached
+# instance and project; block 10 is required.
+ADD_PRIVATE_TAGS_SQL = """
+WITH c AS (SELECT * FROM dicom_instances WHERE store = 'cache'
+           QUALIFY row_number() OVER (PARTITION BY sop_uid ORDER BY received_at DESC) = 1),
+cr AS (SELECT sop_uid,
+              list_filter(elements, lambda e: len(e.ancestors) = 0 AND starts_with(e.tag, '000900')
+                          AND ('0x' || substr(e.tag, 7, 2))::INTEGER >= 16) AS creators
+       FROM c),
+b AS (SELECT sop_uid,
+             coalesce(
+               ('0x' || substr(list_filter(creators, lambda e: e.vals[1] = 'DEID RELEASE')[1].tag, 7, 2))::INTEGER,
+               list_min(list_filter(range(16, 256), lambda x: NOT list_contains(
+                 list_transform(creators, lambda e: ('0x' || substr(e.tag, 7, 2))::INTEGER), x)))
+             ) AS blk
+      FROM cr)
+SELECT p.project_name, b.sop_uid, printf('%02X', blk) AS block,
+       CASE WHEN blk = 16 THEN '0009' || printf('%02X', blk) || '01' END AS added_tag,
+       CASE WHEN blk = 16 THEN 'added' ELSE 'error' END AS outcome
+FROM b CROSS JOIN project_policies p
+"""
