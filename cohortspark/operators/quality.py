@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions import dicom
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
-from cohortspark.operators.deid import after_nonblank
+from cohortspark.operators.deid import NUMBER_VRS, TEXT_VRS, _element_rules_sql, after_nonblank
 
 # Required top-level attributes: (tag, module, may the value be empty).
 REQUIREMENTS = [
@@ -235,3 +235,50 @@ SELECT study_uid, tag, array_to_string(lo, '\\') AS vals,
        AND bool_or(tag = '00100020') OVER (PARTITION BY study_uid) AS has_identity
 FROM s
 """
+
+_DUMMY_VRS = ", ".join(f"'{v}'" for v in TEXT_VRS + NUMBER_VRS + ["DA", "TM", "DT"])
+
+# Reference SQL (DuckDB): issues present after de-identification under each policy project and not
+# before, from the allow-list survivors and the values their operations leave.
+INTRODUCED_ISSUES_SQL = f"""
+WITH s AS ({_element_rules_sql("SELECT project_name FROM project_policies")}),
+sk AS (SELECT project_name, sop_uid, bool_or(survives AND op = 'secure-hash' AND vr <> 'LO') AS skipped
+       FROM s GROUP BY 1, 2),
+t AS (SELECT s.*, sk.skipped,
+        CASE WHEN op = 'keep' AND under_replaced THEN 'replace'
+             WHEN op = 'replace_UID' AND vr <> 'UI' THEN 'replace' ELSE op END AS act,
+        len(list_filter(vals, lambda v: coalesce(trim(v), '') <> '')) > 0 AS source_nonblank,
+        len(list_filter(vals, lambda v: v IS NOT NULL)) > 0 AS has_value
+      FROM s JOIN sk USING (project_name, sop_uid)
+      WHERE s.survives AND s.path = s.tag),
+a AS (SELECT *, CASE WHEN act = 'keep' THEN source_nonblank
+                     WHEN act = 'replace' THEN vr IN ({_DUMMY_VRS}) OR (vr = 'SQ' AND source_nonblank)
+                     WHEN act = 'replace_UID' THEN vals[1] IS NOT NULL
+                     WHEN act = 'secure-hash' THEN NOT skipped AND has_value
+                     ELSE source_nonblank END AS nonblank
+      FROM t),
+r(tag, module, may_be_empty) AS (VALUES {_REQUIREMENT_ROWS}),
+pairs AS (SELECT DISTINCT project_name, sop_uid FROM sk),
+after AS (
+  SELECT pairs.project_name, pairs.sop_uid, r.module, r.tag,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM a WHERE a.project_name = pairs.project_name
+                               AND a.sop_uid = pairs.sop_uid AND a.tag = r.tag) THEN 'missing'
+              WHEN NOT r.may_be_empty AND NOT EXISTS (
+                SELECT 1 FROM a WHERE a.project_name = pairs.project_name AND a.sop_uid = pairs.sop_uid
+                AND a.tag = r.tag AND a.nonblank) THEN 'empty' END AS kind
+  FROM pairs CROSS JOIN r),
+before AS ({VALIDATE_INSTANCES_SQL})
+SELECT project_name, sop_uid, module, tag, kind FROM after
+WHERE kind IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM before b WHERE b.sop_uid = after.sop_uid AND b.module = after.module
+                  AND b.tag = after.tag AND b.kind = after.kind)
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+WITH i AS ({INTRODUCED_ISSUES_SQL}),
+c AS ({CACHED_INSTANCES_SQL})
+SELECT i.project_name, c.study_uid, i.module,
+       list_sort(list(DISTINCT i.tag || ' ' || i.kind)) AS issues, count(DISTINCT i.sop_uid) AS n_instances
+FROM i JOIN c USING (sop_uid)
+GROUP BY 1, 2, 3
+"""

@@ -98,3 +98,30 @@ def test_no_planted_identifier_survives(spark):
         released += [r["new_uid"]] if r["new_uid"] else (r["vals"] or [])
     for planted in ["ACC123", "ID123456", "1.2.3.4", "1.2.3.5", "Some Hospital", "20010101"]:
         assert not any(planted in v for v in released), planted
+
+
+def test_introduced_issues_only_count_new_problems(spark):
+    from cohortspark.operators import quality
+
+    with_name = HEADER + [el("00100010", "PN", ["Doe^Jane"])]
+    rules = {"00080018": "keep", "00080050": "keep", "00100020": "keep"}
+    df = spark.createDataFrame(
+        [("p", "has-name", with_name, rules), ("p", "no-name", HEADER, rules)],
+        f"project_name string, sop_uid string, elements {ELEMENTS}, _rules map<string,string>",
+    )
+    ann = deid.with_annotations(df)
+    got = {
+        r["sop_uid"]: sorted((i["module"], i["tag"], i["kind"]) for i in r["issues"])
+        for r in ann.select("sop_uid", quality.introduced_issue_array(ann).alias("issues")).collect()
+    }
+    assert ("Patient", "00100010", "missing") in got["has-name"]
+    assert ("Patient", "00100010", "missing") not in got["no-name"]
+    # a replaced UID still counts as a value, a UID replaced by a dummy does not
+    uid_rules = {"00080018": "replace_UID", "00080050": "keep", "00100020": "keep", "00100010": "keep"}
+    df2 = spark.createDataFrame(
+        [("p", "x", with_name, uid_rules)],
+        f"project_name string, sop_uid string, elements {ELEMENTS}, _rules map<string,string>",
+    )
+    ann2 = deid.with_annotations(df2)
+    issues = ann2.select(quality.introduced_issue_array(ann2).alias("i")).collect()[0]["i"]
+    assert not any(i["tag"] == "00080018" for i in issues)
