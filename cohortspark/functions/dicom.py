@@ -39,6 +39,12 @@ def top_elements(elements: Column | str) -> Column:
     return F.filter(_col(elements), is_top)
 
 
+def top_subset(elements: Column | str, tags: list[str]) -> Column:
+    """The top-level elements with one of ``tags``: one pass over the header, so that several
+    lookups afterwards scan a handful of elements instead of the whole header each time."""
+    return F.filter(_col(elements), lambda e: is_top(e) & e["tag"].isin(tags))
+
+
 def top_element(elements: Column | str, tag: str) -> Column:
     """The top-level element with ``tag`` (null when absent); nested copies are ignored."""
     return F.try_element_at(

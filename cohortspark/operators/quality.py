@@ -67,32 +67,54 @@ def _source_nonblank(e: Column) -> Column:
     return F.exists(e["vals"], lambda v: F.coalesce(F.trim(v), F.lit("")) != "")
 
 
-def validation_issues(instances: DataFrame) -> Column:
-    """Issues of the source header (top-level elements only)."""
-    return issue_array(dicom.top_elements("elements"), _source_nonblank)
+_REQUIRED_TAGS = [t for t, _, _ in REQUIREMENTS]
+
+
+def with_source_issues(instances: DataFrame) -> DataFrame:
+    """Add ``_before``: the issues of the source header (top-level elements only). The required
+    elements are picked out in one pass first, so each check scans a handful of elements."""
+    return (
+        instances.withColumn("_req", dicom.top_subset("elements", _REQUIRED_TAGS))
+        .withColumn("_before", issue_array(F.col("_req"), _source_nonblank))
+        .drop("_req")
+    )
 
 
 def validate_instances(cached: DataFrame) -> DataFrame:
     """One row per issue: ``(sop_uid, study_uid, module, tag, kind)``. Issues warn, never block."""
-    return cached.select(
-        "sop_uid", "study_uid", F.explode(validation_issues(cached)).alias("i")
+    return with_source_issues(cached).select(
+        "sop_uid", "study_uid", F.explode("_before").alias("i")
     ).select("sop_uid", "study_uid", "i.module", "i.tag", "i.kind")
 
 
-def introduced_issue_array(annotated: DataFrame) -> Column:
-    """Issues present after de-identification and not before, for rows with ``_surv``."""
-    after_top = F.filter("_surv", lambda e: F.size(e["ancestors"]) == 0)
-    after = issue_array(after_top, lambda e: after_nonblank(e, F.col("_hash_skip")))
-    return F.array_except(after, validation_issues(annotated))
+def with_introduced_issues(annotated: DataFrame) -> DataFrame:
+    """Add ``_introduced``: issues present after de-identification and not before, for rows with
+    ``_surv`` and ``_hash_skip``."""
+    after_req = F.filter(
+        "_surv", lambda e: (F.size(e["ancestors"]) == 0) & e["tag"].isin(_REQUIRED_TAGS)
+    )
+    return (
+        with_source_issues(annotated)
+        .withColumn("_after_req", after_req)
+        .withColumn(
+            "_after",
+            issue_array(F.col("_after_req"), lambda e: after_nonblank(e, F.col("_hash_skip"))),
+        )
+        .withColumn("_introduced", F.array_except("_after", "_before"))
+        .drop("_before", "_after_req", "_after")
+    )
 
 
 def study_identity(instances: DataFrame) -> DataFrame:
     """Patient id, accession and study UID from each instance's top-level header."""
+    ids = F.col("_ids")
     return instances.select(
+        "sop_uid", dicom.top_subset("elements", [dicom.PATIENT_ID, dicom.ACCESSION, dicom.STUDY_UID]).alias("_ids")
+    ).select(
         "sop_uid",
-        dicom.first_value("elements", dicom.PATIENT_ID).alias("mrn"),
-        dicom.first_value("elements", dicom.ACCESSION).alias("accession_number"),
-        dicom.first_value("elements", dicom.STUDY_UID).alias("study_uid"),
+        dicom.first_value(ids, dicom.PATIENT_ID).alias("mrn"),
+        dicom.first_value(ids, dicom.ACCESSION).alias("accession_number"),
+        dicom.first_value(ids, dicom.STUDY_UID).alias("study_uid"),
     )
 
 
@@ -118,8 +140,11 @@ def study_header(instances: DataFrame) -> DataFrame:
 
 def audit_headers(instances: DataFrame) -> DataFrame:
     """One audit row per instance row with the recorded tags; ``NA`` when absent or empty."""
-    return instances.select(
-        "sop_uid", *[dicom.joined_values("elements", tag).alias(name) for tag, name in AUDIT_TAGS]
+    recorded = instances.select(
+        "sop_uid", dicom.top_subset("elements", [t for t, _ in AUDIT_TAGS]).alias("_rec")
+    )
+    return recorded.select(
+        "sop_uid", *[dicom.joined_values("_rec", tag).alias(name) for tag, name in AUDIT_TAGS]
     )
 
 

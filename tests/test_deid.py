@@ -112,7 +112,7 @@ def test_introduced_issues_only_count_new_problems(spark):
     ann = deid.with_annotations(df)
     got = {
         r["sop_uid"]: sorted((i["module"], i["tag"], i["kind"]) for i in r["issues"])
-        for r in ann.select("sop_uid", quality.introduced_issue_array(ann).alias("issues")).collect()
+        for r in quality.with_introduced_issues(ann).select("sop_uid", F.col("_introduced").alias("issues")).collect()
     }
     assert ("Patient", "00100010", "missing") in got["has-name"]
     assert ("Patient", "00100010", "missing") not in got["no-name"]
@@ -123,5 +123,5 @@ def test_introduced_issues_only_count_new_problems(spark):
         f"project_name string, sop_uid string, elements {ELEMENTS}, _rules map<string,string>",
     )
     ann2 = deid.with_annotations(df2)
-    issues = ann2.select(quality.introduced_issue_array(ann2).alias("i")).collect()[0]["i"]
+    issues = quality.with_introduced_issues(ann2).collect()[0]["_introduced"]
     assert not any(i["tag"] == "00080018" for i in issues)
