@@ -701,8 +701,8 @@ def validate_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _introduced(t: Tables) -> DataFrame:
     ann = _annotated_all(t, t.project_policies.select("project_name"))
-    return qu.with_introduced_issues(ann).select(
-        "project_name", "sop_uid", "study_uid", F.explode("_introduced").alias("i")
+    return ann.select(
+        "project_name", "sop_uid", "study_uid", F.explode(qu.introduced_issue_array(ann)).alias("i")
     ).select("project_name", "sop_uid", "study_uid", "i.module", "i.tag", "i.kind")
 
 

@@ -128,23 +128,12 @@ def apply_actions(
     function to the values.
     """
     act, vals, salt = F.col("act"), F.col("source_vals"), F.col("salt")
-    # Only the rows that need a hash go through Python; every other row stays in the JVM.
-    needs = (act == "replace_UID") | ((act == "secure-hash") & ~F.col("skipped"))
-    hashed = (
-        rows.where(needs)
-        .withColumn(
-            "new_uid",
-            derived_uid(F.when(act == "replace_UID", F.try_element_at(vals, F.lit(1))), salt, secrets),
-        )
-        .withColumn(
-            "_hashed",
-            hash_array(F.when((act == "secure-hash") & ~F.col("skipped"), vals), salt, secrets, 64),
-        )
-    )
-    plain = rows.where(~needs).withColumns(
-        {"new_uid": F.lit(None).cast("string"), "_hashed": F.lit(None).cast("array<string>")}
+    # Rows that need no hash pass a null, which the UDFs return at once.
+    uid_input = F.when(act == "replace_UID", F.try_element_at(vals, F.lit(1)))
+    hash_input = F.when((act == "secure-hash") & ~F.col("skipped"), vals)
+    out = rows.withColumn("new_uid", derived_uid(uid_input, salt, secrets)).withColumn(
+        "_hashed", hash_array(hash_input, salt, secrets, 64)
     )
-    out = hashed.unionByName(plain)
     new_vals = (
         F.when(act == "keep", vals)
         .when(act == "replace", dummy_values(F.col("vr"), vals))

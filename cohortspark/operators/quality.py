@@ -67,16 +67,10 @@ def _source_nonblank(e: Column) -> Column:
     return F.exists(e["vals"], lambda v: F.coalesce(F.trim(v), F.lit("")) != "")
 
 
-_REQUIRED_TAGS = [t for t, _, _ in REQUIREMENTS]
-
-
 def with_source_issues(instances: DataFrame) -> DataFrame:
-    """Add ``_before``: the issues of the source header (top-level elements only). The required
-    elements are picked out in one pass first, so each check scans a handful of elements."""
-    return (
-        instances.withColumn("_req", dicom.top_subset("elements", _REQUIRED_TAGS))
-        .withColumn("_before", issue_array(F.col("_req"), _source_nonblank))
-        .drop("_req")
+    """Add ``_before``: the issues of the source header (top-level elements only)."""
+    return instances.withColumn(
+        "_before", issue_array(dicom.top_elements("elements"), _source_nonblank)
     )
 
 
@@ -87,22 +81,13 @@ def validate_instances(cached: DataFrame) -> DataFrame:
     ).select("sop_uid", "study_uid", "i.module", "i.tag", "i.kind")
 
 
-def with_introduced_issues(annotated: DataFrame) -> DataFrame:
-    """Add ``_introduced``: issues present after de-identification and not before, for rows with
-    ``_surv`` and ``_hash_skip``."""
-    after_req = F.filter(
-        "_surv", lambda e: (F.size(e["ancestors"]) == 0) & e["tag"].isin(_REQUIRED_TAGS)
-    )
-    return (
-        with_source_issues(annotated)
-        .withColumn("_after_req", after_req)
-        .withColumn(
-            "_after",
-            issue_array(F.col("_after_req"), lambda e: after_nonblank(e, F.col("_hash_skip"))),
-        )
-        .withColumn("_introduced", F.array_except("_after", "_before"))
-        .drop("_before", "_after_req", "_after")
-    )
+def introduced_issue_array(annotated: DataFrame) -> Column:
+    """Issues present after de-identification and not before, for rows with ``_surv`` and
+    ``_hash_skip``."""
+    after_top = F.filter("_surv", lambda e: F.size(e["ancestors"]) == 0)
+    after = issue_array(after_top, lambda e: after_nonblank(e, F.col("_hash_skip")))
+    before = issue_array(dicom.top_elements("elements"), _source_nonblank)
+    return F.array_except(after, before)
 
 
 def study_identity(instances: DataFrame) -> DataFrame:

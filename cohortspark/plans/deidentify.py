@@ -285,6 +285,9 @@ class Deidentification:
 
     @cached_property
     def introduced_issues(self) -> DataFrame:
-        return quality.with_introduced_issues(self.annotated).select(
-            "project_name", "sop_uid", "study_uid", F.explode("_introduced").alias("i")
+        return self.annotated.select(
+            "project_name",
+            "sop_uid",
+            "study_uid",
+            F.explode(quality.introduced_issue_array(self.annotated)).alias("i"),
         ).select("project_name", "sop_uid", "study_uid", "i.module", "i.tag", "i.kind")
