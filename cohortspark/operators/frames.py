@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.workspace import ensure_checkpoint_dir
+
 # Configuration tables (policies, rules, one-row summaries) are broadcast only under this bound.
 CONFIG_ROW_LIMIT = 100_000
 
@@ -31,16 +33,20 @@ def small_table(df: DataFrame, what: str, limit: int = CONFIG_ROW_LIMIT) -> Data
 def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position in a total order without pulling all rows into one partition.
 
-    A range-partitioned sort puts each partition's rows after those of the partitions before it. The
-    row counts per partition are a tiny table whose running sum gives each partition's offset; the
-    position inside a partition comes from ``monotonically_increasing_id``, which is consecutive
-    within a partition. ``order`` should be total (all columns as final tie-breakers), so that a
-    recomputation after a lost executor sorts identically.
+    A range-partitioned sort puts each partition's rows after those of the partitions before it.
+    Each row is tagged with its partition and a per-partition consecutive id, and the tagged rows are
+    checkpointed to the shared directory, so the tags cannot change between the two uses below (a
+    re-planned or recomputed sort could split partitions differently). The row counts per partition
+    are a tiny table whose running sum gives each partition's offset.
     """
-    sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    firsts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    firsts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     offsets = firsts.withColumn(
         "_off",
         F.coalesce(
@@ -49,7 +55,7 @@ def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
         ),
     ).select("_pid", "_off", "_m0")
     return (
-        sorted_df.join(F.broadcast(offsets), "_pid")
+        tagged.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_off") + (F.col("_mid") - F.col("_m0")) + 1)
         .drop("_pid", "_mid", "_off", "_m0")
     )
