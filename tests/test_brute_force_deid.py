@@ -13,6 +13,7 @@ from cohortspark import jobs
 from cohortspark.operators import deid, pixels
 from cohortspark.sources.tables import TABLES
 
+# The demonstration secrets the bundled jobs use; not real secrets.
 KEY, LOCAL = b"demo-hash-key", "site-salt-1"
 
 

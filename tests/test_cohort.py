@@ -1,4 +1,6 @@
-"""Cohort reading, cleaning and de-duplication on small cohorts built here, odd rows included."""
+"""Cohort reading, cleaning and de-duplication on small cohorts built here, odd rows included.
+
+Patient numbers, accessions and UIDs below are made up for the test."""
 
 from __future__ import annotations
 

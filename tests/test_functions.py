@@ -1,4 +1,6 @@
-"""Column functions: white space, slugs, series lists, strict times, keyed hashes, request JSON."""
+"""Column functions: white space, slugs, series lists, strict times, keyed hashes, request JSON.
+
+The keys, salts and identifiers below are made up for the test."""
 
 from __future__ import annotations
 
