@@ -16,7 +16,7 @@ import hashlib
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -119,7 +119,50 @@ def hash_array(values: Column, project_salt: Column, secrets: HashSecrets, lengt
     return keyed_blake2b_array(values, project_salt)
 
 
-def demo_project_salt(project: Column | str) -> Column:
-    """Project salt of the bundled demonstration settings: ``salt-`` followed by the project name."""
-    p = F.col(project) if isinstance(project, str) else project
-    return F.concat(F.lit("salt-"), p)
+ALGORITHMS = ("blake2b", "hmac-sha256")
+_BLOCK = 64
+
+
+def hmac_pads(secrets: HashSecrets) -> tuple[bytes, bytes]:
+    """The inner and outer HMAC-SHA256 key blocks of the secret key."""
+    key = secrets.key.encode("utf-8")
+    if len(key) > _BLOCK:
+        key = hashlib.sha256(key).digest()
+    key = key.ljust(_BLOCK, b"\x00")
+    return bytes(b ^ 0x36 for b in key), bytes(b ^ 0x5C for b in key)
+
+
+def with_keyed_hash(
+    df: DataFrame,
+    value: str,
+    project_salt: str,
+    out: str,
+    secrets: HashSecrets,
+    length: int = 64,
+    algorithm: str = "blake2b",
+) -> DataFrame:
+    """Add ``out``: the keyed hash of ``value + project salt + local salt``.
+
+    ``blake2b`` is the default (Arrow UDF, see ``keyed_hash``). ``hmac-sha256`` runs natively in the
+    JVM as two nested ``sha2`` calls; its digest is the first ``2 * (length // 2)`` hex characters.
+    The key blocks and the local salt travel in a one-row broadcast table, so they never appear as
+    literals in a plan.
+    """
+    check_length(length)
+    if algorithm == "blake2b":
+        return df.withColumn(out, keyed_hash(F.col(value), F.col(project_salt), secrets, length))
+    if algorithm != "hmac-sha256":
+        raise ValueError(f"unknown hash algorithm {algorithm!r}; use one of {ALGORITHMS}")
+    ipad, opad = hmac_pads(secrets)
+    pads = df.sparkSession.createDataFrame(
+        [(bytearray(ipad), bytearray(opad), secrets.local_salt)],
+        "_ipad binary, _opad binary, _local string",
+    )
+    message = F.encode(F.concat(F.col(value), F.col(project_salt), F.col("_local")), "UTF-8")
+    inner = F.unhex(F.sha2(F.concat(F.col("_ipad"), message), 256))
+    outer = F.sha2(F.concat(F.col("_opad"), inner), 256)
+    return (
+        df.crossJoin(F.broadcast(pads))
+        .withColumn(out, F.substring(outer, 1, 2 * (length // 2)))
+        .drop("_ipad", "_opad", "_local")
+    )

@@ -100,3 +100,22 @@ def test_request_json_round_trip(spark):
     df = spark.createDataFrame([row], requests.REQUEST_SCHEMA)
     back = df.select(requests.parse_request_json(requests.request_json()).alias("r")).select("r.*")
     assert back.collect()[0] == df.collect()[0]
+
+
+@pytest.mark.parametrize("length", [64, 16])
+def test_native_hmac_mode_matches_python(spark, length):
+    import hmac
+
+    secrets = hashing.HashSecrets(key="k-test-secret", local_salt="site-secret-xyz")
+    rows = [("0001", "salt-a"), ("Ünïcode", "salt-b")]
+    df = spark.createDataFrame(rows, "v string, s string")
+    out = hashing.with_keyed_hash(df, "v", "s", "d", secrets, length, "hmac-sha256")
+    got = [r["d"] for r in out.orderBy("v").collect()]
+    want = [
+        hmac.new(b"k-test-secret", (v + s + "site-secret-xyz").encode(), "sha256").hexdigest()[: 2 * (length // 2)]
+        for v, s in sorted(rows)
+    ]
+    assert got == want
+    plan = out._jdf.queryExecution().toString()
+    assert "k-test-secret" not in plan and "site-secret-xyz" not in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
