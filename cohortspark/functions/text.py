@@ -82,3 +82,21 @@ _SQL_WS = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202
 def sql_trim(expr: str) -> str:
     """DuckDB SQL trimming Unicode white space from ``expr``, as ``trim_ws`` does."""
     return "regexp_replace(" + expr + ", '^" + _SQL_WS + "+|" + _SQL_WS + "+$', '', 'g')"
+
+
+# Reference SQL (DuckDB): the series lists of every distinct series text.
+SPLIT_SERIES_SQL = """
+SELECT value, CASE WHEN value = '' THEN []::VARCHAR[] ELSE string_split(value, '\\') END AS series
+FROM (SELECT series_uid AS value FROM study_requests UNION SELECT series_uid FROM cohort_lines)
+WHERE value IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): slugs of project names and extract times.
+SLUGIFY_SQL = """
+SELECT value, regexp_replace(regexp_replace(lower(strip_accents(value)), '[^a-z0-9]+', '-', 'g'),
+                             '^-+|-+$', '', 'g') AS slug
+FROM (SELECT project_name AS value FROM cohort_lines
+      UNION SELECT cdm_source_name FROM extract_summary
+      UNION SELECT datetime FROM extract_summary)
+WHERE value IS NOT NULL
+"""
