@@ -163,10 +163,15 @@ def resolve_archive(requests: DataFrame, instances: DataFrame) -> DataFrame:
     return found.unionByName(not_found)
 
 
-def missing_instances(requests: DataFrame, instances: DataFrame) -> DataFrame:
+def missing_instances(
+    requests: DataFrame, instances: DataFrame, resolved: DataFrame | None = None
+) -> DataFrame:
     """The fetch list: instances of each resolved study in its archive (only the requested series
-    when listed) whose SOP UID has no cache row. Compared instance by instance, never by counts."""
-    resolved = resolve_archive(requests, instances).where(F.col("archive") != "not_found")
+    when listed) whose SOP UID has no cache row. Compared instance by instance, never by counts.
+    ``resolved`` (from ``resolve_archive``) may be passed in when the caller has it already."""
+    if resolved is None:
+        resolved = resolve_archive(requests, instances)
+    resolved = resolved.where(F.col("archive") != "not_found")
     series = distinct_requests(requests).select(*REQUEST_KEY, series_list("series_uid").alias("_series"))
     wanted = resolved.join(series, REQUEST_KEY).withColumnRenamed("archive", "store")
     archive_rows = instances.where(F.col("store").isin(ARCHIVES)).select(
