@@ -740,7 +740,8 @@ def audit_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One audit row per instance row; the rows are also appended to a CSV audit log."""
     audit = qu.audit_headers(Tables(spark, tables_dir).dicom_instances)
     root, _ = _run(spark, "audit_headers")
-    audit.write.mode("append").option("header", "true").option("quoteAll", "true").csv(
+    # Every cell quoted; an empty value stays "" and a null would be \N, so the log reads back exactly.
+    audit.write.mode("append").options(header="true", quoteAll="true", nullValue="\\N").csv(
         root + "/audit_log"
     )
     return audit

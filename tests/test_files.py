@@ -85,3 +85,32 @@ def test_unreadable_files_become_rejects(spark):
     assert [(r["sop_uid"], r["mrn"]) for r in got] == [("1.2.3", "X1")]
     assert [os.path.basename(r["path"]) for r in rejects.collect()] == ["bad.dcm"]
     assert pixels.count() == 0
+
+
+def test_salts_are_stored_once_and_reused(spark):
+    from cohortspark.operators.salts import ensure_salts
+
+    store = tmp() + "/salts"
+    projects = spark.createDataFrame([("a",), ("b",), ("a",)], "project_name string")
+    first = {r["project_name"]: (r["salt"], r["new"]) for r in ensure_salts(projects, store, 16).collect()}
+    more = spark.createDataFrame([("a",), ("c",)], "project_name string")
+    second = {r["project_name"]: (r["salt"], r["new"]) for r in ensure_salts(more, store, 16).collect()}
+    assert all(new for _, new in first.values())
+    assert second["a"] == (first["a"][0], False)
+    assert second["c"][1] is True and len(second["c"][0]) == 16
+    assert spark.read.parquet(store).count() == 3
+
+
+def test_audit_log_round_trips_through_csv(spark, sf0001):
+    from cohortspark import jobs
+
+    audit = jobs.audit_headers(spark, sf0001)
+    runs = [d for d in os.listdir(spark.conf.get("spark.checkpoint.dir") + "/cohortspark") if d.startswith("audit_headers-")]
+    newest = max(runs, key=lambda d: os.path.getmtime(spark.conf.get("spark.checkpoint.dir") + "/cohortspark/" + d))
+    log = spark.read.options(header="true", multiLine="true", nullValue="\\N").csv(
+        spark.conf.get("spark.checkpoint.dir") + f"/cohortspark/{newest}/audit_log"
+    )
+    def rows(df):
+        return sorted(tuple(r) for r in df.select(*audit.columns).collect())
+
+    assert rows(log) == rows(audit)
