@@ -114,3 +114,25 @@ def test_audit_log_round_trips_through_csv(spark, sf0001):
         return sorted(tuple(r) for r in df.select(*audit.columns).collect())
 
     assert rows(log) == rows(audit)
+
+
+def test_cohort_csv_is_read_as_text(spark):
+    from cohortspark.operators.cohort import read_cohort_rows
+    from cohortspark.sources.cohort_csv import read_cohort_cells
+
+    root = tmp()
+    # Made-up cohort lines for the test: padded cells, a blank UID, a literal NA and a bad date.
+    with open(f"{root}/cohort.csv", "w") as f:
+        f.write(
+            "procedure_id,mrn,accession_number,project_name,extract_generated_timestamp,study_date,"
+            "study_uid,participant_id\n"
+            "1, 0007 ,ACC1 ,Proj,2023-01-01T00:01:00Z,2022-01-01,,NA\n"
+            "2,0008,ACC2,Proj,2023-01-01T00:01:00Z,2022-02-31,1.2.3,\n"
+        )
+    cells = read_cohort_cells(spark, f"{root}/cohort.csv")
+    assert all(t == "string" for _, t in cells.dtypes)
+    rows, rejects = read_cohort_rows(cells)
+    got = rows.collect()
+    assert len(got) == 1 and rejects.count() == 1
+    assert got[0]["mrn"] == "0007" and got[0]["study_uid"] == "" and got[0]["series_uid"] == ""
+    assert got[0]["pseudo_patient_id"] == "NA"
