@@ -1,7 +1,7 @@
 """Run one bundled job from the command line and write its result as Parquet.
 
-    spark-submit -m cohortspark <job> <tables_dir> <output_dir>
-    python -m cohortspark deidentify_studies /data/tables /data/out/status
+    python -m cohortspark <job> <tables_dir> <output_dir>
+    spark-submit --py-files cohortspark.zip cohortspark/__main__.py <job> <tables_dir> <output_dir>
 
 The session comes from the environment (``spark-submit`` or ``spark-defaults.conf``); it must name a
 shared ``spark.checkpoint.dir`` for the job's side outputs.
