@@ -136,3 +136,14 @@ def test_cohort_csv_is_read_as_text(spark):
     assert len(got) == 1 and rejects.count() == 1
     assert got[0]["mrn"] == "0007" and got[0]["study_uid"] == "" and got[0]["series_uid"] == ""
     assert got[0]["pseudo_patient_id"] == "NA"
+
+
+def test_command_line_runner_lists_and_runs_jobs(spark, sf0001):
+    from cohortspark.__main__ import available, main
+
+    names = available()
+    assert "deidentify_studies" in names and "read_ledger" in names and len(names) == 81
+    assert main(["no_such_job", "x", "y"]) == 2
+    out = tmp() + "/ledger"
+    assert main(["read_ledger", sf0001, out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/images.parquet").count()
