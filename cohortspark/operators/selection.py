@@ -22,6 +22,7 @@ from cohortspark.functions.text import sql_trim
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.frames import small_table, spread_join
 
+# Skip reasons reported per instance, in the order the checks run.
 NOT_REQUESTED = "DICOM instance discarded as series not requested"
 TOO_FEW = "DICOM instance discarded as series has too few instances"
 BAD_MANUFACTURER = "DICOM instance discarded due to its manufacturer"

@@ -27,6 +27,7 @@ from cohortspark.operators.catalog import cached_instances
 from cohortspark.operators.frames import small_table, spread_join
 from cohortspark.operators.ledger import read_ledger
 
+# Statuses of a classified instance besides its selection reason.
 HASH_SKIP = "skipped: secure-hash on wrong VR"
 STUDY_FAILED = "study failed"
 RELEASED = "released"
