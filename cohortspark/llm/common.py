@@ -43,7 +43,9 @@ def join_groups(
     heavy = groups.where(hot).select(
         *on, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_hot_{c}") for c in values]
     )
-    light = groups.where(~hot).select(*on, F.lit(0).alias("_salt"), *[F.col(c).alias(f"_low_{c}") for c in values])
+    light = groups.select(
+        *on, F.when(hot, -1).otherwise(0).alias("_salt"), *[F.col(c).alias(f"_low_{c}") for c in values]
+    )
     alone = F.col("_hot").isNotNull()
     for c in on:
         alone = alone | F.col(c).isNull()
