@@ -92,8 +92,9 @@ def drop_seen_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10) -> Dat
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
     stay = F.array_sort(F.array_except(places, "_gone"))
     kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
+    # The small side is hashed, so the texts pass through the join without being sorted.
     return (
-        docs.join(dropped, "doc_id", "left")
+        docs.join(dropped.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("_lines", lines_of)
         .withColumns(
             {
@@ -117,10 +118,7 @@ def dedup_lines(docs: DataFrame, batches: int = 3, min_chars: int = 10, runs: Li
     batch = F.lit(0)
     for cut in sorted(set(cuts)):
         batch = batch + F.when(F.col("doc_id") > int(cut), 1).otherwise(0)
-    done = [
-        stage(drop_seen_lines(docs.where(batch == i), runs, min_chars), "kept_lines")
-        for i in range(len(set(cuts)) + 1)
-    ]
+    done = [drop_seen_lines(docs.where(batch == i), runs, min_chars) for i in range(len(set(cuts)) + 1)]
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
