@@ -56,3 +56,11 @@ def join_groups(
     return joined.select(
         *rows.columns, *[F.coalesce(f"_hot_{c}", f"_low_{c}").alias(c) for c in values]
     )
+
+
+def labelled_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """About ``most`` of ``rows`` for each value of ``label``, chosen by a hash of ``doc_id``, so that
+    rare labels are learnt as well as common ones."""
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count()
+    luck = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1 << 30)) / (1 << 30)
+    return rows.join(F.broadcast(counts), label).where(luck * F.col("count") < most).drop("count")

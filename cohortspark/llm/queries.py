@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.common import lower_ascii
 from cohortspark.llm.contamination import find_contamination
 from cohortspark.llm.exact_copies import find_copies
+from cohortspark.llm.language import predict_language, train_language_model
 from cohortspark.llm.line_runs import dedup_lines
+from cohortspark.llm.near_copies import find_near_copies
 from cohortspark.llm.shards import assign_shards
+from cohortspark.llm.toxicity import score_toxicity, train_toxicity_model
 from cohortspark.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold for each document, to keep some out of what a classifier learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For every document the copy that stays, the size of its group and its text's digest."""
     docs = read_table(spark, tables, "documents")
@@ -47,3 +55,24 @@ def benchmark_passages(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near copies by 4-word shingles, and whether it is the one kept."""
+    return find_near_copies(read_table(spark, tables, "documents"), words=4, percent=80)
+
+
+def toxic_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's toxicity and toxic spans, learnt from four of five folds of the labels."""
+    docs, held_out = read_table(spark, tables, "documents"), _fold(5) == 0
+    model = train_toxicity_model(docs, read_table(spark, tables, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+    )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's language, learnt from three of four folds of the labelled texts."""
+    docs, held_out = read_table(spark, tables, "documents"), _fold(4) == 2
+    found = predict_language(docs.select("doc_id", "text"), train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

@@ -55,9 +55,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
 
 
-def hash_words(data: bytes, offsets: np.ndarray, table: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(
+    data: bytes, offsets: np.ndarray, table: bytes, head: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every word in order: its 64-bit hash, its text's index, and its first and end byte in
-    ``data``. Words never cross texts."""
+    ``data``. Words never cross texts. With ``head``, only so many leading bytes are hashed."""
     data = data.translate(table)
     parts, at = [], 0
     while at < len(data):
@@ -76,7 +78,8 @@ def hash_words(data: bytes, offsets: np.ndarray, table: bytes) -> tuple[np.ndarr
         up, down = _powers(1 << max(21, (len(b) + 1).bit_length()))
         total = np.zeros(len(b) + 1, np.uint64)
         np.cumsum(_BYTE[b] * up[: len(b)], out=total[1:])
-        parts.append((mix((total[last] - total[first]) * down[first]), first + at, last + at))
+        to = last if head is None else np.minimum(last, first + head)
+        parts.append((mix((total[to] - total[first]) * down[first]), first + at, last + at))
         at = end
     if not parts:
         none = np.zeros(0, np.int64)
