@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,17 +74,20 @@ def _sets(size: int):
     return run
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int, slots: int = 1 << 20) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough.
-
-    Texts are read again only for documents in pairs, found by a table of at most ``slots`` slots."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+def _full_sets(pairs: DataFrame, docs: DataFrame, size: int, slots: int = 1 << 20) -> DataFrame:
+    """``doc_id`` and ``_set`` for the documents in ``pairs``, whose texts are read again; a table of at
+    most ``slots`` slots finds them."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("_slot")
-    some = docs.select("doc_id", "text", slot).join(F.broadcast(wanted.select(slot).distinct()), "_slot", "left_semi")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot).distinct()
+    some = docs.select("doc_id", "text", slot).join(F.broadcast(wanted), "_slot", "left_semi")
     id_type = dict(docs.dtypes)["doc_id"]
-    sets = stage(
+    return stage(
         some.select("doc_id", "text").mapInArrow(_sets(size), f"doc_id {id_type}, _set array<long>"), "shingle_sets"
     )
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
     left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("_set").alias("_a")), "a")
     uses = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("_uses"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("_set").alias("_b")).join(uses, "b")
@@ -95,49 +99,101 @@ def _confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int, slots:
     )
 
 
-def _links(reps: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame | None:
-    """Components of ``reps`` (``doc_id``, ``n_shingles``, ``_bands``), or None where nothing is linked.
+def _compare(percent: int):
+    """Links between a block of documents outside their family's largest component and another block."""
+
+    def run(table: pa.Table) -> pa.Table:
+        outside = table["_outside"].to_numpy()
+        ids, component = table["doc_id"].to_pylist(), table["_component"].to_pylist()
+        sets = table["_set"].combine_chunks()
+        sizes = pc.list_value_length(sets).to_numpy()
+        _, codes = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(sizes)
+        marked, found = np.zeros(codes.max(initial=0) + 1, bool), []
+        for i in np.flatnonzero(outside):
+            mine = codes[ends[i] - sizes[i] : ends[i]]
+            marked[mine] = True
+            both = np.add.reduceat(marked[codes], ends - sizes, dtype=np.int64)
+            marked[mine] = False
+            near = (100 * both >= percent * (sizes + sizes[i] - both)) & ~outside
+            found += [(ids[i], ids[j]) for j in np.flatnonzero(near) if component[i] != component[j]]
+        kind = table.schema.field("doc_id").type
+        return pa.table({"a": pa.array([x for x, _ in found], kind), "b": pa.array([y for _, y in found], kind)})
+
+    return run
+
+
+def _links_between(
+    pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int, block: int = 200_000
+) -> DataFrame:
+    """Links between different components of a family, the documents that candidate ``pairs`` connect.
+
+    Every such link has an end outside the family's largest component. Those documents are compared
+    with the whole family, in blocks of about ``block`` shingles, and only links leave a block.
+    """
+    families = components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("_family"))
+    placed = families.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").join(sets, "doc_id")
+    placed = stage(
+        placed.select("_family", "doc_id", F.coalesce("component", "doc_id").alias("_component"), "_set"), "families"
+    )
+    sizes = placed.groupBy("_family", "_component").agg(F.count(F.lit(1)).alias("_n"), F.sum(F.size("_set")).alias("_words"))
+    largest = F.max_by("_component", F.struct("_n", "_component"))
+    sizes = sizes.groupBy("_family").agg(
+        F.sum("_n").alias("_n"),
+        largest.alias("_largest"),
+        F.ceil(F.sum("_words") / block).cast("int").alias("_blocks"),
+        F.ceil((F.sum("_words") - F.max_by("_words", F.struct("_n", "_component"))) / block).cast("int").alias("_parts"),
+    )
+    open_ = join_groups(placed, sizes.where("_parts > 0"), ["_family"], "_n", "doc_id").where("_parts > 0")
+    spread = F.hash("doc_id")
+    columns = ["_family", "doc_id", "_component", "_set"]
+    outside = open_.where(F.col("_component") != F.col("_largest")).select(
+        *columns,
+        F.lit(True).alias("_outside"),
+        F.pmod(spread, "_parts").alias("_part"),
+        F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"),
+    )
+    whole = open_.select(
+        *columns,
+        F.lit(False).alias("_outside"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
+        F.pmod(spread, "_blocks").alias("_block"),
+    )
+    id_type = dict(pairs.dtypes)["a"]
+    return (
+        outside.unionByName(whole)
+        .groupBy("_family", "_part", "_block")
+        .applyInArrow(_compare(percent), f"a {id_type}, b {id_type}")
+    )
+
+
+def _components_of(reps: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` for those of ``reps`` (``doc_id``, ``n_shingles``, ``_bands``) with links.
 
-    In each bucket one document, the centre, is paired with all others; the centre is the one that
-    meets most others over all its buckets, as the original of edited copies does. A document that
-    this leaves in another component than its centre's becomes a centre itself in a later round, until
-    none is left, so no link inside a bucket is missed though only stars are formed.
+    In each bucket one document, the centre, is paired with all others: the one that meets most others
+    over all its buckets, as the original of edited copies does.
     """
     bands = reps.select("doc_id", "n_shingles", F.posexplode("_bands").alias("_at", "_hash"))
     keyed = stage(bands.select("doc_id", "n_shingles", F.xxhash64("_at", "_hash").alias("_bucket")), "band_keys")
     shared = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     members = stage(join_groups(keyed, shared, ["_bucket"], "_size", "doc_id").where("_size > 1"), "buckets")
     meets = members.groupBy("doc_id").agg(F.sum("_size").alias("_meets"))
-    members = stage(members.join(meets, "doc_id"), "members")
-    waiting, links, found, done = members, None, None, 0
-    while True:
-        done += 1
-        centres = stage(
-            waiting.where(F.col("_size") > done)
-            .groupBy("_bucket")
-            .agg(F.max(F.struct("_meets", "doc_id", "n_shingles")).alias("_c"), F.max("_size").alias("_size"))
-            .select("_bucket", "_size", F.col("_c.doc_id").alias("_centre"), F.col("_c.n_shingles").alias("_n")),
-            "centres",
-        )
-        if centres.isEmpty():
-            return found
-        near = 100 * F.least("n_shingles", "_n") >= percent * F.greatest("n_shingles", "_n")
-        pairs = (
-            join_groups(members.drop("_size"), centres, ["_bucket"], "_size", "doc_id")
-            .where((F.col("doc_id") != F.col("_centre")) & near)
-            .select(F.col("doc_id").alias("a"), F.col("_centre").alias("b"))
-            .distinct()
-        )
-        new = stage(_confirm(stage(pairs, "pairs"), docs, size, percent), "links")
-        links = new if links is None else links.unionByName(new)
-        found = components(links)
-        of_centre = found.select(F.col("node").alias("_centre"), F.col("component").alias("_central"))
-        placed = centres.join(of_centre, "_centre", "left").select("_bucket", "_size", "_centre", "_central")
-        left = join_groups(waiting.drop("_size"), placed, ["_bucket"], "_size", "doc_id").join(
-            found.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-        )
-        apart = F.coalesce("component", "doc_id") != F.coalesce("_central", "_centre")
-        waiting = stage(left.where(apart).select(*members.columns), "waiting")
+    members = members.join(meets, "doc_id")
+    centres = members.groupBy("_bucket").agg(
+        F.max(F.struct("_meets", "doc_id")).alias("_c"), F.max("_size").alias("_size")
+    )
+    centres = centres.select("_bucket", "_size", F.col("_c.doc_id").alias("b"))
+    pairs = (
+        join_groups(members.select("_bucket", F.col("doc_id").alias("a")), centres, ["_bucket"], "_size", "a")
+        .where("a != b")
+        .select("a", "b")
+        .distinct()
+    )
+    pairs = stage(pairs, "pairs")
+    sets = _full_sets(pairs, docs, size)
+    links = stage(_confirm(pairs, sets, percent), "links")
+    more = stage(_links_between(pairs, components(links), sets, percent), "more_links")
+    return components(links.unionByName(more))
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -150,7 +206,9 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     ``doc_id`` are kept without a component; an empty table gives an empty result.
 
     Documents with equal sets are one document from the start, so large groups of copies cost nothing.
-    Candidates come from the MinHash buckets; every link is confirmed on the full sets.
+    Candidates come from the MinHash buckets as stars, and every link is confirmed on the full sets.
+    Where that leaves several components among documents that met, a comparison in blocks finds the
+    links that no star had; its work grows with the documents outside the largest component.
     """
     id_type = dict(docs.dtypes)["doc_id"]
     signed = stage(
@@ -163,13 +221,10 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     real = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = real.groupBy(*key).agg(F.min_by(F.struct("doc_id", "_bands"), "doc_id").alias("_r"), F.count(F.lit(1)).alias("_n"))
     equal = stage(equal.select(*key, "_n", F.col("_r.doc_id").alias("_same"), F.col("_r._bands").alias("_bands")), "equal_sets")
-    found = _links(equal.select(F.col("_same").alias("doc_id"), "n_shingles", "_bands"), docs, words, percent)
-    classes = equal.drop("_bands")
-    if found is not None:
-        classes = classes.join(found.withColumnRenamed("node", "_same"), "_same", "left").withColumn(
-            "_same", F.coalesce("component", "_same")
-        )
-    classes = stage(classes.select(*key, "_n", "_same"), "classes")
+    reps = equal.select(F.col("_same").alias("doc_id"), "n_shingles", "_bands")
+    found = _components_of(reps, docs, words, percent).withColumnRenamed("node", "_same")
+    classes = equal.join(found, "_same", "left").select(*key, "_n", F.coalesce("component", "_same").alias("_same"))
+    classes = stage(classes, "classes")
     empty = F.col("n_shingles") == 0
     component = F.when(F.col("doc_id").isNotNull(), F.when(empty, F.col("doc_id")).otherwise(F.col("_same")))
     return join_groups(signed.drop("_bands"), classes, key, "_n", "doc_id").select(

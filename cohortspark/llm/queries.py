@@ -11,6 +11,7 @@ from cohortspark.llm.exact_copies import find_copies
 from cohortspark.llm.language import predict_language, train_language_model
 from cohortspark.llm.line_runs import dedup_lines
 from cohortspark.llm.near_copies import find_near_copies
+from cohortspark.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
 from cohortspark.llm.shards import assign_shards
 from cohortspark.llm.toxicity import score_toxicity, train_toxicity_model
 from cohortspark.sources.tables import read_table
@@ -76,3 +77,13 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = read_table(spark, tables, "documents"), _fold(4) == 2
     found = predict_language(docs.select("doc_id", "text"), train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's token ids, its next best segmentations, and whether decoding gives the text back."""
+    docs, vocabulary = read_table(spark, tables, "documents"), PieceVocabulary()
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = decode_pieces(encode_pieces(docs, vocabulary), vocabulary)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "alternatives", digest.alias("decoded_hash")
+    )

@@ -52,27 +52,27 @@ def _marginals(score: np.ndarray, length: np.ndarray, step: np.ndarray) -> tuple
     """Forward-backward for all blocks at once: the probability of state 1 at each word, and the
     expected number of steps from state to state. ``score`` is (blocks, BLOCK)."""
     n, t = np.exp(step), score.shape[1]
-    up = np.exp(np.clip(score, -30, 30)).T
-    inside = np.arange(t)[:, None] < length
-    ahead = np.empty((t, 2, len(score)))
-    back = np.ones((t, 2, len(score)))
+    up = np.exp(np.clip(score.T, -30, 30)).astype(np.float32)
+    p = np.empty_like(up)
+    # Forwards: the probability of state 1 given the words so far.
     for i in range(t):
-        a0, a1 = (1.0, 1.0) if i == 0 else (
-            ahead[i - 1, 0] * n[0, 0] + ahead[i - 1, 1] * n[1, 0],
-            ahead[i - 1, 0] * n[0, 1] + ahead[i - 1, 1] * n[1, 1],
-        )
-        a1 = a1 * up[i]
-        ahead[i, 0], ahead[i, 1] = a0 / (a0 + a1), a1 / (a0 + a1)
-    for i in range(t - 2, -1, -1):
-        b0, b1 = back[i + 1, 0], back[i + 1, 1] * up[i + 1]
-        c0, c1 = n[0, 0] * b0 + n[0, 1] * b1, n[1, 0] * b0 + n[1, 1] * b1
-        s = np.where(inside[i + 1], c0 + c1, 1)
-        back[i, 0], back[i, 1] = np.where(inside[i + 1], c0, 1) / s, np.where(inside[i + 1], c1, 1) / s
-    both = ahead * back
-    p = both[:, 1] / both.sum(axis=1)
-    pair = ahead[:-1, :, None] * n[None, :, :, None] * (back[1:] * np.stack([np.ones_like(up[1:]), up[1:]], 1))[:, None]
-    pair = np.where(inside[1:, None, None], pair / pair.sum(axis=(1, 2), keepdims=True), 0)
-    return p.T, pair.sum(axis=(0, 3))
+        a1 = p[i - 1] if i else np.float32(0.5)
+        one, zero = (a1 * n[1, 1] + (1 - a1) * n[0, 1]) * up[i], a1 * n[1, 0] + (1 - a1) * n[0, 0]
+        p[i] = one / (one + zero)
+    # Backwards: the share of state 1 in what the words after this one say.
+    expected, b1 = np.zeros((2, 2)), np.full(len(score), 0.5, np.float32)
+    for i in range(t - 1, -1, -1):
+        ahead = p[i].copy()
+        if i < t - 1:
+            inside = i + 1 < length
+            both = np.array([[(1 - ahead) * n[0, 0] * (1 - b1), (1 - ahead) * n[0, 1] * b1 * up[i + 1]],
+                             [ahead * n[1, 0] * (1 - b1), ahead * n[1, 1] * b1 * up[i + 1]]])
+            expected += (both / both.sum(axis=(0, 1)))[:, :, inside].sum(axis=2)
+            zero = n[0, 0] * (1 - b1) + n[0, 1] * b1 * up[i + 1]
+            one = n[1, 0] * (1 - b1) + n[1, 1] * b1 * up[i + 1]
+            b1 = np.where(inside, one / (one + zero), 0.5).astype(np.float32)
+        p[i] = ahead * b1 / (ahead * b1 + (1 - ahead) * (1 - b1))
+    return p.T, expected
 
 
 def _toxic_slots(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -87,7 +87,7 @@ def _toxic_slots(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, per_label: int = 2000, rounds: int = 60, penalty: float = 1e-3
+    docs: DataFrame, labels: DataFrame, per_label: int = 1000, rounds: int = 60, penalty: float = 1e-3
 ) -> ToxicityModel | None:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -103,7 +103,7 @@ def train_toxicity_model(
     slots, text, _, _ = _slots(*utf8(table["text"].combine_chunks()))
     goal = (_toxic_slots(slots, text, toxic)[slots].any(axis=0) & (toxic[text] == 1)).astype(float)
     place, length = _blocks(text, len(toxic))
-    flat = np.zeros((len(length), BLOCK))
+    flat = np.zeros((len(length), BLOCK), np.float32)
     flat.reshape(-1)[place] = goal
     joined = np.arange(1, BLOCK) < length[:, None]
     before, after = flat[:, :-1][joined], flat[:, 1:][joined]
@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, threshold: floa
             chars = np.r_[0, np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)] if len(hit) else np.zeros(len(data) + 1, int)
             base = chars[offsets[:-1]][text[hit]]
             spans = pa.StructArray.from_arrays(
-                [pa.array((chars[first[hit]] - base).astype(np.int32)), pa.array((chars[end[hit]] - base).astype(np.int32)), pa.array(p[hit])],
+                [pa.array((chars[first[hit]] - base).astype(np.int32)), pa.array((chars[end[hit]] - base).astype(np.int32)), pa.array(p[hit].astype(np.float64))],
                 names=["start", "end", "probability"],
             )
             ends = np.r_[0, np.cumsum(np.bincount(text[hit], minlength=n))].astype(np.int32)
