@@ -12,6 +12,7 @@ from cohortspark.llm.language import predict_language, train_language_model
 from cohortspark.llm.line_runs import dedup_lines
 from cohortspark.llm.near_copies import find_near_copies
 from cohortspark.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
+from cohortspark.llm.private_data import STRICT, find_private_data
 from cohortspark.llm.shards import assign_shards
 from cohortspark.llm.toxicity import score_toxicity, train_toxicity_model
 from cohortspark.sources.tables import read_table
@@ -87,3 +88,20 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "alternatives", digest.alias("decoded_hash")
     )
+
+
+def private_data(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document how much personal data of each kind it has, and where."""
+    found = find_private_data(read_table(spark, tables, "documents"))
+    order = F.array(*map(F.lit, STRICT))
+
+    def listed(spans: str) -> Column:
+        ranked = F.transform(spans, lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"].alias("kind")))
+        return F.array_join(
+            F.transform(F.array_sort(ranked), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    counts = [
+        F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in STRICT
+    ]
+    return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -97,7 +97,7 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches, most: int = 8 << 20):
+def slices(batches, most: int = 4 << 20):
     """The record batches again, cut so that each holds about ``most`` bytes or one row."""
     for batch in batches:
         at = 0
