@@ -13,6 +13,7 @@ from cohortspark.llm.line_runs import dedup_lines
 from cohortspark.llm.near_copies import find_near_copies
 from cohortspark.llm.pieces import PieceVocabulary, decode_pieces, encode_pieces
 from cohortspark.llm.private_data import STRICT, find_private_data
+from cohortspark.llm.repeats import cut_repeats
 from cohortspark.llm.shards import assign_shards
 from cohortspark.llm.toxicity import score_toxicity, train_toxicity_model
 from cohortspark.sources.tables import read_table
@@ -105,3 +106,14 @@ def private_data(spark: SparkSession, tables: str) -> DataFrame:
         F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in STRICT
     ]
     return found.select("doc_id", *counts, F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document how many bytes an earlier 100-byte string covers, and a digest of the rest."""
+    return cut_repeats(read_table(spark, tables, "documents")).select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
