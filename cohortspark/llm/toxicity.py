@@ -83,7 +83,7 @@ def _toxic_slots(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
     n = [np.bincount(slot[toxic[of] == k], minlength=1 << WORD_BITS) for k in (0, 1)]
     total = np.bincount(toxic, minlength=2)
     ratio = (n[1] + 0.5) / (total[1] + 1) / ((n[0] + 0.5) / (total[0] + 1))
-    return (n[1] >= max(3, 0.03 * total[1])) & (ratio >= 20)
+    return (n[1] >= max(5, 0.03 * total[1])) & (ratio >= 20)
 
 
 def train_toxicity_model(
