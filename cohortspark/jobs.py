@@ -27,7 +27,6 @@ from cohortspark.operators import selection as se
 from cohortspark.operators import tagrules as tr
 from cohortspark.operators import ledger as lg
 from cohortspark.operators import salts as sl
-from cohortspark.operators.frames import small_table
 from cohortspark.plans import deidentify as di
 from cohortspark.plans import export as ex
 from cohortspark.plans import populate as pop
@@ -210,7 +209,7 @@ def keyed_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
         .distinct()
     )
     # Every value under every project: the projects side is a size-checked policy table.
-    projects = small_table(demo_salts(t.project_policies), "project_policies")
+    projects = demo_salts(t.project_policies)
     pairs = values.crossJoin(projects)
     outs = []
     for length in (64, 16):
@@ -607,7 +606,7 @@ def merge_tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _annotated_all(t: Tables, projects: DataFrame) -> DataFrame:
     """Every cached instance under every given project, annotated with its effective rules."""
-    pairs = _cached(t).crossJoin(small_table(projects.select("project_name").distinct(), "projects"))
+    pairs = _cached(t).crossJoin(projects.select("project_name").distinct())
     manufacturers = t.dicom_instances.select("manufacturer")
     return dd.with_annotations(tr.attach_rules(pairs, tr.rule_table(t.tag_rules), manufacturers))
 
@@ -615,7 +614,7 @@ def _annotated_all(t: Tables, projects: DataFrame) -> DataFrame:
 def _acted_all(t: Tables) -> DataFrame:
     projects = t.tag_rules.select("project_name").distinct()
     rows = dd.element_rows(_annotated_all(t, projects), ["project_name", "sop_uid"])
-    return dd.apply_actions(rows.join(small_table(demo_salts(projects), "salts"), "project_name"), DEMO_SECRETS)
+    return dd.apply_actions(rows.join(demo_salts(projects), "project_name"), DEMO_SECRETS)
 
 
 def enforce_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -653,7 +652,7 @@ def remap_uids(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("project_name", F.explode("source_vals").alias("source_uid"))
         .where(F.col("source_uid").isNotNull())
         .distinct()
-        .join(small_table(demo_salts(projects), "salts"), "project_name")
+        .join(demo_salts(projects), "project_name")
     )
     return sources.select(
         "project_name", "source_uid", hashing.derived_uid(F.col("source_uid"), F.col("salt"), DEMO_SECRETS).alias("new_uid")
@@ -673,7 +672,7 @@ def add_private_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark every cached instance, under every project, with the project name in the private
     block of creator ``DEID RELEASE`` (group 0009, offset 01, required block 10)."""
     t = Tables(spark, tables_dir)
-    pairs = _cached(t).crossJoin(small_table(t.project_policies.select("project_name"), "project_policies"))
+    pairs = _cached(t).crossJoin(t.project_policies.select("project_name"))
     return pt.add_private_tags(pairs, "0009", "DEID RELEASE", "01", "10", F.col("project_name")).select(
         "project_name", "sop_uid", "block", "added_tag", "outcome"
     )
@@ -741,7 +740,7 @@ def audit_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = qu.audit_headers(Tables(spark, tables_dir).dicom_instances)
     root, _ = _run(spark, "audit_headers")
     # Every cell quoted; an empty value stays "" and a null would be \N, so the log reads back exactly.
-    audit.write.mode("append").options(header="true", quoteAll="true", nullValue="\\N").csv(
+    audit.write.mode("append").options(header="true", quoteAll="true", escape='"', nullValue="\\N").csv(
         root + "/audit_log"
     )
     return audit
@@ -809,11 +808,18 @@ def run_deidentification(d: di.Deidentification, store: LedgerStore, out: JobOut
     status = out.write("status", d.status)
     out.write("skips", status.where(F.col("status") != di.RELEASED))
     out.write("introduced_issues", d.introduced_issues)
-    out.write("released_headers", d.released_elements.drop("pseudo_patient_id"), partition_by=["project_name"])
+    # What leaves the service lies apart from the private tables and holds no source value.
+    public = JobOutputs(out.spark, out.root + "-released")
+    new_values = dd.released_value_texts(F.col("vals"), F.col("new_uid")).alias("vals")
+    public.write(
+        "headers",
+        d.released_elements.select("project_name", "new_sop_uid", "path", "tag", "vr", new_values),
+        partition_by=["project_name"],
+    )
     released = status.where(F.col("status") == di.RELEASED).select("project_name", "sop_uid")
     new_keys = d.released_elements.select("project_name", "sop_uid", "new_sop_uid").distinct()
-    out.write(
-        "released_pixels",
+    public.write(
+        "pixels",
         d.masked_pixels.where(F.col("status") == "masked")
         .join(released.join(new_keys, ["project_name", "sop_uid"]), "sop_uid")
         .select("project_name", "new_sop_uid", "masked_sum", "pixel_data"),

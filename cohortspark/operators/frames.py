@@ -1,4 +1,4 @@
-"""DataFrame helpers shared by the operators: checked broadcasts and a distributed global rank."""
+"""DataFrame helpers shared by the operators: joins with hot keys and a distributed global rank."""
 
 from __future__ import annotations
 
@@ -7,29 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.workspace import ensure_checkpoint_dir
 
-# Configuration tables (policies, rules, one-row summaries) are broadcast only under this bound.
-CONFIG_ROW_LIMIT = 100_000
-
-# Row counts of configuration plans already checked in this process, by plan hash.
-_checked: dict[tuple[int, int], int] = {}
-
-
-def small_table(df: DataFrame, what: str, limit: int = CONFIG_ROW_LIMIT) -> DataFrame:
-    """Broadcast a configuration table after checking its size.
-
-    Policies, tag rules and requirement lists do not grow with the data, but a bad input could still
-    make them large; a broadcast that silently grew with the data would take down every executor.
-    """
-    key = (df.semanticHash(), limit)
-    n = _checked.get(key)
-    if n is None:
-        n = df.limit(limit + 1).count()
-        _checked[key] = n
-    if n > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
 def ranked(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based position in a total order without pulling all rows into one partition.
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.hashing import HashSecrets, derived_uid, keyed_hash
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
-from cohortspark.operators.frames import small_table
 from cohortspark.operators.ledger import IMAGE_COLUMNS
 from cohortspark.operators.selection import CLASSIFY_INSTANCES_SQL
 
@@ -69,7 +68,7 @@ def assign_study_pseudonyms(
     """``(image_id, project_name, pseudo_study_uid, reused)`` for every ``ok`` ledger row."""
     ok = resolved.where(F.col("outcome") == "ok").select("image_id", "project_name").distinct()
     rows = ok.join(ledger.select("image_id", "pseudo_study_uid"), "image_id").join(
-        small_table(salts, "salts"), "project_name"
+        salts, "project_name"
     )
     minted = derived_uid(F.concat(F.lit("study:"), F.col("image_id").cast("string")), F.col("salt"), secrets)
     return rows.select(
@@ -109,7 +108,7 @@ def assign_patient_pseudonyms(
     ok = resolved_kept.where(F.col("outcome") == "ok")
     smallest = ok.groupBy("image_id", "project_name").agg(F.min("_patient_id").alias("_pid"))
     rows = smallest.join(ledger.select("image_id", "pseudo_patient_id"), "image_id").join(
-        small_table(salts, "salts"), "project_name"
+        salts, "project_name"
     )
     hashed = keyed_hash(F.col("_pid"), F.col("salt"), secrets, 64)
     return rows.select(

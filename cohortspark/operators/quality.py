@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions import dicom
+from cohortspark.functions.text import is_blank
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.deid import NUMBER_VRS, TEXT_VRS, _element_rules_sql, after_nonblank
 
@@ -64,7 +65,7 @@ def issue_array(top: Column, nonblank: Callable) -> Column:
 
 
 def _source_nonblank(e: Column) -> Column:
-    return F.exists(e["vals"], lambda v: F.coalesce(F.trim(v), F.lit("")) != "")
+    return F.exists(e["vals"], lambda v: ~is_blank(v))
 
 
 def with_source_issues(instances: DataFrame) -> DataFrame:

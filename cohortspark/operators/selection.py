@@ -20,7 +20,7 @@ from cohortspark.operators.archive import (
 )
 from cohortspark.functions.text import sql_trim
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
-from cohortspark.operators.frames import small_table, spread_join
+from cohortspark.operators.frames import spread_join
 
 # Skip reasons reported per instance, in the order the checks run.
 NOT_REQUESTED = "DICOM instance discarded as series not requested"
@@ -39,7 +39,7 @@ def manufacturer_verdicts(instances: DataFrame, policies: DataFrame) -> DataFram
     """Per ``(project_name, manufacturer)``: whether any entry allows it, and the excluded series
     numbers of the first entry (in policy order) that matches. Null manufacturers allow nothing."""
     manufacturers = instances.select("manufacturer").distinct()
-    pol = small_table(policies.select("project_name", "manufacturers"), "project_policies")
+    pol = policies.select("project_name", "manufacturers")
     pairs = manufacturers.crossJoin(pol)
     matching = F.filter(
         "manufacturers", lambda m: F.coalesce(_found_in(F.col("manufacturer"), m["regex"]), F.lit(False))
@@ -61,10 +61,7 @@ def with_policy_checks(pairs: DataFrame, instances_manufacturers: DataFrame, pol
     verdicts = manufacturer_verdicts(instances_manufacturers, policies).withColumnsRenamed(
         {"project_name": "_vp", "manufacturer": "_vm"}
     )
-    pol = small_table(
-        policies.select("project_name", "modalities", "series_filters", "min_instances"),
-        "project_policies",
-    )
+    pol = policies.select("project_name", "modalities", "series_filters", "min_instances")
     j = (
         pairs.join(pol, "project_name")
         .join(
@@ -93,7 +90,7 @@ def with_policy_checks(pairs: DataFrame, instances_manufacturers: DataFrame, pol
 
 def under_every_policy(cached: DataFrame, policies: DataFrame) -> DataFrame:
     """Every cached instance paired with every project that has a policy (a size-checked table)."""
-    projects = small_table(policies.select("project_name"), "project_policies")
+    projects = policies.select("project_name")
     return cached.crossJoin(projects)
 
 
@@ -104,10 +101,7 @@ def series_sizes(cached: DataFrame) -> DataFrame:
 
 def undersized_series(cached: DataFrame, policies: DataFrame) -> DataFrame:
     """Series with fewer instances than a project's minimum; a minimum of 1 or less disables it."""
-    pol = small_table(
-        policies.where(F.col("min_instances") > 1).select("project_name", "min_instances"),
-        "project_policies",
-    )
+    pol = policies.where(F.col("min_instances") > 1).select("project_name", "min_instances")
     sizes = series_sizes(cached)
     return sizes.join(pol, F.col("n") < F.col("min_instances")).select(
         "project_name", "study_uid", "series_uid", "n"

@@ -14,14 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.dicom import tag_hex
-from cohortspark.operators.frames import small_table
 
 KNOWN_OPS = ("keep", "replace", "replace_UID", "secure-hash", "delete")
 
-# Rule tables already checked for unknown operations in this process, by plan hash.
-_checked_ops: dict = {}
-
-
 class UnknownOperationError(ValueError):
     """A rule names an operation that is neither built in nor supplied by the caller."""
 
@@ -29,11 +24,7 @@ class UnknownOperationError(ValueError):
 def rule_table(tag_rules: DataFrame, extra_ops: tuple[str, ...] = ()) -> DataFrame:
     """Rules with ``tag`` as eight upper-case hex digits; fails on an unknown operation."""
     known = list(KNOWN_OPS) + list(extra_ops)
-    key = (tag_rules.semanticHash(), tuple(known))
-    bad = _checked_ops.get(key)
-    if bad is None:
-        bad = tag_rules.where(~F.col("op").isin(known)).select("op").distinct().limit(5).collect()
-        _checked_ops[key] = bad
+    bad = tag_rules.where(~F.col("op").isin(known)).select("op").distinct().limit(5).collect()
     if bad:
         raise UnknownOperationError(
             f"unknown de-identification operation(s): {', '.join(sorted(r['op'] for r in bad))}"
@@ -50,12 +41,9 @@ def rule_table(tag_rules: DataFrame, extra_ops: tuple[str, ...] = ()) -> DataFra
 def merge_tag_rules(rules: DataFrame, manufacturers: DataFrame) -> DataFrame:
     """Effective op per ``(project_name, manufacturer, tag)`` for the given distinct manufacturers
     (a null manufacturer included when present)."""
-    per_project = small_table(
-        rules.groupBy("project_name").agg(
+    per_project = rules.groupBy("project_name").agg(
             F.collect_list(F.struct("precedence", "manufacturer_regex", "tag", "op")).alias("_rules")
-        ),
-        "tag_rules",
-    )
+        )
     combos = manufacturers.select("manufacturer").distinct().crossJoin(per_project)
     applies = F.filter(
         "_rules",

@@ -24,7 +24,7 @@ from cohortspark.functions import dicom
 from cohortspark.functions.hashing import HashSecrets, derived_uid
 from cohortspark.operators import deid, pixels, pseudonyms, quality, selection, tagrules
 from cohortspark.operators.catalog import cached_instances
-from cohortspark.operators.frames import small_table, spread_join
+from cohortspark.operators.frames import spread_join
 from cohortspark.operators.ledger import read_ledger
 
 # Statuses of a classified instance besides its selection reason.
@@ -137,9 +137,7 @@ class Deidentification:
     @cached_property
     def masked_pixels(self) -> DataFrame:
         """Masked or rejected ultrasound frames of kept instances under masking policies."""
-        masking = small_table(
-            self.policies.where(F.col("mask_pixels")).select("project_name"), "project_policies"
-        )
+        masking = self.policies.where(F.col("mask_pixels")).select("project_name")
         headers = (
             self.annotated.join(masking, "project_name", "left_semi")
             .where(F.col("modality") == "US")
@@ -267,7 +265,7 @@ class Deidentification:
         rows = deid.element_rows(
             self.annotated.join(rel, ["project_name", "sop_uid"]),
             ["project_name", "sop_uid", "study_uid", "pseudo_study_uid", "pseudo_patient_id", "image_id"],
-        ).join(small_table(self.salts, "salts"), "project_name")
+        ).join(self.salts, "project_name")
         acted = deid.apply_actions(rows, self.secrets, self.custom)
         top = F.size("ancestors") == 0
         is_study = top & (F.col("tag") == dicom.STUDY_UID)

@@ -66,7 +66,7 @@ def mark_latest(spark: SparkSession, export_root: str, project: str, extract_slu
 def latest_extract(spark: SparkSession, export_root: str, project: str) -> str | None:
     """The extract slug most recently published for ``project``."""
     folder = f"{export_root.rstrip('/')}/{project}/latest"
-    numbered = [x for x in list_names(spark, folder) if x.isdigit()]
+    numbered = sorted((x for x in list_names(spark, folder) if x.isdigit()), key=int)
     return read_text(spark, f"{folder}/{numbered[-1]}") if numbered else None
 
 

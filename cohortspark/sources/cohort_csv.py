@@ -18,6 +18,7 @@ def read_cohort_cells(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
         .option("multiLine", "true")
+        .option("escape", '"')
         .csv(path)
     )
     return raw.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in raw.columns])

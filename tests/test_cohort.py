@@ -43,16 +43,16 @@ def test_optional_columns_default_to_blank(spark):
 
 def test_padded_duplicates_collapse_to_one_trimmed_row(spark):
     rows = [
-        ("0", " 987654321 ", "AA12345601 ", "demo-extract", TS, "2022-01-01", "1.3.6.1", "", ""),
-        ("1", "987654321", "AA12345601", "demo-extract", TS, "2022-01-01", "1.3.6.1", "", ""),
-        ("2", "987654321", "", "demo-extract", TS, "2022-01-01", "", "", ""),
-        ("3", "987654321", "\t", "demo-extract", TS, "2022-01-01", " ", "", ""),
+        ("0", " 550017342 ", "QX70031 ", "demo-extract", TS, "2022-01-01", "1.2.999.31", "", ""),
+        ("1", "550017342", "QX70031", "demo-extract", TS, "2022-01-01", "1.2.999.31", "", ""),
+        ("2", "550017342", "", "demo-extract", TS, "2022-01-01", "", "", ""),
+        ("3", "550017342", "\t", "demo-extract", TS, "2022-01-01", " ", "", ""),
     ]
     keys, rejects = pop.csv_cohort_keys(cells(spark, rows))
     got = keys.collect()
     assert len(got) == 1
     assert got[0]["procedure_occurrence_id"] == 0
-    assert got[0]["mrn"] == "987654321" and got[0]["accession_number"] == "AA12345601"
+    assert got[0]["mrn"] == "550017342" and got[0]["accession_number"] == "QX70031"
     assert rejects.count() == 0
 
 

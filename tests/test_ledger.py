@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import ledger as lg
+from cohortspark.operators.tagrules import UnknownOperationError, rule_table
+from cohortspark.sources.ledger_store import LedgerStore
 
 IMAGES = "image_id bigint, extract_id bigint, mrn string, accession_number string, study_uid string, " \
     "study_date date, pseudo_study_uid string, pseudo_patient_id string, exported_at timestamp"
@@ -146,3 +149,32 @@ def test_populate_rerun_adds_nothing(spark):
     assert sorted(r["accession_number"] for r in first.collect()) == ["234", "345"]
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert store.tables()[0].count() == 3
+
+
+def test_ledger_versions_are_ordered_by_number(spark, tmp_path):
+    images = spark.createDataFrame(
+        [(1, 1, "m1", "a1", None, None, None, None, None)],
+        "image_id bigint, extract_id bigint, mrn string, accession_number string, study_uid string, "
+        "study_date date, pseudo_study_uid string, pseudo_patient_id string, exported_at timestamp",
+    )
+    extracts = spark.createDataFrame([(1, "demo")], "extract_id bigint, slug string")
+    store = LedgerStore(spark, str(tmp_path), images, extracts)
+    for version in ("v99999", "v100000"):
+        (tmp_path / version).mkdir()
+        (tmp_path / version / "_COMMITTED").write_text(version)
+    assert store.latest_version() == "v100000"
+    assert store.commit(images, extracts) == "v100001"
+    assert store.latest_version() == "v100001"
+
+
+def test_replaced_rules_are_checked_again(spark, tmp_path):
+    schema = "project_name string, precedence int, manufacturer_regex string, tag_group int, tag_element int, op string"
+    path = str(tmp_path / "rules")
+    for op in ("keep", "scramble"):
+        spark.createDataFrame([("p", 1, None, 8, 22, op)], schema).write.mode("overwrite").parquet(path)
+        rules = spark.read.parquet(path)
+        if op == "keep":
+            assert rule_table(rules).count() == 1
+        else:
+            with pytest.raises(UnknownOperationError):
+                rule_table(rules)

@@ -14,7 +14,7 @@ SLIM = "sop_uid string, study_uid string, series_uid string, manufacturer string
     "series_description string, series_number bigint, modality string"
 
 
-def policy(spark, manufacturers, filters=("localizer", "localiser", "scout", "positioning"), minimum=1):
+def policy(spark, manufacturers, filters=("survey", "test shot", "calibration"), minimum=1):
     return spark.createDataFrame(
         [("p", ["DX", "CR"], list(filters), minimum, manufacturers, False, "ftps", "ftps")], POLICY
     )
@@ -44,8 +44,8 @@ def test_series_description(spark):
     got = checks(spark, pol, [
         ("a", "u", "s", "Company", "", 1, "DX"),
         ("b", "u", "s", "Company", "whatever", 1, "DX"),
-        ("c", "u", "s", "Company", "foo_barpositioning", 1, "DX"),
-        ("d", "u", "s", "Company", "lOcALIsER", 1, "DX"),
+        ("c", "u", "s", "Company", "knee_calibration", 1, "DX"),
+        ("d", "u", "s", "Company", "sURvEy 2", 1, "DX"),
         ("e", "u", "s", "Company", None, 1, "DX"),
     ])
     assert {k: v["description_ok"] for k, v in got.items()} == {
