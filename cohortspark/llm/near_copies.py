@@ -74,12 +74,16 @@ def _sets(size: int):
     return run
 
 
-def _full_sets(pairs: DataFrame, docs: DataFrame, size: int, slots: int = 1 << 20) -> DataFrame:
-    """``doc_id`` and ``_set`` for the documents in ``pairs``, whose texts are read again; a table of at
-    most ``slots`` slots finds them."""
+def _near_rows(rows: DataFrame, ids: DataFrame, slots: int = 1 << 20) -> DataFrame:
+    """Those of ``rows`` whose ``doc_id`` is in ``ids``, and a few more: a broadcast table of at most
+    ``slots`` slots keeps most others out of the shuffle that follows."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("_slot")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(slot).distinct()
-    some = docs.select("doc_id", "text", slot).join(F.broadcast(wanted), "_slot", "left_semi")
+    return rows.select("*", slot).join(F.broadcast(ids.select(slot).distinct()), "_slot", "left_semi").drop("_slot")
+
+
+def _full_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and ``_set`` for the documents in ``pairs``, whose texts are read again."""
+    some = _near_rows(docs.select("doc_id", "text"), pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     id_type = dict(docs.dtypes)["doc_id"]
     return stage(
         some.select("doc_id", "text").mapInArrow(_sets(size), f"doc_id {id_type}, _set array<long>"), "shingle_sets"
@@ -132,11 +136,12 @@ def _links_between(
     with the whole family, in blocks of about ``block`` shingles, and only links leave a block.
     """
     families = components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("_family"))
-    placed = families.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").join(sets, "doc_id")
+    placed = families.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
+    placed = placed.join(sets.select("doc_id", F.size("_set").alias("_shingles")), "doc_id")
     placed = stage(
-        placed.select("_family", "doc_id", F.coalesce("component", "doc_id").alias("_component"), "_set"), "families"
+        placed.select("_family", "doc_id", F.coalesce("component", "doc_id").alias("_component"), "_shingles"), "families"
     )
-    sizes = placed.groupBy("_family", "_component").agg(F.count(F.lit(1)).alias("_n"), F.sum(F.size("_set")).alias("_words"))
+    sizes = placed.groupBy("_family", "_component").agg(F.count(F.lit(1)).alias("_n"), F.sum("_shingles").alias("_words"))
     largest = F.max_by("_component", F.struct("_n", "_component"))
     sizes = sizes.groupBy("_family").agg(
         F.sum("_n").alias("_n"),
@@ -144,7 +149,10 @@ def _links_between(
         F.ceil(F.sum("_words") / block).cast("int").alias("_blocks"),
         F.ceil((F.sum("_words") - F.max_by("_words", F.struct("_n", "_component"))) / block).cast("int").alias("_parts"),
     )
+    # Only families in several components go on, and only their sets are moved.
     open_ = join_groups(placed, sizes.where("_parts > 0"), ["_family"], "_n", "doc_id").where("_parts > 0")
+    open_ = stage(open_, "open_families")
+    open_ = _near_rows(sets, open_.select("doc_id")).join(open_, "doc_id")
     spread = F.hash("doc_id")
     columns = ["_family", "doc_id", "_component", "_set"]
     outside = open_.where(F.col("_component") != F.col("_largest")).select(
@@ -192,8 +200,17 @@ def _components_of(reps: DataFrame, docs: DataFrame, size: int, percent: int) ->
     pairs = stage(pairs, "pairs")
     sets = _full_sets(pairs, docs, size)
     links = stage(_confirm(pairs, sets, percent), "links")
-    more = stage(_links_between(pairs, components(links), sets, percent), "more_links")
-    return components(links.unionByName(more))
+    found = components(links)
+    more = stage(_links_between(pairs, found, sets, percent), "more_links")
+    # The new links join whole components, which now stand for their documents.
+    of = found.select("node", "component")
+    a = more.join(of.withColumnsRenamed({"node": "a", "component": "_a"}), "a", "left")
+    both = a.join(of.withColumnsRenamed({"node": "b", "component": "_b"}), "b", "left")
+    joined = components(both.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).distinct())
+    alone = both.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(of, "node", "left_anti")
+    every = of.unionByName(alone.withColumn("component", F.col("node")))
+    merged = joined.select(F.col("node").alias("component"), F.col("component").alias("_whole"))
+    return every.join(merged, "component", "left").select("node", F.coalesce("_whole", "component").alias("component"))
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

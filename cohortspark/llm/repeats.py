@@ -11,7 +11,7 @@ from cohortspark.llm.common import stage
 from cohortspark.llm.words import mix, slices, utf8
 
 #: Strings are compared at this length; their fingerprint is the least hash of so many bytes in them.
-LENGTH, GRAM = 100, 48
+LENGTH, GRAM = 100, 32
 #: Bits of the filter that says which fingerprints occur again: 16 MB whatever the input's size.
 SLOT_BITS = 27
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -33,15 +33,9 @@ def _windows(data: np.ndarray) -> np.ndarray:
     return mix(h[64][:n] * _FACTORS[0] + h[32][64 : 64 + n] * _FACTORS[1] + h[4][96 : 96 + n])
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """Hashes of all strings of ``GRAM`` = 32 + 16 bytes."""
-    n, h = max(0, len(data) - GRAM + 1), _hashes(data)
-    return mix(h[32][:n] * _FACTORS[1] + h[16][32 : 32 + n])
-
-
 def _running(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """The least or largest of every ``LENGTH`` - ``GRAM`` + 1 = 53 successive values."""
-    for step in (1, 2, 4, 8, 16, 21):
+    """The least or largest of every ``LENGTH`` - ``GRAM`` + 1 = 69 successive values."""
+    for step in (1, 2, 4, 8, 16, 32, 5):
         values = pick(values[:-step], values[step:]) if len(values) > step else values[:0]
     return values
 
@@ -51,7 +45,7 @@ def _stretches(batch: pa.RecordBatch):
     number of strings and fingerprint."""
     raw, offsets = utf8(batch["text"])
     data = np.frombuffer(raw, np.uint8)
-    least = _running(np.minimum, _grams(data))
+    least = _running(np.minimum, _hashes(data)[GRAM])
     ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
     whole = np.arange(len(least)) + LENGTH <= ends
     new = whole & np.r_[True, (least[1:] != least[:-1]) | ~whole[:-1]][: len(least)]
@@ -63,7 +57,7 @@ def _stretches(batch: pa.RecordBatch):
 def _count(batches):
     """How often each fingerprint occurs, at different places."""
     for batch in slices(batches, 1 << 20):
-        grams = _grams(np.frombuffer(utf8(batch["text"])[0], np.uint8))
+        grams = _hashes(np.frombuffer(utf8(batch["text"])[0], np.uint8))[GRAM]
         edge = np.zeros(LENGTH - GRAM, np.uint64)
         # A place counts if one of the strings around it has its hash as the least.
         around = _running(np.maximum, np.concatenate([edge, _running(np.minimum, grams), edge]))
@@ -107,13 +101,15 @@ def _repeated(known: bytes):
 
 def _later(table: pa.Table) -> pa.Table:
     """The stretches covered by strings that start earlier too, among runs that share fingerprints."""
-    table = table.combine_chunks().sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
     doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
+    by_place = np.lexsort((start, doc))
+    doc, start = doc[by_place], start[by_place]
     strings = pa.concat_arrays(table["bytes"].chunks).cast(pa.large_binary())
     at = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
     data = np.frombuffer(strings.buffers()[2], np.uint8)[at[0] : at[-1]]
     at = at - at[0]
-    count = np.diff(at) - LENGTH + 1
+    count = (np.diff(at) - LENGTH + 1)[by_place]
+    at = at[:-1][by_place]
     row = np.repeat(np.arange(len(count)), count)
     within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     hashes = _windows(data)[at[row] + within]
