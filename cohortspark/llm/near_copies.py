@@ -90,17 +90,30 @@ def _full_sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _join_ends(pairs: DataFrame, of: DataFrame, share: int = 1000) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the value that ``of`` (``doc_id`` and one value) has for each end, as
+    ``_a`` and ``_b``. Many pairs may have the same centre ``b``."""
+    value = of.columns[1]
+    left = pairs.join(of.select(F.col("doc_id").alias("a"), F.col(value).alias("_a")), "a")
+    uses = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("_uses"))
+    right = of.select(F.col("doc_id").alias("b"), F.col(value).alias("_b")).join(uses, "b")
+    return join_groups(left, right, ["b"], "_uses", "a", share=share).drop("_uses")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets are similar enough."""
-    left = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("_set").alias("_a")), "a")
-    uses = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("_uses"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("_set").alias("_b")).join(uses, "b")
     both = F.size(F.array_intersect("_a", "_b"))
-    return (
-        join_groups(left, right, ["b"], "_uses", "a", share=100)
-        .where(100 * both >= percent * (F.size("_a") + F.size("_b") - both))
-        .select("a", "b")
-    )
+    similar = 100 * both >= percent * (F.size("_a") + F.size("_b") - both)
+    return _join_ends(pairs, sets, share=100).where(similar).select("a", "b")
+
+
+def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (``doc_id``, ``component``) after ``links`` between documents have joined components."""
+    between = _join_ends(links, labels).select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
+    joined = components(between).select(F.col("node").alias("component"), F.col("component").alias("_whole"))
+    merged = join_groups(labels, joined.join(sizes, "component"), ["component"], "_n", "doc_id")
+    return stage(merged.select("doc_id", F.coalesce("_whole", "component").alias("component")), "components")
 
 
 def _compare(percent: int):
@@ -128,19 +141,19 @@ def _compare(percent: int):
 
 
 def _links_between(
-    pairs: DataFrame, found: DataFrame, sets: DataFrame, percent: int, block: int = 200_000
+    apart: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, block: int = 200_000
 ) -> DataFrame:
-    """Links between different components of a family, the documents that candidate ``pairs`` connect.
+    """Links between different components of a family, the components that candidate pairs ``apart`` connect.
 
     Every such link has an end outside the family's largest component. Those documents are compared
     with the whole family, in blocks of about ``block`` shingles, and only links leave a block.
     """
-    families = components(pairs).select(F.col("node").alias("doc_id"), F.col("component").alias("_family"))
-    placed = families.join(found.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-    placed = placed.join(sets.select("doc_id", F.size("_set").alias("_shingles")), "doc_id")
-    placed = stage(
-        placed.select("_family", "doc_id", F.coalesce("component", "doc_id").alias("_component"), "_shingles"), "families"
-    )
+    families = components(apart.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    families = families.select(F.col("node").alias("component"), F.col("component").alias("_family"))
+    counts = labels.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
+    placed = join_groups(labels, families.join(counts, "component"), ["component"], "_n", "doc_id")
+    placed = placed.where("_family IS NOT NULL").select("_family", "doc_id", F.col("component").alias("_component"))
+    placed = stage(placed.join(sets.select("doc_id", F.size("_set").alias("_shingles")), "doc_id"), "families")
     sizes = placed.groupBy("_family", "_component").agg(F.count(F.lit(1)).alias("_n"), F.sum("_shingles").alias("_words"))
     largest = F.max_by("_component", F.struct("_n", "_component"))
     sizes = sizes.groupBy("_family").agg(
@@ -149,9 +162,7 @@ def _links_between(
         F.ceil(F.sum("_words") / block).cast("int").alias("_blocks"),
         F.ceil((F.sum("_words") - F.max_by("_words", F.struct("_n", "_component"))) / block).cast("int").alias("_parts"),
     )
-    # Only families in several components go on, and only their sets are moved.
-    open_ = join_groups(placed, sizes.where("_parts > 0"), ["_family"], "_n", "doc_id").where("_parts > 0")
-    open_ = stage(open_, "open_families")
+    open_ = stage(join_groups(placed, sizes, ["_family"], "_n", "doc_id"), "open_families")
     open_ = _near_rows(sets, open_.select("doc_id")).join(open_, "doc_id")
     spread = F.hash("doc_id")
     columns = ["_family", "doc_id", "_component", "_set"]
@@ -167,7 +178,7 @@ def _links_between(
         F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
         F.pmod(spread, "_blocks").alias("_block"),
     )
-    id_type = dict(pairs.dtypes)["a"]
+    id_type = dict(labels.dtypes)["doc_id"]
     return (
         outside.unionByName(whole)
         .groupBy("_family", "_part", "_block")
@@ -176,13 +187,13 @@ def _links_between(
 
 
 def _components_of(reps: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` for those of ``reps`` (``doc_id``, ``n_shingles``, ``_bands``) with links.
+    """``doc_id`` and ``component`` for those of ``reps`` (``doc_id``, ``_bands``) that share a bucket.
 
     In each bucket one document, the centre, is paired with all others: the one that meets most others
     over all its buckets, as the original of edited copies does.
     """
-    bands = reps.select("doc_id", "n_shingles", F.posexplode("_bands").alias("_at", "_hash"))
-    keyed = stage(bands.select("doc_id", "n_shingles", F.xxhash64("_at", "_hash").alias("_bucket")), "band_keys")
+    bands = reps.select("doc_id", F.posexplode("_bands").alias("_at", "_hash"))
+    keyed = stage(bands.select("doc_id", F.xxhash64("_at", "_hash").alias("_bucket")), "band_keys")
     shared = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
     members = stage(join_groups(keyed, shared, ["_bucket"], "_size", "doc_id").where("_size > 1"), "buckets")
     meets = members.groupBy("doc_id").agg(F.sum("_size").alias("_meets"))
@@ -199,18 +210,12 @@ def _components_of(reps: DataFrame, docs: DataFrame, size: int, percent: int) ->
     )
     pairs = stage(pairs, "pairs")
     sets = _full_sets(pairs, docs, size)
-    links = stage(_confirm(pairs, sets, percent), "links")
-    found = components(links)
-    more = stage(_links_between(pairs, found, sets, percent), "more_links")
-    # The new links join whole components, which now stand for their documents.
-    of = found.select("node", "component")
-    a = more.join(of.withColumnsRenamed({"node": "a", "component": "_a"}), "a", "left")
-    both = a.join(of.withColumnsRenamed({"node": "b", "component": "_b"}), "b", "left")
-    joined = components(both.select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")).distinct())
-    alone = both.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(of, "node", "left_anti")
-    every = of.unionByName(alone.withColumn("component", F.col("node")))
-    merged = joined.select(F.col("node").alias("component"), F.col("component").alias("_whole"))
-    return every.join(merged, "component", "left").select("node", F.coalesce("_whole", "component").alias("component"))
+    found = components(stage(_confirm(pairs, sets, percent), "links")).withColumnRenamed("node", "doc_id")
+    labels = sets.select("doc_id").join(found, "doc_id", "left")
+    labels = stage(labels.select("doc_id", F.coalesce("component", "doc_id").alias("component")).distinct(), "components")
+    # Pairs within a component have nothing more to tell.
+    apart = stage(_join_ends(pairs, labels).where("_a != _b").select("_a", "_b").distinct(), "apart")
+    return _merge(labels, stage(_links_between(apart, labels, sets, percent), "more_links"))
 
 
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -238,8 +243,8 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     real = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     equal = real.groupBy(*key).agg(F.min_by(F.struct("doc_id", "_bands"), "doc_id").alias("_r"), F.count(F.lit(1)).alias("_n"))
     equal = stage(equal.select(*key, "_n", F.col("_r.doc_id").alias("_same"), F.col("_r._bands").alias("_bands")), "equal_sets")
-    reps = equal.select(F.col("_same").alias("doc_id"), "n_shingles", "_bands")
-    found = _components_of(reps, docs, words, percent).withColumnRenamed("node", "_same")
+    reps = equal.select(F.col("_same").alias("doc_id"), "_bands")
+    found = _components_of(reps, docs, words, percent).withColumnRenamed("doc_id", "_same")
     classes = equal.join(found, "_same", "left").select(*key, "_n", F.coalesce("component", "_same").alias("_same"))
     classes = stage(classes, "classes")
     empty = F.col("n_shingles") == 0
