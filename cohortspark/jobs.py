@@ -196,13 +196,8 @@ def request_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("message_id", "attempt", "json", same.alias("roundtrip"))
 
 
-def keyed_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed hashes of every trimmed MRN under every project, at lengths 64 and 16.
-
-    Demonstration secrets: key ``demo-hash-key``, local salt ``site-salt-1``, project salt
-    ``salt-<project>``.
-    """
-    t = Tables(spark, tables_dir)
+def _hashed_mrns(t: Tables, algorithm: str) -> DataFrame:
+    """Every trimmed MRN under every project with its digests of 64 and 16 characters."""
     values = (
         t.person_links.select(text.trim_ws("PrimaryMrn").alias("value"))
         .where(F.col("value").isNotNull())
@@ -211,19 +206,27 @@ def keyed_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Every value under every project: the projects side is a size-checked policy table.
     projects = demo_salts(t.project_policies)
     pairs = values.crossJoin(projects)
-    outs = []
-    for length in (64, 16):
-        outs.append(
-            pairs.select(
-                "project_name",
-                "value",
-                F.lit(length).alias("length"),
-                hashing.keyed_hash(F.col("value"), F.col("salt"), DEMO_SECRETS, length).alias(
-                    "digest"
-                ),
-            )
+    long, short = (
+        hashing.with_keyed_hash(pairs, "value", "salt", "digest", DEMO_SECRETS, length, algorithm).select(
+            "project_name", "value", F.lit(length).alias("length"), "digest"
         )
-    return outs[0].unionByName(outs[1])
+        for length in (64, 16)
+    )
+    return long.unionByName(short)
+
+
+def keyed_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed BLAKE2b hashes of every trimmed MRN under every project, at lengths 64 and 16.
+
+    Demonstration secrets: key ``demo-hash-key``, local salt ``site-salt-1``, project salt
+    ``salt-<project>``.
+    """
+    return _hashed_mrns(Tables(spark, tables_dir), "blake2b")
+
+
+def keyed_hash_hmac(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hashes of ``keyed_hash`` as HMAC-SHA256, computed without Python workers."""
+    return _hashed_mrns(Tables(spark, tables_dir), "hmac-sha256")
 
 
 def ensure_salts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -612,9 +615,7 @@ def _annotated_all(t: Tables, projects: DataFrame) -> DataFrame:
 
 
 def _acted_all(t: Tables) -> DataFrame:
-    projects = t.tag_rules.select("project_name").distinct()
-    rows = dd.element_rows(_annotated_all(t, projects), ["project_name", "sop_uid"])
-    return dd.apply_actions(rows.join(demo_salts(projects), "project_name"), DEMO_SECRETS)
+    return di.act_on_headers(_cached(t), t.tag_rules, demo_salts(t.tag_rules), DEMO_SECRETS)
 
 
 def enforce_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:

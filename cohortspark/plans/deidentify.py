@@ -46,6 +46,22 @@ SELECTION_COLUMNS = [
 ]
 
 
+def act_on_headers(
+    instances: DataFrame,
+    tag_rules: DataFrame,
+    salts: DataFrame,
+    secrets: HashSecrets,
+    custom: deid.CustomActions | None = None,
+) -> DataFrame:
+    """Surviving header elements of every instance under every project of ``tag_rules``, after their
+    operations. ``custom`` names operations that the rules may use beside the built-in ones; any other
+    operation is an error."""
+    pairs = instances.crossJoin(tag_rules.select("project_name").distinct())
+    ruled = tagrules.attach_rules(pairs, tagrules.rule_table(tag_rules, tuple(custom or {})), instances)
+    rows = deid.element_rows(deid.with_annotations(ruled), ["project_name", "sop_uid"])
+    return deid.apply_actions(rows.join(salts, "project_name"), secrets, custom)
+
+
 class Deidentification:
     """Lazily built DataFrames of one de-identification run."""
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import hmac
 import json
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from cohortspark import jobs
 
@@ -18,8 +20,17 @@ def table(tables_dir, name):
     return pq.read_table(f"{tables_dir}/{name}.parquet").to_pylist()
 
 
-def test_keyed_hash_equals_hashlib(spark, sf001):
-    got = {(r["project_name"], r["value"], r["length"]): r["digest"] for r in jobs.keyed_hash(spark, sf001).collect()}
+def blake2b_hex(msg: bytes, length: int) -> str:
+    return hashlib.blake2b(msg, key=b"demo-hash-key", digest_size=length // 2).hexdigest()
+
+
+def hmac_hex(msg: bytes, length: int) -> str:
+    return hmac.new(b"demo-hash-key", msg, "sha256").hexdigest()[:length]
+
+
+@pytest.mark.parametrize(("job", "digest"), [(jobs.keyed_hash, blake2b_hex), (jobs.keyed_hash_hmac, hmac_hex)])
+def test_keyed_hashes_equal_the_standard_library(spark, sf001, job, digest):
+    got = {(r["project_name"], r["value"], r["length"]): r["digest"] for r in job(spark, sf001).collect()}
     mrns = {re.sub(r"^\s+|\s+$", "", r["PrimaryMrn"]) for r in table(sf001, "person_links") if r["PrimaryMrn"] is not None}
     projects = {r["project_name"] for r in table(sf001, "project_policies")}
     want = {}
@@ -27,7 +38,7 @@ def test_keyed_hash_equals_hashlib(spark, sf001):
         for v in mrns:
             for n in (64, 16):
                 msg = (v + "salt-" + p + "site-salt-1").encode()
-                want[(p, v, n)] = hashlib.blake2b(msg, key=b"demo-hash-key", digest_size=n // 2).hexdigest()
+                want[(p, v, n)] = digest(msg, n)
     assert got == want
 
 
