@@ -75,15 +75,35 @@ def _marginals(score: np.ndarray, length: np.ndarray, step: np.ndarray) -> tuple
     return p.T, expected
 
 
+def _surprise(a: np.ndarray, of_a: int, b: np.ndarray, of_b: int) -> np.ndarray:
+    """The likelihood ratio statistic of ``a`` in ``of_a`` texts and ``b`` in ``of_b`` having one rate."""
+    rate = (a + b) / (of_a + of_b)
+    return 2 * (a * np.log(np.maximum(a, 1) / (of_a * rate)) + b * np.log(np.maximum(b, 1) / (of_b * rate)))
+
+
 def _toxic_slots(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which slots set toxic texts apart: found in at least three in a hundred of them, and twenty times
-    as often as in the others."""
+    as often as in the others.
+
+    The vocabulary of a language with few toxic texts is too rare among all of them for that. So toxic
+    texts that hold no chosen slot are looked at again on their own, until nothing is added: a slot
+    counts if it is in five of them, clearly more often than in texts that are not toxic, and
+    five times as often in all toxic texts as in the others.
+    """
     pairs = np.unique(text * (1 << WORD_BITS) + slots)
     of, slot = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
     n = [np.bincount(slot[toxic[of] == k], minlength=1 << WORD_BITS) for k in (0, 1)]
     total = np.bincount(toxic, minlength=2)
     ratio = (n[1] + 0.5) / (total[1] + 1) / ((n[0] + 0.5) / (total[0] + 1))
-    return (n[1] >= max(5, 0.03 * total[1])) & (ratio >= 20)
+    chosen = (n[1] >= max(5, 0.03 * total[1])) & (ratio >= 20)
+    while True:
+        left = (toxic == 1) & (np.bincount(of[chosen[slot]], minlength=len(toxic)) == 0)
+        found = np.bincount(slot[left[of]], minlength=1 << WORD_BITS)
+        new = np.flatnonzero((found >= 5) & (ratio >= 5) & ~chosen)
+        new = new[_surprise(found[new], left.sum(), n[0][new], total[0]) >= 20]
+        if not len(new):
+            return chosen
+        chosen[new] = True
 
 
 def train_toxicity_model(
