@@ -24,47 +24,65 @@ def _count_by(cells: DataFrame, shard: str, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
-def _propagate(cells: DataFrame, shards: int, quota: float, rounds: int) -> DataFrame:
-    """Move documents to the shard that more of their group is in, within ``quota`` for each shard.
+def _pack(groups: list[tuple[str, int]], room: list[int]) -> list[tuple[str, int, int]]:
+    """Places (group, shard, documents) for large groups, largest first. Each takes the fullest shard that
+    holds it; one that no shard can hold fills the emptiest ones. ``room`` shrinks accordingly."""
+    places = []
+    for group, n in sorted(groups, key=lambda g: (-g[1], g[0])):
+        while n:
+            holds = [s for s, r in enumerate(room) if r >= n]
+            shard = min(holds, key=room.__getitem__) if holds else max(range(len(room)), key=room.__getitem__)
+            took = min(n, room[shard])
+            places.append((group, shard, took))
+            room[shard] -= took
+            n -= took
+    return places
+
+
+def _shares(asked: dict[tuple[int, int], int], free: list[int]) -> list[float]:
+    """The largest share of what asks to enter each shard that can, where those who leave make room."""
+    shares = [1.0] * len(free)
+    for _ in range(100):
+        enter, leave = [0] * len(free), [0.0] * len(free)
+        for (old, new), n in asked.items():
+            enter[new] += n
+            leave[old] += n * shares[new]
+        last, shares = shares, [
+            min(1.0, max(0.0, f + out) / n) if n else 1.0 for f, out, n in zip(free, leave, enter, strict=True)
+        ]
+        if max(abs(x - y) for x, y in zip(last, shares, strict=True)) < 1e-3:
+            break
+    return shares
+
+
+def _propagate(cells: DataFrame, room: list[int]) -> DataFrame:
+    """Move documents to the shard that most of their group is in, until every group is in one shard.
 
     A cell (``_group``, ``shard``, ``n``) stands for the documents of a group in one shard, so a group
-    has at most ``shards`` rows however many documents it has. In each round the weaker cells of a
-    group ask to join its strongest cell in a shard with room. If more ask than there is room for,
-    small cells go or stay whole, by a hash of their group, and large ones go in part.
+    has at most as many rows as there are shards. In each round the weaker cells of a group ask to join
+    its strongest one. If more ask than there is ``room`` for, groups go or stay by a hash. Once less
+    than half could go, all do: the few documents over are evened out by the ranking that follows.
     """
-    for r in range(rounds):
-        room = [max(0.0, quota - n) for n in _count_by(cells, "shard", shards)]
+    turn = 0
+    while True:
         strength = F.struct("n", F.xxhash64("_group", "shard"), "shard")
-        best = F.max(F.when(_by_shard(room, F.col("shard")) >= 1, strength)).over(Window.partitionBy("_group"))
-        asked = stage(
-            cells.withColumn("_to", F.when(best > strength, best["shard"]).otherwise(F.col("shard"))), "asked"
-        )
-        moving = F.col("_to") != F.col("shard")
-        wanted = _count_by(asked.where(moving), "_to", shards)
-        if not any(wanted):
-            break
-        part = _by_shard([min(1.0, a / max(w, 1)) for a, w in zip(room, wanted, strict=True)], F.col("_to"))
-        luck = F.pmod(F.xxhash64("_group", F.lit(r)), F.lit(1 << 20)) / (1 << 20)
-        goes = (
-            F.when(~moving, 0)
-            .when(F.col("n") > quota / 100, F.floor(F.col("n") * part))
-            .otherwise(F.when(luck < part, F.col("n")).otherwise(0))
-        )
-        halves = F.array(
-            F.struct(F.col("_to").alias("shard"), goes.cast("long").alias("n")),
-            F.struct(F.col("shard"), (F.col("n") - goes).cast("long").alias("n")),
-        )
-        cells = stage(
-            asked.select("_group", F.inline(halves))
-            .where("n > 0")
-            .groupBy("_group", "shard")
-            .agg(F.sum("n").alias("n")),
-            "cells",
-        )
-    return cells
-
-
-def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFrame:
+        best = F.max(strength).over(Window.partitionBy("_group"))["shard"]
+        cells = stage(cells.withColumn("_to", best), "asked")
+        moving = cells.where("_to != shard").groupBy("shard", "_to").agg(F.sum("n")).collect()
+        if not moving:
+            return cells.drop("_to")
+        asked = {(r[0], r[1]): r[2] for r in moving}
+        held = _count_by(cells, "shard", len(room))
+        shares = _shares(asked, [r - n for r, n in zip(room, held, strict=True)])
+        if 2 * sum(n * shares[new] for (_, new), n in asked.items()) < sum(asked.values()):
+            shares = [1.0] * len(room)
+        luck = F.pmod(F.xxhash64("_group", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
+        shard = F.when(luck < _by_shard(shares, F.col("_to")), F.col("_to")).otherwise(F.col("shard"))
+        cells = cells.select("_group", shard.alias("shard"), "n").groupBy("_group", "shard").agg(F.sum("n").alias("n"))
+        turn += 1
+
+
+def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16),
     ``text_crc32``, ``shard`` and ``slot``, its place in the shard from 0.
 
@@ -72,9 +90,11 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFra
     one shard as far as it can hold them. Null texts count no bytes and are linked with nothing; rows
     without ``doc_id`` are placed like others; an empty table gives an empty result.
 
-    Linked documents take their shards by label propagation under a quota; the others fill what is
-    left. A last ranking by shard evens the counts out: documents without links lie at both ends of
-    each shard's range, so they are the ones that cross to the next shard.
+    Groups of more than a twentieth of a shard are packed first. Smaller ones take their shards by label
+    propagation within the room left, and documents without links fill the rest. A last ranking by
+    shard evens the counts out: documents without links lie at both ends of each shard's range and
+    large groups in its middle, so at most one group crosses from a shard to the next, and a small one
+    if there is any.
     """
     rows = stage(
         docs.select(
@@ -86,14 +106,24 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFra
         "sizes",
     )
     total = rows.count()
-    quota = total / shards
+    first_rows = [-(-s * total // shards) for s in range(shards + 1)]
+    room = [after - first for first, after in zip(first_rows, first_rows[1:], strict=False)]
     start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
     cells = rows.where("_group IS NOT NULL").groupBy("_group", start).agg(F.count(F.lit(1)).alias("n"))
     size = F.sum("n").over(Window.partitionBy("_group"))
-    cells = stage(cells.withColumn("_size", size).where("_size > 1").drop("_size"), "cells")
-    cells = _propagate(cells, shards, quota, rounds)
+    cells = stage(cells.withColumn("_size", size).where("_size > 1"), "cells")
+    # Fewer than 20 groups a shard can be large.
+    large = (F.col("_size") > 1) & (F.col("_size") * (20 * shards) > total)
+    packed = _pack([tuple(r) for r in cells.where(large).select("_group", "_size").distinct().collect()], room)
+    bounds = [sum(room[: s + 1]) / (sum(room) or 1) for s in range(shards - 1)]
+    luck = F.pmod(F.xxhash64("_group", "shard"), F.lit(1 << 30)) / (1 << 30)
+    small = cells.where(~large).select("_group", _pick(luck, bounds).alias("shard"), "n")
+    small = _propagate(small.groupBy("_group", "shard").agg(F.sum("n").alias("n")), room)
+    cells = small.select("_group", "shard", "n").unionByName(
+        docs.sparkSession.createDataFrame(packed, "_group string, shard int, n long")
+    )
 
-    left = [max(0.0, quota - n) for n in _count_by(cells, "shard", shards)]
+    left = [max(0, r - n) for r, n in zip(room, _count_by(small, "shard", shards), strict=True)]
     bounds = [sum(left[: s + 1]) / (sum(left) or 1) for s in range(shards - 1)]
     places = cells.groupBy("_group").agg(
         F.sum("n").alias("_size"), F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("_places")
@@ -113,7 +143,10 @@ def assign_shards(docs: DataFrame, shards: int = 40, rounds: int = 4) -> DataFra
         "size",
         "text_crc32",
         F.coalesce(found, _pick(u, bounds)).alias("_label"),
-        F.when(F.col("_size").isNotNull(), 1).otherwise(2 * F.pmod(F.hash("doc_id"), F.lit(2))).alias("_part"),
+        F.when(F.col("_size").isNull(), 4 * F.pmod(F.hash("doc_id"), F.lit(2)))
+        .when(large, 2)
+        .otherwise(1 + 2 * F.pmod(F.hash("_group"), F.lit(2)))
+        .alias("_part"),
         F.when(F.col("_size").isNotNull(), F.col("_group")).alias("_group"),
     )
     order = [F.col(c) for c in ("_label", "_part", "_group", "doc_id")]
