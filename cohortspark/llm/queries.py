@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.llm.centroids import cluster_vectors
 from cohortspark.llm.common import lower_ascii
 from cohortspark.llm.contamination import find_contamination
 from cohortspark.llm.exact_copies import find_copies
+from cohortspark.llm.fertility import judge_quality
 from cohortspark.llm.language import predict_language, train_language_model
 from cohortspark.llm.line_runs import dedup_lines
 from cohortspark.llm.near_copies import find_near_copies
@@ -117,3 +119,19 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def fitting_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document plain quality counts, and whether it passes them and fits its language's tokens."""
+    judged = judge_quality(read_table(spark, tables, "documents"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "chars_per_token", "byte_share", "token_entropy",
+    )
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's cluster among 8, how far it is from the centroid, and a digest of that centroid."""
+    placed = cluster_vectors(read_table(spark, tables, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
