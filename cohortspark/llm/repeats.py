@@ -4,24 +4,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.common import stage
-from cohortspark.llm.words import mix, slices, utf8
+from cohortspark.llm.common import HOT_SHARE, join_groups, stage
+from cohortspark.llm.words import mix, powers, slices, utf8
 
 #: Strings are compared at this length; their fingerprint is the least hash of so many bytes in them.
 LENGTH, GRAM = 100, 32
-#: Bits of the filter that says which fingerprints occur again: 16 MB whatever the input's size.
+#: Bits of the filters that say which runs matter: 16 MB whatever the input's size.
 SLOT_BITS = 27
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = [np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 
 
-def _hashes(data: np.ndarray) -> dict[int, np.ndarray]:
-    """Hashes of all strings of 1, 2, 4 ... 64 bytes, each from two of half its length."""
+def _hashes(data: np.ndarray, most: int = 64) -> dict[int, np.ndarray]:
+    """Hashes of all strings of 1, 2, 4 ... ``most`` bytes, each from two of half its length."""
     out = {1: _BYTE[data]}
-    for i, factor in enumerate(_FACTORS):
+    for i, factor in enumerate(_FACTORS[: most.bit_length() - 1]):
         n, h = 1 << i, out[1 << i]
         out[2 * n] = mix(h[:-n] * factor + h[n:]) if len(h) > n else h[:0]
     return out
@@ -40,87 +40,160 @@ def _running(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _stretches(batch: pa.RecordBatch):
-    """Runs of strings with one fingerprint inside a text: the bytes, and each run's text, first string,
-    number of strings and fingerprint."""
-    raw, offsets = utf8(batch["text"])
-    data = np.frombuffer(raw, np.uint8)
-    least = _running(np.minimum, _hashes(data)[GRAM])
-    ends = np.repeat(offsets[1:], np.diff(offsets))[: len(least)]
-    whole = np.arange(len(least)) + LENGTH <= ends
-    new = whole & np.r_[True, (least[1:] != least[:-1]) | ~whole[:-1]][: len(least)]
-    first = np.flatnonzero(new)
-    count = np.add.reduceat(whole, first, dtype=np.int64) if len(first) else first
-    return data, offsets, np.searchsorted(offsets, first, side="right") - 1, first, count, least[first]
+def _chosen(grams: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The places whose hash is the least in one of the strings around them."""
+    edge = np.zeros(LENGTH - GRAM, np.uint64)
+    around = _running(np.maximum, np.concatenate([edge, least, edge]))
+    return np.flatnonzero(grams == around) if len(around) == len(grams) else np.arange(len(grams))
+
+
+class _Stretches:
+    """Runs of strings with one fingerprint inside a text: each run's text, first string (in the batch's
+    bytes and in its text), number of strings and fingerprint."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        raw, self.offsets = utf8(batch["text"])
+        self.data = np.frombuffer(raw, np.uint8)
+        self.grams = _hashes(self.data, GRAM)[GRAM]
+        self.least = least = _running(np.minimum, self.grams)
+        ends = np.repeat(self.offsets[1:], np.diff(self.offsets))[: len(least)]
+        whole = np.arange(len(least)) + LENGTH <= ends
+        new = whole & np.r_[True, (least[1:] != least[:-1]) | ~whole[:-1]][: len(least)]
+        self.first = np.flatnonzero(new)
+        self.count = np.add.reduceat(whole, self.first, dtype=np.int64) if len(self.first) else self.first
+        self.prints = least[self.first]
+        text = np.searchsorted(self.offsets, self.first, side="right") - 1
+        self.start = self.first - self.offsets[text]
+        self.doc = batch["doc_id"].cast(pa.int64()).to_numpy()[text]
+
+    def keep(self, some: np.ndarray) -> None:
+        for name in ("first", "count", "prints", "start", "doc"):
+            setattr(self, name, getattr(self, name)[some])
+
+    def digests(self) -> np.ndarray:
+        """A hash of each run's bytes."""
+        up, down = powers(1 << max(21, (len(self.data) + 1).bit_length()))
+        total = np.r_[np.uint64(0), np.cumsum(_BYTE[self.data] * up[: len(self.data)])]
+        return mix((total[self.first + self.count + LENGTH - 1] - total[self.first]) * down[self.first] + self.count.astype(np.uint64))
+
+    def inner(self) -> np.ndarray:
+        """Whether a run may repeat strings of its own. These hold the fingerprint's place twice."""
+        at = _chosen(self.grams, self.least)
+        twice = at[1:][(self.grams[at[1:]] == self.grams[at[:-1]]) & (np.diff(at) <= LENGTH - GRAM + 1)]
+        last = np.searchsorted(twice, self.first + self.count + LENGTH - GRAM, side="left")
+        return last > np.searchsorted(twice, self.first, side="right")
 
 
 def _count(batches):
     """How often each fingerprint occurs, at different places."""
     for batch in slices(batches, 1 << 20):
-        grams = _hashes(np.frombuffer(utf8(batch["text"])[0], np.uint8))[GRAM]
-        edge = np.zeros(LENGTH - GRAM, np.uint64)
-        # A place counts if one of the strings around it has its hash as the least.
-        around = _running(np.maximum, np.concatenate([edge, _running(np.minimum, grams), edge]))
-        chosen = grams[grams == around] if len(around) == len(grams) else grams
-        prints, n = np.unique(chosen, return_counts=True)
+        grams = _hashes(np.frombuffer(utf8(batch["text"])[0], np.uint8), GRAM)[GRAM]
+        prints, n = np.unique(grams[_chosen(grams, _running(np.minimum, grams))], return_counts=True)
         yield pa.RecordBatch.from_pydict({"print": pa.array(prints.view(np.int64)), "n": pa.array(n)})
 
 
-def _bits(table: pa.Table) -> pa.Table:
+def _place_hash(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(doc.view(np.uint64) * _FACTORS[0] + start.view(np.uint64) * _FACTORS[1])
+
+
+def _places(batches):
+    for batch in batches:
+        hashes = _place_hash(batch["doc"].to_numpy().copy(), batch["start"].to_numpy().copy())
+        yield pa.RecordBatch.from_pydict({"key": pa.array(hashes.view(np.int64))})
+
+
+def _chunk_bits(table: pa.Table) -> pa.Table:
     chunk = table["chunk"][0].as_py()
     bits = np.zeros(1 << 16, bool)
     bits[table["slot"].to_numpy() & 0xFFFF] = True
     return pa.table({"chunk": pa.array([chunk], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()])})
 
 
-def _repeated(known: bytes):
-    """The runs whose fingerprint occurs again, with their bytes."""
+def _filter(keys: DataFrame) -> bytes:
+    """A bit for each value that the leading bits of ``key`` take: 16 MB, whatever the number of keys."""
+    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS).alias("slot")
+    chunks = keys.select(slot).distinct().withColumn("chunk", F.shiftright("slot", 16))
+    bits = bytearray(1 << SLOT_BITS - 3)
+    for r in chunks.groupBy("chunk").applyInArrow(_chunk_bits, "chunk long, bits binary").collect():
+        bits[r["chunk"] << 13 : (r["chunk"] + 1) << 13] = r["bits"]
+    return bytes(bits)
+
+
+def _known(bits: bytes, keys: np.ndarray) -> np.ndarray:
+    slot = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+    return np.frombuffer(bits, np.uint8)[slot >> 3] << (slot & 7).astype(np.uint8) & 128 != 0
+
+
+def _listed(prints: bytes):
+    """The runs whose fingerprint occurs again, by the hash of their bytes."""
 
     def run(batches):
-        bits = np.frombuffer(known, np.uint8)
         for batch in slices(batches, 1 << 20):
-            data, offsets, text, first, count, prints = _stretches(batch)
-            slot = (prints >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            again = bits[slot >> 3] << (slot & 7).astype(np.uint8) & 128 != 0
-            text, first, count, prints = text[again], first[again], count[again], prints[again]
-            size = count + LENGTH - 1
+            runs = _Stretches(batch)
+            runs.keep(_known(prints, runs.prints))
+            columns = [runs.prints.view(np.int64), runs.digests().view(np.int64), runs.doc, runs.start, runs.count, runs.inner()]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["print", "whole", "doc", "start", "count", "inner"])
+
+    return run
+
+
+def _taken(places: bytes):
+    """The runs at the given places, with their bytes."""
+
+    def run(batches):
+        for batch in slices(batches, 1 << 20):
+            runs = _Stretches(batch)
+            runs.keep(_known(places, _place_hash(runs.doc, runs.start)))
+            size = runs.count + LENGTH - 1
             ends = np.cumsum(size)
-            held = data[np.repeat(first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+            held = runs.data[np.repeat(runs.first - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
             strings = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.r_[0, ends].astype(np.int32)), pa.py_buffer(held)])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": batch["doc_id"].take(pa.array(text)).cast(pa.int64()),
-                    "start": pa.array(first - offsets[text]),
-                    "print": pa.array(prints.view(np.int64)),
-                    "bytes": strings,
-                }
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs.prints.view(np.int64)), pa.array(runs.doc), pa.array(runs.start), strings], names=["print", "doc", "start", "bytes"]
             )
 
     return run
 
 
-def _later(table: pa.Table) -> pa.Table:
-    """The stretches covered by strings that start earlier too, among runs that share fingerprints."""
-    doc, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-    by_place = np.lexsort((start, doc))
-    doc, start = doc[by_place], start[by_place]
-    strings = pa.concat_arrays(table["bytes"].chunks).cast(pa.large_binary())
-    at = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
-    data = np.frombuffer(strings.buffers()[2], np.uint8)[at[0] : at[-1]]
+def _strings(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """All strings of some runs: their hashes, and each one's run and place in it."""
+    chunks = table["bytes"].chunks if isinstance(table, pa.Table) else [table["bytes"]]
+    held = pa.concat_arrays(chunks).cast(pa.large_binary())
+    at = np.frombuffer(held.buffers()[1], np.int64)[held.offset : held.offset + len(held) + 1]
+    data = np.frombuffer(held.buffers()[2], np.uint8)[at[0] : at[-1]]
     at = at - at[0]
-    count = (np.diff(at) - LENGTH + 1)[by_place]
-    at = at[:-1][by_place]
+    count = np.diff(at) - LENGTH + 1
     row = np.repeat(np.arange(len(count)), count)
     within = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    hashes = _windows(data)[at[row] + within]
+    return _windows(data)[at[row] + within], row, within
+
+
+def _exploded(batches):
+    for batch in slices(batches, 1 << 20, "bytes"):
+        hashes, row, within = _strings(batch)
+        prints, doc, start = (batch[c].to_numpy()[row] for c in ("print", "doc", "start"))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(prints), pa.array(hashes.view(np.int64)), pa.array(doc), pa.array(start + within)], names=["print", "string", "doc", "start"]
+        )
+
+
+def _later(table: pa.Table) -> pa.Table:
+    """The stretches covered by strings that start earlier too, among runs that share fingerprints."""
+    table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
+    doc, start = table["doc"].to_numpy(), table["start"].to_numpy()
+    hashes, row, within = _strings(table)
     order = np.argsort(hashes, kind="stable")
+    new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = np.zeros(len(row) + 1, bool)
-    later[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    # A row given twice has its strings twice at one place, which makes neither later.
+    later[order] = (doc[row[order]] != doc[row[first]]) | (start[row[order]] + within[order] != start[row[first]] + within[first])
     edge = np.r_[True, row[1:] != row[:-1], True]
-    first = np.flatnonzero(later[:-1] & (edge[:-1] | ~np.r_[False, later[:-2]]))
-    last = np.flatnonzero(later[:-1] & (edge[1:] | ~later[1:]))
-    begin = start[row[first]] + within[first]
-    return pa.table({"doc_id": doc[row[first]], "begin": begin, "end": start[row[last]] + within[last] + LENGTH})
+    begins = np.flatnonzero(later[:-1] & (edge[:-1] | ~np.r_[False, later[:-2]]))
+    lasts = np.flatnonzero(later[:-1] & (edge[1:] | ~later[1:]))
+    return pa.table(
+        {"doc_id": doc[row[begins]], "begin": start[row[begins]] + within[begins], "end": start[row[lasts]] + within[lasts] + LENGTH}
+    )
 
 
 def _cut(batches):
@@ -145,32 +218,56 @@ def _cut(batches):
         )
 
 
-def cut_repeats(docs: DataFrame, runs_per_task: int = 50_000) -> DataFrame:
+def _not_first(rows: DataFrame, key: list[str], size: Column) -> DataFrame:
+    """What ``rows`` (``doc``, ``start``) that share ``key`` cover, but for the first place of each."""
+    groups = rows.groupBy(*key).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (
+        join_groups(rows, groups, key, "n", "start")
+        .where(F.struct("doc", "start") > F.col("first"))
+        .select(F.col("doc").alias("doc_id"), F.col("start").alias("begin"), (F.col("start") + size).alias("end"))
+    )
+
+
+def cut_repeats(docs: DataFrame, runs_per_task: int = 20_000, share: int = HOT_SHARE) -> DataFrame:
     """``doc_id``, ``n_removed``, ``removed`` (begin and end in bytes) and ``kept`` for each row of ``docs``.
 
     A byte goes if a string of 100 bytes that covers it also starts earlier: in a smaller ``doc_id``,
     or further ahead in the same text. Strings are judged on the texts as they came and never cross
-    texts. ``doc_id`` is an integer; rows without one keep their whole text, and their strings don't
-    count. Null texts are empty.
+    texts. ``doc_id`` is an integer and names one text: a row given twice counts once, and both copies
+    come out alike. Rows without one keep their whole text, and their strings don't count. Null texts are
+    empty; an empty table gives an empty result.
 
-    Equal strings have equal fingerprints, so a first read counts fingerprints, and a second one passes
-    on only the stretches of text whose fingerprint occurs again. There all strings that share a
-    fingerprint meet in one task, which keeps the first of each and reports the others.
+    Equal strings have equal fingerprints, so texts fall into runs of strings with one fingerprint, and
+    only fingerprints that occur again matter. Of runs with the same bytes all but the first go whole.
+    What is left are different runs that share a fingerprint; their bytes are read again and compared
+    string by string. Where more than one in ``share`` of them have the same fingerprint, their strings
+    are dealt out one by one instead, so no task gets all runs around a common passage.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     again = known.select("text").mapInArrow(_count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-    again = stage(again.where("n > 1"), "repeated_prints")
-    slot = F.shiftrightunsigned("print", 64 - SLOT_BITS).alias("slot")
-    chunks = again.select(slot).distinct().withColumn("chunk", F.shiftright("slot", 16))
-    bits = bytearray(1 << SLOT_BITS - 3)
-    for r in chunks.groupBy("chunk").applyInArrow(_bits, "chunk long, bits binary").collect():
-        bits[r["chunk"] << 13 : (r["chunk"] + 1) << 13] = r["bits"]
-    tasks = int((again.agg(F.sum("n")).first()[0] or 0) / runs_per_task) + 1
-    later = (
-        known.mapInArrow(_repeated(bytes(bits)), "doc_id long, start long, print long, bytes binary")
+    prints = _filter(again.where("n > 1").select(F.col("print").alias("key")))
+    listed = stage(
+        known.mapInArrow(_listed(prints), "print long, whole long, doc long, start long, count long, inner boolean"), "repeated_runs"
+    )
+    copies = _not_first(listed, ["print", "whole"], F.col("count") + LENGTH - 1)
+    distinct = stage(
+        listed.groupBy("print", "whole").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("inner").alias("inner")), "distinct_runs"
+    )
+    shared = distinct.groupBy("print").agg(F.count("*").alias("n"), F.max("inner").alias("_any")).where("n > 1 OR _any")
+    open_runs = join_groups(distinct, shared, ["print"], "n", "whole").where("n IS NOT NULL")
+    places = _filter(open_runs.select("first.*").mapInArrow(_places, "key long"))
+    runs = stage(known.mapInArrow(_taken(places), "print long, doc long, start long, bytes binary"), "open_runs")
+    total = runs.count()
+    common = runs.groupBy("print").count().where(F.col("count") * share > total + share * runs_per_task / 10).select("print")
+    tasks = total // runs_per_task + 1
+    few = (
+        runs.join(F.broadcast(common), "print", "left_anti")
         .groupBy(F.pmod(F.xxhash64("print"), F.lit(tasks)).alias("_task"))
         .applyInArrow(_later, "doc_id long, begin long, end long")
     )
+    strings = runs.join(F.broadcast(common), "print").mapInArrow(_exploded, "print long, string long, doc long, start long")
+    many = _not_first(stage(strings, "common_strings"), ["print", "string"], F.lit(LENGTH))
+    later = copies.unionByName(few).unionByName(many)
     gone = stage(later.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("gone")), "repeats")
     id_type = dict(docs.dtypes)["doc_id"]
     return (

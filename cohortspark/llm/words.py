@@ -42,7 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     def run(base: int) -> np.ndarray:
         out = np.full(n, base, np.uint64)
@@ -75,7 +75,7 @@ def hash_words(
         word[1:-1] = b != 32
         first = np.flatnonzero(word[1:] & (~word[:-1] | edge))
         last = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-        up, down = _powers(1 << max(21, (len(b) + 1).bit_length()))
+        up, down = powers(1 << max(21, (len(b) + 1).bit_length()))
         total = np.zeros(len(b) + 1, np.uint64)
         np.cumsum(_BYTE[b] * up[: len(b)], out=total[1:])
         to = last if head is None else np.minimum(last, first + head)
@@ -97,11 +97,11 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches, most: int = 4 << 20):
-    """The record batches again, cut so that each holds about ``most`` bytes or one row."""
+def slices(batches, most: int = 4 << 20, column: str = "text"):
+    """The record batches again, cut so that each holds about ``most`` bytes of ``column`` or one row."""
     for batch in batches:
         at = 0
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most)))
             yield batch.slice(at, end - at)
