@@ -21,7 +21,7 @@ class LineRuns:
     as it is whole; nothing is deleted, and opening the folder again goes on where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 4):
+    def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = 2):
         self.spark, self.fanout = spark, fanout
         self.folder = folder or new_run_dir(spark, "line-runs")
 
