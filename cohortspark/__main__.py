@@ -18,12 +18,13 @@ from cohortspark import jobs
 
 
 def available() -> list[str]:
-    """Jobs that take ``(spark, tables_dir)``."""
+    """Jobs that need no more than ``(spark, tables_dir)``."""
     names = []
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
+        needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+        if needed == ["spark", "tables_dir"]:
             names.append(name)
     return sorted(names)
 

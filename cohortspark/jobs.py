@@ -39,7 +39,7 @@ from cohortspark.plans.outputs import JobOutputs
 from cohortspark.sources.ledger_store import LedgerStore
 from cohortspark.sources.omop import join_omop_cohort, read_omop_extract, stamp_extract
 from cohortspark.sources.tables import Tables
-from cohortspark.workspace import new_run_dir
+from cohortspark.workspace import list_names, new_run_dir
 
 # Demonstration secrets for the bundled jobs; production callers pass their own HashSecrets.
 DEMO_SECRETS = hashing.HashSecrets(key="demo-hash-key", local_salt="site-salt-1")
@@ -561,7 +561,7 @@ def undersized_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _deid(spark: SparkSession, t: Tables, images: DataFrame | None = None,
           extracts: DataFrame | None = None, instances: DataFrame | None = None,
-          out: JobOutputs | None = None) -> di.Deidentification:
+          out: JobOutputs | None = None, salts: DataFrame | None = None) -> di.Deidentification:
     if out is None:
         _, out = _run(spark, "deidentification")
     return di.Deidentification(
@@ -573,7 +573,7 @@ def _deid(spark: SparkSession, t: Tables, images: DataFrame | None = None,
         tag_rules=t.tag_rules,
         images=images if images is not None else t.images,
         extracts=extracts if extracts is not None else t.extracts,
-        salts=demo_salts(t.project_policies),
+        salts=salts if salts is not None else demo_salts(t.project_policies),
         secrets=DEMO_SECRETS,
     )
 
@@ -814,15 +814,16 @@ def run_deidentification(d: di.Deidentification, store: LedgerStore, out: JobOut
     new_values = dd.released_value_texts(F.col("vals"), F.col("new_uid")).alias("vals")
     public.write(
         "headers",
-        d.released_elements.select("project_name", "new_sop_uid", "path", "tag", "vr", new_values),
+        d.released_elements.select("project_name", "new_sop_uid", "path", "tag", "vr", new_values, "bytes"),
         partition_by=["project_name"],
     )
     released = status.where(F.col("status") == di.RELEASED).select("project_name", "sop_uid")
     new_keys = d.released_elements.select("project_name", "sop_uid", "new_sop_uid").distinct()
+    masking = d.policies.where("mask_pixels").select("project_name")
     public.write(
         "pixels",
         d.masked_pixels.where(F.col("status") == "masked")
-        .join(released.join(new_keys, ["project_name", "sop_uid"]), "sop_uid")
+        .join(released.join(masking, "project_name", "left_semi").join(new_keys, ["project_name", "sop_uid"]), "sop_uid")
         .select("project_name", "new_sop_uid", "masked_sum", "pixel_data"),
     )
     return status
@@ -891,12 +892,12 @@ def stream_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _release(spark: SparkSession, t: Tables, requests: DataFrame, requests_path: str,
-             store: LedgerStore, root: str, out: JobOutputs) -> DataFrame:
+             store: LedgerStore, root: str, out: JobOutputs, salts: DataFrame | None = None) -> DataFrame:
     """Fetch, de-identify, route and export once; returns the ledger rows newly exported."""
     fetch = sr.stream_requests(spark, requests_path, t.dicom_instances, root + "/fetch")
     instances = t.dicom_instances.unionByName(rl.fetched_copies(fetch, t.dicom_instances))
     images0, extracts0 = store.tables()
-    d = _deid(spark, t, images0, extracts0, instances=instances, out=out)
+    d = _deid(spark, t, images0, extracts0, instances=instances, out=out, salts=salts)
     d.requests = requests
     status = run_deidentification(d, store, out)
     routes = out.write("routes", rl.route_exports(rl.export_units(status), t.project_policies))
@@ -962,6 +963,44 @@ def retry_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rounds, "round int, n_pending bigint, n_exported bigint")
 
 
+def extract_omop_project(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """A project's whole run from its OMOP extract to the linked release; one row per linked procedure.
+
+    Studies new to the ledger are registered, pending ones are fetched, de-identified and delivered, and
+    the extract goes out with a linker to everything exported so far. ``newly_exported`` tells what this
+    run added. Ledger, salts and extracts stay in ``work_dir``: a later run there goes on from them,
+    exports only what is still pending and replaces the linker. Without ``work_dir`` a new one is begun.
+    """
+    t = Tables(spark, tables_dir)
+    work = (work_dir or new_run_dir(spark, "extract_omop_project")).rstrip("/")
+    root = f"{work}/runs/{len(list_names(spark, work + '/runs')) + 1:06d}"
+    out = JobOutputs(spark, root + "/outputs")
+    store = _store(spark, t, work)
+    extract = read_omop_extract(spark, tables_dir)
+    salts = sl.ensure_salts(t.project_policies, work + "/salts").select("project_name", "salt")
+    pending = pop.populate_from_omop(extract, store, out, work + "/exports")
+    requests = out.write("first_attempts", pop.requests_for_round(pending, 1))
+    outcome = _release(spark, t, requests, out.path("first_attempts"), store, root, out, salts)
+    ledger = store.view()
+    linker = ex.export_patient_data(extract, ledger, t.project_policies, work + "/exports", root + "/delivery", out)
+    added = (
+        ledger.join(outcome.where("newly_exported").select("image_id"), "image_id", "left_semi")
+        .select("pseudo_study_uid").distinct().withColumn("_new", F.lit(True))
+    )
+    return linker.join(added, "pseudo_study_uid", "left").select(
+        "procedure_occurrence_id", "pseudo_study_uid", F.col("_new").isNotNull().alias("newly_exported")
+    )
+
+
+def explain_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each requested study ended: released, held back and why, or not there."""
+    t = Tables(spark, tables_dir)
+    d = _deid(spark, t)
+    return rp.explain_requests(
+        t.study_requests, d.cached, ar.resolve_archive(t.study_requests, t.dicom_instances), t.project_policies, d.status
+    )
+
+
 def extraction_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per project: cohort, registered, exported, pending and not-found counts, and policy."""
     t = Tables(spark, tables_dir)

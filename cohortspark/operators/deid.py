@@ -84,6 +84,7 @@ def annotate(elements: Column, rules: Column) -> Column:
             e["tag"].alias("tag"),
             e["vr"].alias("vr"),
             e["vals"].alias("vals"),
+            e["bytes"].alias("bytes"),
             op.alias("op"),
             act.alias("act"),
         )
@@ -113,6 +114,7 @@ def element_rows(annotated: DataFrame, keep: list[str]) -> DataFrame:
         "e.tag",
         "e.vr",
         F.col("e.vals").alias("source_vals"),
+        F.col("e.bytes").alias("source_bytes"),
         "e.op",
         "e.act",
     )
@@ -121,7 +123,9 @@ def element_rows(annotated: DataFrame, keep: list[str]) -> DataFrame:
 def apply_actions(
     rows: DataFrame, secrets: HashSecrets, custom: CustomActions | None = None
 ) -> DataFrame:
-    """New ``vals`` and ``new_uid`` for element rows carrying a per-project ``salt`` column.
+    """New ``vals``, ``bytes`` and ``new_uid`` for element rows carrying a per-project ``salt`` column.
+
+    Binary values go on only where the operation is to keep them.
 
     ``replace_UID`` on VR UI gives null ``vals`` and the new UID of the first value; ``secure-hash``
     hashes every value (null when the instance is skipped); custom operations apply the caller's
@@ -141,7 +145,8 @@ def apply_actions(
     )
     for name, fn in (custom or {}).items():
         new_vals = new_vals.when(act == name, fn(vals))
-    return out.withColumn("vals", new_vals).drop("_hashed")
+    new_bytes = F.when(act == "keep", F.col("source_bytes"))
+    return out.withColumns({"vals": new_vals, "bytes": new_bytes}).drop("_hashed", "source_bytes")
 
 
 def released_value_texts(vals: Column, new_uid: Column) -> Column:

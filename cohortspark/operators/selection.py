@@ -130,23 +130,28 @@ def requested_pairs(requests: DataFrame, cached: DataFrame) -> DataFrame:
     )
 
 
-def requested_by_project(requests: DataFrame, cached: DataFrame, stage=None) -> DataFrame:
-    """Per ``(project_name, sop_uid)`` of matched cached instances: ``requested`` when any request
-    of that project keeps it.
-
-    Requests are first reduced to their project and study (and the set of listed series), so many
-    requests for one large study never multiply its instances. ``stage(name, df)``, when given,
-    materialises the small per-request match table that two branches reuse.
-    """
+def matched_studies(requests: DataFrame, cached: DataFrame) -> DataFrame:
+    """Each distinct request with the cached studies it matches, its project and its list of series."""
     reqs = _request_ids(distinct_requests(requests), with_series=True).withColumn(
         "_store", F.lit("cache")
     )
     hits = _first_step(_tier_hits(reqs.drop("_series"), cached, None))
-    matched = (
+    return (
         hits.select(*REQUEST_KEY, "study_uid")
         .distinct()
         .join(reqs.select(*REQUEST_KEY, "_series", "project_name"), REQUEST_KEY)
     )
+
+
+def requested_by_project(requests: DataFrame, cached: DataFrame, stage=None) -> DataFrame:
+    """Per ``(project_name, sop_uid)`` of matched cached instances: ``requested`` when any request
+    of that project keeps it.
+
+    Requests are first reduced to their project and study (and the set of listed series), so many
+    requests for one large study never multiply its instances. ``stage(name, df)``, when given,
+    materialises the small per-request match table that two branches reuse.
+    """
+    matched = matched_studies(requests, cached)
     if stage is not None:
         matched = stage("matched_requests", matched)
     whole = matched.groupBy("project_name", "study_uid").agg(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.dicom import tag_hex
+from cohortspark.plans.outputs import JobOutputs
+from cohortspark.workspace import new_run_dir
 
 KNOWN_OPS = ("keep", "replace", "replace_UID", "secure-hash", "delete")
 
@@ -81,6 +83,10 @@ def attach_rules(
     maps = rule_maps(merge_tag_rules(rules, source.select("manufacturer"))).withColumnsRenamed(
         {"project_name": "_rp", "manufacturer": "_rm"}
     )
+    # Read back from storage the maps have a known size. While they are small, Spark sends them to the
+    # headers instead of moving the headers.
+    spark = instances.sparkSession
+    maps = JobOutputs(spark, new_run_dir(spark, "rules")).stage("rule_maps", maps.coalesce(1))
     j = instances.join(
         maps,
         (F.col("project_name") == F.col("_rp")) & F.col("manufacturer").eqNullSafe(F.col("_rm")),

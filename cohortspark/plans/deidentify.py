@@ -98,7 +98,7 @@ class Deidentification:
     @cached_property
     def cached(self) -> DataFrame:
         """The current cache catalog without headers: what selection and later steps look up."""
-        slim = cached_instances(self.instances).select(*SELECTION_COLUMNS, "sop_class_uid")
+        slim = cached_instances(self.instances).select(*SELECTION_COLUMNS, "sop_class_uid", "transfer_syntax")
         return self._stage("cached", slim)
 
     @cached_property

@@ -5,6 +5,7 @@ Layout under the export root, per project slug and extract-time slug::
     <root>/<project>/all_extracts/<time>/omop/public/<table>/       public tables only
     <root>/<project>/all_extracts/<time>/radiology/IMAGE_LINKER.parquet
     <root>/<project>/latest                                         names the last extract published
+    <root>/<project>/superseded/<time>/<number>                     earlier linkers
 
 Private link tables are never published. Delivery copies every ``*.parquet`` file of the extract to
 ``<delivery>/<project>/<time>/parquet/<relative path>`` (``ftps``) or into one ``<time>.zip`` (``tre``);
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators.ledger import build_linker, exported_studies
 from cohortspark.sources.files import ZipWriter, write_bytes
 from cohortspark.sources.omop import OmopExtract, join_omop_cohort
-from cohortspark.workspace import list_names, path_exists, read_text, write_text
+from cohortspark.workspace import list_names, read_text, write_into_place, write_text
 
 PUBLIC_TABLES = {"procedure_occurrence": lambda e: e.procedures}
 TABLE_DESTINATIONS = {"none", "ftps", "tre"}
@@ -46,8 +47,7 @@ def publish_public_extract(extract: OmopExtract, export_root: str) -> DataFrame:
     rows = []
     for name, table in PUBLIC_TABLES.items():
         path = f"{target}/omop/public/{name}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            table(extract).write.parquet(path)
+        write_into_place(table(extract), path)
         rows.append((project, when, name, spark.read.parquet(path).count()))
     mark_latest(spark, export_root, project, when)
     return spark.createDataFrame(
@@ -80,9 +80,12 @@ def linker_for_extract(extract: OmopExtract, ledger: DataFrame) -> DataFrame:
     return build_linker(cohort, exported)
 
 
-def write_linker(linker: DataFrame, target_extract_dir: str) -> str:
+def write_linker(linker: DataFrame, target_extract_dir: str, superseded: str) -> str:
+    """Write the linker inside the extract. An earlier one moves to ``superseded``, outside the extract,
+    under a number, so a later delivery carries only the new one."""
     path = f"{target_extract_dir.rstrip('/')}/radiology/IMAGE_LINKER.parquet"
-    linker.write.parquet(path)
+    number = len(list_names(linker.sparkSession, superseded)) + 1
+    write_into_place(linker, path, f"{superseded}/{number:06d}")
     return path
 
 
@@ -181,7 +184,7 @@ def export_patient_data(
     project, when = extract.project_slug(), extract.extract_slug()
     publish_public_extract(extract, export_root)
     target = extract_dir(export_root, project, when)
-    path = write_linker(linker_for_extract(extract, ledger), target)
+    path = write_linker(linker_for_extract(extract, ledger), target, f"{export_root.rstrip('/')}/{project}/superseded/{when}")
     dest = policies.where(F.col("project_name") == project).select("table_destination").limit(2).collect()
     if len(dest) != 1:
         raise DeliveryError(f"project {project!r} has no single policy")

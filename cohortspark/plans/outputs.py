@@ -21,7 +21,8 @@ class JobOutputs:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return self.read(name)
+        # A partitioned table without rows has no file to take a schema from.
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise an intermediate result that several outputs reuse, cutting its lineage so it is

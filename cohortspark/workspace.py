@@ -83,3 +83,25 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def write_into_place(df, path: str, aside: str | None = None) -> None:
+    """Write ``df`` as Parquet to a new folder beside ``path`` and move it there once it is whole, so
+    ``path`` never holds half a table. What was there before is kept, moved to ``aside``; without
+    ``aside`` an existing table stays as it is and nothing is written."""
+    spark = df.sparkSession
+    old = path_exists(spark, path)
+    if old and aside is None:
+        return
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    new = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(new)
+    fs, target = _fs(spark, path)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if old:
+        kept = to_path(aside)
+        fs.mkdirs(kept.getParent())
+        if not fs.rename(target, kept):
+            raise FileExistsError(f"{path} cannot be moved to {aside}")
+    if not fs.rename(to_path(new), target):
+        raise FileExistsError(f"{path} is being written by another job")
