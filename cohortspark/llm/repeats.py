@@ -84,21 +84,13 @@ class _Stretches:
         return last > np.searchsorted(twice, self.first, side="right")
 
 
-def _count(batches):
-    """How often each fingerprint occurs, at different places."""
-    for batch in slices(batches, 1 << 20):
-        grams = _hashes(np.frombuffer(utf8(batch["text"])[0], np.uint8), GRAM)[GRAM]
-        prints, n = np.unique(grams[_chosen(grams, _running(np.minimum, grams))], return_counts=True)
-        yield pa.RecordBatch.from_pydict({"print": pa.array(prints.view(np.int64)), "n": pa.array(n)})
-
-
 def _place_hash(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     return mix(doc.view(np.uint64) * _FACTORS[0] + start.view(np.uint64) * _FACTORS[1])
 
 
 def _places(batches):
     for batch in batches:
-        hashes = _place_hash(batch["doc"].to_numpy().copy(), batch["start"].to_numpy().copy())
+        hashes = _place_hash(batch["doc"].to_numpy().copy(), batch["start"].to_numpy().astype(np.int64))
         yield pa.RecordBatch.from_pydict({"key": pa.array(hashes.view(np.int64))})
 
 
@@ -124,24 +116,45 @@ def _known(bits: bytes, keys: np.ndarray) -> np.ndarray:
     return np.frombuffer(bits, np.uint8)[slot >> 3] << (slot & 7).astype(np.uint8) & 128 != 0
 
 
-def _listed(prints: bytes):
+def _new_texts(batches, texts: bytes):
+    """The batches, cut small, without texts that an earlier row has. ``texts`` knows the rows to keep; one
+    that it lets through by chance only adds work."""
+    for batch in batches:
+        doc = batch["doc_id"].cast(pa.int64()).to_numpy()
+        yield from slices([batch.filter(pa.array(_known(texts, _place_hash(doc.copy(), np.zeros_like(doc)))))], 1 << 20)
+
+
+def _count(texts: bytes):
+    """How often each fingerprint occurs, at different places."""
+
+    def run(batches):
+        for batch in _new_texts(batches, texts):
+            grams = _hashes(np.frombuffer(utf8(batch["text"])[0], np.uint8), GRAM)[GRAM]
+            prints, n = np.unique(grams[_chosen(grams, _running(np.minimum, grams))], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"print": pa.array(prints.view(np.int64)), "n": pa.array(n)})
+
+    return run
+
+
+def _listed(texts: bytes, prints: bytes):
     """The runs whose fingerprint occurs again, by the hash of their bytes."""
 
     def run(batches):
-        for batch in slices(batches, 1 << 20):
+        for batch in _new_texts(batches, texts):
             runs = _Stretches(batch)
             runs.keep(_known(prints, runs.prints))
-            columns = [runs.prints.view(np.int64), runs.digests().view(np.int64), runs.doc, runs.start, runs.count, runs.inner()]
+            place = [runs.doc, runs.start.astype(np.int32), runs.count.astype(np.int32)]
+            columns = [runs.prints.view(np.int64), runs.digests().view(np.int64), *place, runs.inner()]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["print", "whole", "doc", "start", "count", "inner"])
 
     return run
 
 
-def _taken(places: bytes):
+def _taken(texts: bytes, places: bytes):
     """The runs at the given places, with their bytes."""
 
     def run(batches):
-        for batch in slices(batches, 1 << 20):
+        for batch in _new_texts(batches, texts):
             runs = _Stretches(batch)
             runs.keep(_known(places, _place_hash(runs.doc, runs.start)))
             size = runs.count + LENGTH - 1
@@ -218,17 +231,21 @@ def _cut(batches):
         )
 
 
-def _not_first(rows: DataFrame, key: list[str], size: Column) -> DataFrame:
-    """What ``rows`` (``doc``, ``start``) that share ``key`` cover, but for the first place of each."""
-    groups = rows.groupBy(*key).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+def _firsts(rows: DataFrame, key: list[str], *more: Column) -> DataFrame:
+    """The first place (``doc``, ``start``) of each ``key``, and how many ``rows`` have it."""
+    return rows.groupBy(*key).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"), *more)
+
+
+def _not_first(rows: DataFrame, firsts: DataFrame, key: list[str], size: Column) -> DataFrame:
+    """What ``rows`` that share ``key`` cover, but for the first place of each."""
     return (
-        join_groups(rows, groups, key, "n", "start")
+        join_groups(rows, firsts.where("n > 1").select(*key, "first", "n"), key, "n", "doc")
         .where(F.struct("doc", "start") > F.col("first"))
-        .select(F.col("doc").alias("doc_id"), F.col("start").alias("begin"), (F.col("start") + size).alias("end"))
+        .select(F.col("doc").alias("doc_id"), F.col("start").cast("long").alias("begin"), (F.col("start") + size).cast("long").alias("end"))
     )
 
 
-def cut_repeats(docs: DataFrame, runs_per_task: int = 20_000, share: int = HOT_SHARE) -> DataFrame:
+def cut_repeats(docs: DataFrame, runs_per_task: int = 50_000, share: int = HOT_SHARE) -> DataFrame:
     """``doc_id``, ``n_removed``, ``removed`` (begin and end in bytes) and ``kept`` for each row of ``docs``.
 
     A byte goes if a string of 100 bytes that covers it also starts earlier: in a smaller ``doc_id``,
@@ -237,28 +254,36 @@ def cut_repeats(docs: DataFrame, runs_per_task: int = 20_000, share: int = HOT_S
     come out alike. Rows without one keep their whole text, and their strings don't count. Null texts are
     empty; an empty table gives an empty result.
 
-    Equal strings have equal fingerprints, so texts fall into runs of strings with one fingerprint, and
+    Of equal texts all but the first go whole. In the others, equal strings have equal fingerprints, so texts fall into runs of strings with one fingerprint, and
     only fingerprints that occur again matter. Of runs with the same bytes all but the first go whole.
     What is left are different runs that share a fingerprint; their bytes are read again and compared
-    string by string. Where more than one in ``share`` of them have the same fingerprint, their strings
-    are dealt out one by one instead, so no task gets all runs around a common passage.
+    string by string, some ``runs_per_task`` together. Where a fingerprint alone has more runs than that and
+    one in ``share`` of them all, their strings are dealt out one by one instead, so no task gets all runs
+    around a common passage.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    again = known.select("text").mapInArrow(_count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
+    text, same_text = F.coalesce("text", F.lit("")), ["one", "two", "size"]
+    digests = known.select(
+        F.col("doc_id").cast("long").alias("doc"), F.lit(0).alias("start"),
+        F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"), F.octet_length(text).alias("size"),
+    )
+    digests = stage(digests.where(F.col("size") >= LENGTH), "text_digests")
+    first_texts = stage(_firsts(digests, same_text), "first_texts")
+    whole_texts = _not_first(digests, first_texts, same_text, F.col("size"))
+    texts = _filter(first_texts.select("first.*").mapInArrow(_places, "key long"))
+    again = known.mapInArrow(_count(texts), "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
     prints = _filter(again.where("n > 1").select(F.col("print").alias("key")))
     listed = stage(
-        known.mapInArrow(_listed(prints), "print long, whole long, doc long, start long, count long, inner boolean"), "repeated_runs"
-    )
-    copies = _not_first(listed, ["print", "whole"], F.col("count") + LENGTH - 1)
-    distinct = stage(
-        listed.groupBy("print", "whole").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("inner").alias("inner")), "distinct_runs"
+        known.mapInArrow(_listed(texts, prints), "print long, whole long, doc long, start int, count int, inner boolean"), "repeated_runs"
     )
-    shared = distinct.groupBy("print").agg(F.count("*").alias("n"), F.max("inner").alias("_any")).where("n > 1 OR _any")
-    open_runs = join_groups(distinct, shared, ["print"], "n", "whole").where("n IS NOT NULL")
+    distinct = stage(_firsts(listed, ["print", "whole"], F.max("inner").alias("inner")), "distinct_runs")
+    copies = _not_first(listed.drop("inner"), distinct, ["print", "whole"], F.col("count") + LENGTH - 1)
+    shared = distinct.groupBy("print").agg(F.count("*").alias("runs"), F.max("inner").alias("_any")).where("runs > 1 OR _any")
+    open_runs = join_groups(distinct.select("print", "whole", "first"), shared, ["print"], "runs", "whole").where("runs IS NOT NULL")
     places = _filter(open_runs.select("first.*").mapInArrow(_places, "key long"))
-    runs = stage(known.mapInArrow(_taken(places), "print long, doc long, start long, bytes binary"), "open_runs")
+    runs = stage(known.mapInArrow(_taken(texts, places), "print long, doc long, start long, bytes binary"), "open_runs")
     total = runs.count()
-    common = runs.groupBy("print").count().where(F.col("count") * share > total + share * runs_per_task / 10).select("print")
+    common = runs.groupBy("print").count().where(F.col("count") > runs_per_task + total / share).select("print")
     tasks = total // runs_per_task + 1
     few = (
         runs.join(F.broadcast(common), "print", "left_anti")
@@ -266,8 +291,9 @@ def cut_repeats(docs: DataFrame, runs_per_task: int = 20_000, share: int = HOT_S
         .applyInArrow(_later, "doc_id long, begin long, end long")
     )
     strings = runs.join(F.broadcast(common), "print").mapInArrow(_exploded, "print long, string long, doc long, start long")
-    many = _not_first(stage(strings, "common_strings"), ["print", "string"], F.lit(LENGTH))
-    later = copies.unionByName(few).unionByName(many)
+    strings = stage(strings, "common_strings")
+    many = _not_first(strings, _firsts(strings, ["print", "string"]), ["print", "string"], F.lit(LENGTH))
+    later = whole_texts.unionByName(copies).unionByName(few).unionByName(many)
     gone = stage(later.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("gone")), "repeats")
     id_type = dict(docs.dtypes)["doc_id"]
     return (
