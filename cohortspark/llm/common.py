@@ -13,11 +13,11 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HOT_SHARE = 1000
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: it is computed once, and losing an
     executor later loses nothing."""
     path = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

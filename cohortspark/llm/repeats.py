@@ -119,9 +119,9 @@ def _known(bits: bytes, keys: np.ndarray) -> np.ndarray:
 def _new_texts(batches, texts: bytes):
     """The batches, cut small, without texts that an earlier row has. ``texts`` knows the rows to keep; one
     that it lets through by chance only adds work."""
-    for batch in batches:
+    for batch in slices(batches, 1 << 20):
         doc = batch["doc_id"].cast(pa.int64()).to_numpy()
-        yield from slices([batch.filter(pa.array(_known(texts, _place_hash(doc.copy(), np.zeros_like(doc)))))], 1 << 20)
+        yield batch.filter(pa.array(_known(texts, _place_hash(doc.copy(), np.zeros_like(doc)))))
 
 
 def _count(texts: bytes):
@@ -245,7 +245,7 @@ def _not_first(rows: DataFrame, firsts: DataFrame, key: list[str], size: Column)
     )
 
 
-def cut_repeats(docs: DataFrame, runs_per_task: int = 50_000, share: int = HOT_SHARE) -> DataFrame:
+def cut_repeats(docs: DataFrame, runs_per_task: int = 10_000, share: int = HOT_SHARE) -> DataFrame:
     """``doc_id``, ``n_removed``, ``removed`` (begin and end in bytes) and ``kept`` for each row of ``docs``.
 
     A byte goes if a string of 100 bytes that covers it also starts earlier: in a smaller ``doc_id``,
@@ -274,14 +274,14 @@ def cut_repeats(docs: DataFrame, runs_per_task: int = 50_000, share: int = HOT_S
     again = known.mapInArrow(_count(texts), "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
     prints = _filter(again.where("n > 1").select(F.col("print").alias("key")))
     listed = stage(
-        known.mapInArrow(_listed(texts, prints), "print long, whole long, doc long, start int, count int, inner boolean"), "repeated_runs"
+        known.mapInArrow(_listed(texts, prints), "print long, whole long, doc long, start int, count int, inner boolean"), "repeated_runs", "zstd"
     )
-    distinct = stage(_firsts(listed, ["print", "whole"], F.max("inner").alias("inner")), "distinct_runs")
+    distinct = stage(_firsts(listed, ["print", "whole"], F.max("inner").alias("inner")), "distinct_runs", "zstd")
     copies = _not_first(listed.drop("inner"), distinct, ["print", "whole"], F.col("count") + LENGTH - 1)
     shared = distinct.groupBy("print").agg(F.count("*").alias("runs"), F.max("inner").alias("_any")).where("runs > 1 OR _any")
     open_runs = join_groups(distinct.select("print", "whole", "first"), shared, ["print"], "runs", "whole").where("runs IS NOT NULL")
     places = _filter(open_runs.select("first.*").mapInArrow(_places, "key long"))
-    runs = stage(known.mapInArrow(_taken(texts, places), "print long, doc long, start long, bytes binary"), "open_runs")
+    runs = stage(known.mapInArrow(_taken(texts, places), "print long, doc long, start long, bytes binary"), "open_runs", "zstd")
     total = runs.count()
     common = runs.groupBy("print").count().where(F.col("count") > runs_per_task + total / share).select("print")
     tasks = total // runs_per_task + 1
