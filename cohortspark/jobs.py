@@ -57,6 +57,14 @@ def _run(spark: SparkSession, name: str) -> tuple[str, JobOutputs]:
     return root, JobOutputs(spark, root + "/outputs")
 
 
+def _next_run(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str, JobOutputs]:
+    """The work folder of a job that later runs continue, and this run's own folder and outputs in it.
+    Without ``work_dir`` a new one is begun."""
+    work = (work_dir or new_run_dir(spark, name)).rstrip("/")
+    root = f"{work}/runs/{len(list_names(spark, work + '/runs')) + 1:06d}"
+    return work, root, JobOutputs(spark, root + "/outputs")
+
+
 def _store(spark: SparkSession, t: Tables, root: str) -> LedgerStore:
     return LedgerStore(spark, root + "/ledger", t.images, t.extracts)
 
@@ -229,14 +237,15 @@ def keyed_hash_hmac(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hashed_mrns(Tables(spark, tables_dir), "hmac-sha256")
 
 
-def ensure_salts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cohort and policy project with its salt; missing salts minted and stored first."""
+def ensure_salts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every cohort and policy project with its salt; missing salts minted and stored first. Later runs
+    in the same ``work_dir`` find them there."""
     t = Tables(spark, tables_dir)
     projects = t.cohort_lines.select(text.trim_ws("project_name").alias("project_name")).unionByName(
         t.project_policies.select("project_name")
     )
-    root, _ = _run(spark, "ensure_salts")
-    return sl.ensure_salts(projects, root + "/salts", 16)
+    work = (work_dir or new_run_dir(spark, "ensure_salts")).rstrip("/")
+    return sl.ensure_salts(projects, work + "/salts", 16)
 
 
 # ---------------------------------------------------------------- ledger
@@ -875,65 +884,70 @@ def release_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streams and whole jobs
 
 
-def stream_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming fetch job over the request queue: the instances to copy into the cache."""
+def stream_requests(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The streaming fetch job over the request queue: the instances to copy into the cache. A later run
+    in the same ``work_dir`` reads only requests that arrived since and adds to the same list."""
     t = Tables(spark, tables_dir)
-    root, _ = _run(spark, "stream_requests")
-    return sr.stream_requests(spark, f"{tables_dir}/study_requests.parquet", t.dicom_instances, root)
+    work = (work_dir or new_run_dir(spark, "stream_requests")).rstrip("/")
+    return sr.stream_requests(spark, f"{tables_dir}/study_requests.parquet", t.dicom_instances, work)
 
 
-def stream_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The streaming header audit over arriving instance rows."""
+def stream_header_audit(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The streaming header audit over arriving instance rows. A later run in the same ``work_dir``
+    audits only rows that arrived since."""
     t = Tables(spark, tables_dir)
-    root, _ = _run(spark, "stream_header_audit")
+    work = (work_dir or new_run_dir(spark, "stream_header_audit")).rstrip("/")
     return sa.stream_header_audit(
-        spark, f"{tables_dir}/dicom_instances.parquet", t.dicom_instances.schema, root
+        spark, f"{tables_dir}/dicom_instances.parquet", t.dicom_instances.schema, work
     )
 
 
-def _release(spark: SparkSession, t: Tables, requests: DataFrame, requests_path: str,
-             store: LedgerStore, root: str, out: JobOutputs, salts: DataFrame | None = None) -> DataFrame:
-    """Fetch, de-identify, route and export once; returns the ledger rows newly exported."""
-    fetch = sr.stream_requests(spark, requests_path, t.dicom_instances, root + "/fetch")
+def _export(spark: SparkSession, t: Tables, d: di.Deidentification, status: DataFrame,
+            store: LedgerStore, streams: str, out: JobOutputs) -> DataFrame:
+    """Queue the released studies behind those of earlier runs and deliver what the stream under
+    ``streams`` has not delivered yet."""
+    routes = out.write("routes", rl.route_exports(rl.export_units(status), t.project_policies))
+    routes.write.mode("append").parquet(streams + "/routes")
+
+    def deliver(units: DataFrame, batch_id: int) -> None:
+        rl.write_study_archives(d, units, streams + "/delivery", out.path(f"delivered/batch={batch_id}"))
+
+    return se_.stream_export_once(spark, streams + "/routes", routes.schema, store, deliver, streams + "/export")
+
+
+def _release(spark: SparkSession, t: Tables, requests: DataFrame, requests_path: str, store: LedgerStore,
+             streams: str, out: JobOutputs, salts: DataFrame | None = None) -> DataFrame:
+    """Fetch, de-identify, route and export once; returns the ledger rows newly exported. The fetch and
+    export streams keep their place under ``streams``."""
+    fetch = sr.stream_requests(spark, requests_path, t.dicom_instances, streams + "/fetch")
     instances = t.dicom_instances.unionByName(rl.fetched_copies(fetch, t.dicom_instances))
     images0, extracts0 = store.tables()
     d = _deid(spark, t, images0, extracts0, instances=instances, out=out, salts=salts)
     d.requests = requests
     status = run_deidentification(d, store, out)
-    routes = out.write("routes", rl.route_exports(rl.export_units(status), t.project_policies))
-
-    def deliver(units: DataFrame, batch_id: int) -> None:
-        rl.write_study_archives(d, units, root + "/delivery", out.path(f"delivered/batch={batch_id}"))
-
-    se_.stream_export_once(spark, out.path("routes"), routes.schema, store, deliver, root + "/export")
+    _export(spark, t, d, status, store, streams, out)
     after_images, after_extracts = store.tables()
     return rl.newly_exported(
         lg.read_ledger(images0, extracts0), lg.read_ledger(after_images, after_extracts)
     )
 
 
-def release_requested_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole request-to-release job: fetch, de-identify, deliver and mark the ledger."""
+def release_requested_studies(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The whole request-to-release job: fetch, de-identify, deliver and mark the ledger. A later run in
+    the same ``work_dir`` goes on from its ledger and streams and exports only what is new."""
     t = Tables(spark, tables_dir)
-    root, out = _run(spark, "release_requested_studies")
-    store = _store(spark, t, root)
-    return _release(spark, t, t.study_requests, f"{tables_dir}/study_requests.parquet", store, root, out)
+    work, _, out = _next_run(spark, "release_requested_studies", work_dir)
+    requests_path = f"{tables_dir}/study_requests.parquet"
+    return _release(spark, t, t.study_requests, requests_path, _store(spark, t, work), work, out)
 
 
-def stream_export_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming export of routed studies, each once per project."""
+def stream_export_once(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streaming export of routed studies, each once per project, over all runs in ``work_dir``."""
     t = Tables(spark, tables_dir)
-    root, out = _run(spark, "stream_export_once")
-    store = _store(spark, t, root)
-    images0, extracts0 = store.tables()
-    d = _deid(spark, t, images0, extracts0, out=out)
-    status = run_deidentification(d, store, out)
-    routes = out.write("routes", rl.route_exports(rl.export_units(status), t.project_policies))
-
-    def deliver(units: DataFrame, batch_id: int) -> None:
-        rl.write_study_archives(d, units, root + "/delivery", out.path(f"delivered/batch={batch_id}"))
-
-    return se_.stream_export_once(spark, out.path("routes"), routes.schema, store, deliver, root + "/export")
+    work, _, out = _next_run(spark, "stream_export_once", work_dir)
+    store = _store(spark, t, work)
+    d = _deid(spark, t, *store.tables(), out=out)
+    return _export(spark, t, d, run_deidentification(d, store, out), store, work, out)
 
 
 def retry_until_stable(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -972,9 +986,7 @@ def extract_omop_project(spark: SparkSession, tables_dir: str, work_dir: str | N
     exports only what is still pending and replaces the linker. Without ``work_dir`` a new one is begun.
     """
     t = Tables(spark, tables_dir)
-    work = (work_dir or new_run_dir(spark, "extract_omop_project")).rstrip("/")
-    root = f"{work}/runs/{len(list_names(spark, work + '/runs')) + 1:06d}"
-    out = JobOutputs(spark, root + "/outputs")
+    work, root, out = _next_run(spark, "extract_omop_project", work_dir)
     store = _store(spark, t, work)
     extract = read_omop_extract(spark, tables_dir)
     salts = sl.ensure_salts(t.project_policies, work + "/salts").select("project_name", "salt")

@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.operators.ledger import build_linker, exported_studies
-from cohortspark.sources.files import ZipWriter, write_bytes
+from cohortspark.sources.files import ZipWriter, copy_file
 from cohortspark.sources.omop import OmopExtract, join_omop_cohort
 from cohortspark.workspace import list_names, read_text, write_into_place, write_text
 
 PUBLIC_TABLES = {"procedure_occurrence": lambda e: e.procedures}
 TABLE_DESTINATIONS = {"none", "ftps", "tre"}
 IMAGE_ONLY_DESTINATIONS = {"dicomweb", "xnat"}
+#: Tasks that copy table files at the same time, at most.
+MOST_COPIERS = 1000
 
 
 class DeliveryError(ValueError):
@@ -89,15 +91,6 @@ def write_linker(linker: DataFrame, target_extract_dir: str, superseded: str) ->
     return path
 
 
-def _copy_files(rows: pd.DataFrame, base: str, target: str) -> list[str]:
-    written = []
-    for path, content in zip(rows["path"], rows["content"]):
-        rel = _relative(path, base)
-        write_bytes(f"{target}/{rel}", bytes(content))
-        written.append(rel)
-    return written
-
-
 def _relative(path: str, base: str) -> str:
     base_tail = base.split(":", 1)[-1].rstrip("/").lstrip("/")
     p = path.split(":", 1)[-1].lstrip("/")
@@ -117,7 +110,8 @@ def deliver_tables(
     manifest_path: str,
 ) -> DataFrame:
     """Deliver every ``*.parquet`` file under ``source_dir``; returns ``(relative_path)`` rows,
-    also written to ``manifest_path``."""
+    also written to ``manifest_path``. Spark lists the files; the tasks copy them piece by piece, so a
+    file may be larger than a task's memory."""
     if destination in IMAGE_ONLY_DESTINATIONS:
         raise DeliveryError(f"destination {destination!r} cannot take tables")
     if destination not in TABLE_DESTINATIONS:
@@ -127,7 +121,7 @@ def deliver_tables(
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .load(source_dir)
-        .select("path", "content")
+        .select("path", "length")
     )
     if files.select("path").isEmpty():
         raise DeliveryError(f"no table files to deliver under {source_dir}")
@@ -139,9 +133,14 @@ def deliver_tables(
 
         def copy(batches):
             for b in batches:
-                yield pd.DataFrame({"relative_path": _copy_files(b, base, target)})
-
-        return _run(files.mapInPandas(copy, "relative_path string"), manifest_path)
+                names = [_relative(path, base) for path in b["path"]]
+                for path, size, name in zip(b["path"], b["length"], names, strict=True):
+                    copy_file(path, int(size), f"{target}/{name}")
+                yield pd.DataFrame({"relative_path": names})
+
+        # Small files share a partition when they are listed; copying is dealt out file by file.
+        spread = files.repartition(max(1, min(files.count(), MOST_COPIERS)), "path")
+        return _run(spread.mapInPandas(copy, "relative_path string"), manifest_path)
     zip_path = f"{delivery_root.rstrip('/')}/{project_slug}/{extract_slug}.zip"
 
     def pack(batches):
@@ -150,15 +149,15 @@ def deliver_tables(
         for b in batches:
             if writer is None:
                 writer = ZipWriter(zip_path)
-            for path, content in zip(b["path"], b["content"]):
+            for path, size in zip(b["path"], b["length"], strict=True):
                 rel = _relative(path, base)
-                writer.add(rel, bytes(content))
+                writer.add(rel, path, 0, int(size))
                 names.append(rel)
         if writer is not None:
             writer.close()
         yield pd.DataFrame({"relative_path": names})
 
-    # One archive is one file, so one task writes it, streaming one batch of files at a time.
+    # One archive is one file, so one task writes it; only names reach it, and it reads the files itself.
     return _run(
         files.orderBy("path").coalesce(1).mapInPandas(pack, "relative_path string"), manifest_path
     )

@@ -85,6 +85,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate files. Only for folders that the caller made in this very run,
+    under a name of its own choosing that nothing else can have."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_into_place(df, path: str, aside: str | None = None) -> None:
     """Write ``df`` as Parquet to a new folder beside ``path`` and move it there once it is whole, so
     ``path`` never holds half a table. What was there before is kept, moved to ``aside``; without

@@ -28,6 +28,24 @@ def test_a_second_run_keeps_all_and_exports_nothing_new(spark, sf001):
     assert spark.read.parquet(f"{radiology}/IMAGE_LINKER.parquet").count() == len(second)
 
 
+def test_jobs_continue_in_their_work_folder(spark, sf0001):
+    work = new_run_dir(spark, "lasting")
+    salts = {r.project_name: (r.salt, r.new) for r in jobs.ensure_salts(spark, sf0001, work + "/s").collect()}
+    assert all(new for _, new in salts.values())
+    again = {r.project_name: (r.salt, r.new) for r in jobs.ensure_salts(spark, sf0001, work + "/s").collect()}
+    assert again == {p: (salt, False) for p, (salt, _) in salts.items()}
+
+    assert any(r.newly_exported for r in jobs.release_requested_studies(spark, sf0001, work + "/r").collect())
+    batches = list_names(spark, work + "/r/fetch/fetch_list")
+    assert not any(r.newly_exported for r in jobs.release_requested_studies(spark, sf0001, work + "/r").collect())
+    assert list_names(spark, work + "/r/fetch/fetch_list") == batches
+
+    first = sorted(jobs.stream_export_once(spark, sf0001, work + "/e").collect())
+    archives = {p: list_names(spark, f"{work}/e/delivery/{p}") for p in list_names(spark, work + "/e/delivery")}
+    assert first and sorted(jobs.stream_export_once(spark, sf0001, work + "/e").collect()) == first
+    assert {p: list_names(spark, f"{work}/e/delivery/{p}") for p in archives} == archives
+
+
 def test_every_request_has_the_fate_of_its_instances(spark, sf001):
     t = Tables(spark, sf001)
     got = {(r.project_name, r.message_id): (r.fate, r.n_instances) for r in jobs.explain_requests(spark, sf001).collect()}
