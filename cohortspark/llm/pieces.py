@@ -71,17 +71,25 @@ class PieceVocabulary:
         A forward pass finds the best score of every prefix. The backward search extends partial
         segmentations from the end; with the prefix's best score as its estimate of what is missing,
         which is exact, it finishes complete ones in order and opens no others than it needs.
+
+        Where several score best, the first is the one whose last piece is shortest, and so on backwards.
         """
         size, arcs = len(text), [[] for _ in range(len(text) + 1)]
-        forward = [0.0] + [-math.inf] * size
+        forward, back = [0.0] + [-math.inf] * size, [(0, ())] * (size + 1)
         for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, max(0, end - self.longest) - 1, -1):
                 if found := self.scores.get(text[start:end]):
                     arcs[end].append((start, found[1], (found[0],)))
             if text[end - 1] not in self.scores:
                 raw = text[end - 1].encode()
                 arcs[end].append((end - 1, self.byte_score * len(raw), tuple(self.bytes[b] for b in raw)))
-            forward[end] = max(forward[start] + s for start, s, _ in arcs[end])
+            for start, s, new in arcs[end]:
+                if forward[start] + s > forward[end]:
+                    forward[end], back[end] = forward[start] + s, (start, new)
+        at, first = size, ()
+        while at:
+            at, new = back[at]
+            first = new + first
         done, order = [], count()
         heap = [(-forward[size], next(order), size, 0.0, ())]
         while heap and len(done) < n:
@@ -90,7 +98,7 @@ class PieceVocabulary:
                 done.append((-total, ids))
             for start, s, new in arcs[at]:
                 heapq.heappush(heap, (-(forward[start] + s + behind), next(order), start, s + behind, new + ids))
-        return done
+        return [(forward[size], first), *(found for found in done if found[1] != first)][:n]
 
     def decode(self, ids) -> str:
         """The text of ``ids``; the blank that encoding puts in front is taken off."""
