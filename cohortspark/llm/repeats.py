@@ -267,8 +267,8 @@ def cut_repeats(docs: DataFrame, runs_per_task: int = 10_000, share: int = HOT_S
         F.col("doc_id").cast("long").alias("doc"), F.lit(0).alias("start"),
         F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"), F.octet_length(text).alias("size"),
     )
-    digests = stage(digests.where(F.col("size") >= LENGTH), "text_digests")
-    first_texts = stage(_firsts(digests, same_text), "first_texts")
+    digests = stage(digests.where(F.col("size") >= LENGTH), "text_digests", "zstd")
+    first_texts = stage(_firsts(digests, same_text), "first_texts", "zstd")
     whole_texts = _not_first(digests, first_texts, same_text, F.col("size"))
     texts = _filter(first_texts.select("first.*").mapInArrow(_places, "key long"))
     again = known.mapInArrow(_count(texts), "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
@@ -291,10 +291,10 @@ def cut_repeats(docs: DataFrame, runs_per_task: int = 10_000, share: int = HOT_S
         .applyInArrow(_later, "doc_id long, begin long, end long")
     )
     strings = runs.join(F.broadcast(common), "print").mapInArrow(_exploded, "print long, string long, doc long, start long")
-    strings = stage(strings, "common_strings")
+    strings = stage(strings, "common_strings", "zstd")
     many = _not_first(strings, _firsts(strings, ["print", "string"]), ["print", "string"], F.lit(LENGTH))
     later = whole_texts.unionByName(copies).unionByName(few).unionByName(many)
-    gone = stage(later.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("gone")), "repeats")
+    gone = stage(later.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("gone")), "repeats", "zstd")
     id_type = dict(docs.dtypes)["doc_id"]
     return (
         docs.select("doc_id", "text")
