@@ -32,6 +32,7 @@ from cohortspark.plans import export as ex
 from cohortspark.plans import populate as pop
 from cohortspark.plans import release as rl
 from cohortspark.plans import report as rp
+from cohortspark.plans import reviews as rv
 from cohortspark.streaming import audit as sa
 from cohortspark.streaming import export as se_
 from cohortspark.streaming import requests as sr
@@ -881,6 +882,29 @@ def release_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.release_leak_check(_deid(spark, Tables(spark, tables_dir)))
 
 
+def preview_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each cohort study would get from the archives, and why the rest would be dropped."""
+    t = Tables(spark, tables_dir)
+    return rv.preview_extraction(_csv_keys(t), t.dicom_instances, t.project_policies)
+
+
+def review_tag_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each project's rules do to every header tag, and which tags identify patients."""
+    t = Tables(spark, tables_dir)
+    return rv.review_tag_rules(_cached(t), t.tag_rules, t.dicom_instances.select("manufacturer"))
+
+
+def find_late_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported studies with images that arrived only after their export."""
+    t = Tables(spark, tables_dir)
+    return rv.find_late_instances(_ledger(t), t.dicom_instances, t.project_policies)
+
+
+def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether references between released images still lead to a released image."""
+    return rv.check_references(_deid(spark, Tables(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- streams and whole jobs
 
 

@@ -52,18 +52,20 @@ def manufacturer_verdicts(instances: DataFrame, policies: DataFrame) -> DataFram
     )
 
 
-def with_policy_checks(pairs: DataFrame, instances_manufacturers: DataFrame, policies: DataFrame) -> DataFrame:
+def with_policy_checks(
+    pairs: DataFrame, instances_manufacturers: DataFrame, policies: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Add the policy predicates to ``(project_name, ...instance columns)`` rows.
 
     Adds ``manufacturer_ok``, ``description_ok``, ``number_ok``, ``modality_ok`` and
-    ``min_instances``.
+    ``min_instances``. With ``how="left"`` rows of projects without a policy stay.
     """
     verdicts = manufacturer_verdicts(instances_manufacturers, policies).withColumnsRenamed(
         {"project_name": "_vp", "manufacturer": "_vm"}
     )
     pol = policies.select("project_name", "modalities", "series_filters", "min_instances")
     j = (
-        pairs.join(pol, "project_name")
+        pairs.join(pol, "project_name", how)
         .join(
             verdicts,
             (F.col("project_name") == F.col("_vp")) & F.col("manufacturer").eqNullSafe(F.col("_vm")),
@@ -171,6 +173,23 @@ def requested_by_project(requests: DataFrame, cached: DataFrame, stage=None) ->
     )
 
 
+def too_few_instances() -> Column:
+    """Whether a row's series (``n`` instances) is below the policy's minimum; 1 or less disables it."""
+    least = F.col("min_instances")
+    return F.coalesce((least > 1) & (F.coalesce(F.col("n"), F.lit(0)) < least), F.lit(False))
+
+
+def first_reason() -> Column:
+    """The first reason that drops a row with ``requested``, ``n`` and the policy predicates; else null."""
+    return (
+        F.when(~F.col("requested"), F.lit(NOT_REQUESTED))
+        .when(too_few_instances(), F.lit(TOO_FEW))
+        .when(~F.col("manufacturer_ok"), F.lit(BAD_MANUFACTURER))
+        .when(~F.col("description_ok") | ~F.col("number_ok"), F.lit(BAD_DESCRIPTION_OR_NUMBER))
+        .when(~F.col("modality_ok"), F.concat(F.lit(MODALITY_PREFIX), F.coalesce("modality", F.lit(""))))
+    )
+
+
 def classify(pairs: DataFrame, cached: DataFrame, policies: DataFrame) -> DataFrame:
     """The first failing reason per ``(project_name, sop_uid)`` in the fixed order: not requested,
     too few instances in the series, manufacturer, description or number, modality; else kept."""
@@ -178,15 +197,7 @@ def classify(pairs: DataFrame, cached: DataFrame, policies: DataFrame) -> DataFr
     checked = spread_join(
         with_policy_checks(pairs, cached, policies), sizes, ["study_uid", "series_uid"], "left"
     )
-    too_few = (F.col("min_instances") > 1) & (F.coalesce(F.col("n"), F.lit(0)) < F.col("min_instances"))
-    reason = (
-        F.when(~F.col("requested"), F.lit(NOT_REQUESTED))
-        .when(too_few, F.lit(TOO_FEW))
-        .when(~F.col("manufacturer_ok"), F.lit(BAD_MANUFACTURER))
-        .when(~F.col("description_ok") | ~F.col("number_ok"), F.lit(BAD_DESCRIPTION_OR_NUMBER))
-        .when(~F.col("modality_ok"), F.concat(F.lit(MODALITY_PREFIX), F.coalesce("modality", F.lit(""))))
-    )
-    return checked.withColumn("reason", reason).withColumn("kept", F.col("reason").isNull()).drop(
+    return checked.withColumn("reason", first_reason()).withColumn("kept", F.col("reason").isNull()).drop(
         "n", "min_instances"
     )
 
