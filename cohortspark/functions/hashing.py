@@ -91,32 +91,38 @@ def derived_uid(value: Column, project_salt: Column, secrets: HashSecrets) -> Co
     return keyed_uid(value, project_salt)
 
 
-def hash_array(values: Column, project_salt: Column, secrets: HashSecrets, length: int = 64) -> Column:
-    """Hash every element of an ``array<string>``, keeping order; null arrays stay null."""
-    check_length(length)
-
-    @pandas_udf("array<string>")
-    def keyed_blake2b_array(arrays: pd.Series, salts: pd.Series) -> pd.Series:
-        cache: dict[tuple[str, str], str] = {}
-        out = []
-        for arr, s in zip(arrays, salts):
-            if arr is None or s is None:
-                out.append(None)
-                continue
-            row = []
-            for v in arr:
-                if v is None:
-                    row.append(None)
-                    continue
-                r = cache.get((v, s))
-                if r is None:
-                    r = digest_text(v, s, secrets, length)
-                    cache[(v, s)] = r
-                row.append(r)
-            out.append(row)
-        return pd.Series(out, dtype="object")
-
-    return keyed_blake2b_array(values, project_salt)
+#: What ``hash_lists`` makes of the values of a list; a list starts with one of these.
+UID, DIGEST = "uid", "digest"
+
+
+def hash_lists(lists: Column, project_salt: Column, secrets: HashSecrets) -> Column:
+    """New values for the lists that one row holds, so that a header with many elements is one row to
+    Python. Each list names ``UID`` or ``DIGEST`` and then its values; it comes back with a new UID or a
+    digest for each of them. Nulls stay, as lists and as values."""
+    make = {UID: uid_from_text, DIGEST: digest_text}
+
+    @pandas_udf("array<array<string>>")
+    def keyed_lists(rows: pd.Series, salts: pd.Series) -> pd.Series:
+        known: dict[tuple[str, str, str], str] = {}
+
+        def new(kind: str, value: str | None, salt: str) -> str | None:
+            if value is None:
+                return None
+            if (kind, value, salt) not in known:
+                known[kind, value, salt] = make[kind](value, salt, secrets)
+            return known[kind, value, salt]
+
+        return pd.Series(
+            [
+                None
+                if row is None or salt is None
+                else [None if one is None else [new(one[0], v, salt) for v in one[1:]] for one in row]
+                for row, salt in zip(rows, salts, strict=True)
+            ],
+            dtype="object",
+        )
+
+    return keyed_lists(lists, project_salt)
 
 
 ALGORITHMS = ("blake2b", "hmac-sha256")

@@ -13,8 +13,8 @@ Input rows are ``(project_name, instance columns, elements, _rules)``, ``_rules`
   allowed on VR ``LO`` only, any other VR skips the whole instance); ``delete``.
 
 The allow-list, the operation choice and the dummies are higher-order array functions evaluated in
-the JVM, row by row, with no shuffle. Hashes run in Arrow-batched UDFs on the exploded element rows,
-and only on the rows that need them.
+the JVM, row by row, with no shuffle. Hashes run in an Arrow-batched UDF that gets one row per header
+with only the values to hash, before headers become one row per element.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.functions.hashing import HashSecrets, derived_uid, hash_array
+from cohortspark.functions.hashing import DIGEST, UID, HashSecrets, hash_lists
 from cohortspark.operators.catalog import CACHED_INSTANCES_SQL
 from cohortspark.operators.tagrules import MERGE_TAG_RULES_SQL
 
@@ -104,8 +104,9 @@ def with_annotations(df: DataFrame) -> DataFrame:
     )
 
 
-def element_rows(annotated: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per surviving element: ``keep`` columns plus the element's fields."""
+def element_rows(annotated: DataFrame, keep: list[str], more: list[str] | None = None) -> DataFrame:
+    """One row per surviving element: ``keep`` columns plus the element's fields, and those named in
+    ``more``."""
     return annotated.select(*keep, "_hash_skip", F.explode("_surv").alias("e")).select(
         *keep,
         F.col("_hash_skip").alias("skipped"),
@@ -117,13 +118,15 @@ def element_rows(annotated: DataFrame, keep: list[str]) -> DataFrame:
         F.col("e.bytes").alias("source_bytes"),
         "e.op",
         "e.act",
+        *[f"e.{c}" for c in more or []],
     )
 
 
 def apply_actions(
-    rows: DataFrame, secrets: HashSecrets, custom: CustomActions | None = None
+    annotated: DataFrame, keep: list[str], secrets: HashSecrets, custom: CustomActions | None = None
 ) -> DataFrame:
-    """New ``vals``, ``bytes`` and ``new_uid`` for element rows carrying a per-project ``salt`` column.
+    """One row per surviving element with its new ``vals``, ``bytes`` and ``new_uid``, for annotated
+    headers that carry their project's ``salt``.
 
     Binary values go on only where the operation is to keep them.
 
@@ -131,13 +134,18 @@ def apply_actions(
     hashes every value (null when the instance is skipped); custom operations apply the caller's
     function to the values.
     """
-    act, vals, salt = F.col("act"), F.col("source_vals"), F.col("salt")
-    # Rows that need no hash pass a null, which the UDFs return at once.
-    uid_input = F.when(act == "replace_UID", F.try_element_at(vals, F.lit(1)))
-    hash_input = F.when((act == "secure-hash") & ~F.col("skipped"), vals)
-    out = rows.withColumn("new_uid", derived_uid(uid_input, salt, secrets)).withColumn(
-        "_hashed", hash_array(hash_input, salt, secrets, 64)
+    wanted = F.transform(
+        "_surv",
+        lambda e: F.when(
+            e["act"] == "replace_UID", F.array(F.lit(UID), F.try_element_at(e["vals"], F.lit(1)))
+        ).when((e["act"] == "secure-hash") & ~F.col("_hash_skip"), F.concat(F.array(F.lit(DIGEST)), e["vals"])),
     )
+    hashed = F.zip_with(
+        "_surv", hash_lists(wanted, F.col("salt"), secrets), lambda e, new: e.withField("_hashed", new)
+    )
+    rows = element_rows(annotated.withColumn("_surv", hashed), keep, ["_hashed"])
+    act, vals = F.col("act"), F.col("source_vals")
+    out = rows.withColumn("new_uid", F.when(act == "replace_UID", F.try_element_at("_hashed", F.lit(1))))
     new_vals = (
         F.when(act == "keep", vals)
         .when(act == "replace", dummy_values(F.col("vr"), vals))

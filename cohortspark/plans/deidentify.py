@@ -58,8 +58,8 @@ def act_on_headers(
     operation is an error."""
     pairs = instances.crossJoin(tag_rules.select("project_name").distinct())
     ruled = tagrules.attach_rules(pairs, tagrules.rule_table(tag_rules, tuple(custom or {})), instances)
-    rows = deid.element_rows(deid.with_annotations(ruled), ["project_name", "sop_uid"])
-    return deid.apply_actions(rows.join(salts, "project_name"), secrets, custom)
+    annotated = deid.with_annotations(ruled).join(salts, "project_name")
+    return deid.apply_actions(annotated, ["project_name", "sop_uid"], secrets, custom)
 
 
 class Deidentification:
@@ -278,11 +278,15 @@ class Deidentification:
         rel = self.status.where(F.col("status") == RELEASED).select(
             "project_name", "sop_uid", "pseudo_study_uid", "pseudo_patient_id", "image_id"
         )
-        rows = deid.element_rows(
+        rel = rel.join(self.salts, "project_name").withColumn(
+            "new_sop_uid", derived_uid(F.col("sop_uid"), F.col("salt"), self.secrets)
+        )
+        acted = deid.apply_actions(
             self.annotated.join(rel, ["project_name", "sop_uid"]),
-            ["project_name", "sop_uid", "study_uid", "pseudo_study_uid", "pseudo_patient_id", "image_id"],
-        ).join(self.salts, "project_name")
-        acted = deid.apply_actions(rows, self.secrets, self.custom)
+            ["project_name", "sop_uid", "study_uid", "pseudo_study_uid", "pseudo_patient_id", "image_id", "new_sop_uid"],
+            self.secrets,
+            self.custom,
+        )
         top = F.size("ancestors") == 0
         is_study = top & (F.col("tag") == dicom.STUDY_UID)
         is_patient = top & (F.col("tag") == dicom.PATIENT_ID)
@@ -294,9 +298,8 @@ class Deidentification:
                 "new_uid": F.when(is_study | is_patient, F.lit(None).cast("string")).otherwise(
                     F.col("new_uid")
                 ),
-                "new_sop_uid": derived_uid(F.col("sop_uid"), F.col("salt"), self.secrets),
             }
-        ).drop("salt"))
+        ))
 
     @cached_property
     def introduced_issues(self) -> DataFrame:

@@ -42,9 +42,8 @@ def annotate(spark, rules: dict[str, str], header=HEADER):
 
 
 def rows(spark, rules, header=HEADER):
-    ann = annotate(spark, rules, header)
-    er = deid.element_rows(ann, ["project_name", "sop_uid"]).withColumn("salt", F.lit("salt-p"))
-    out = deid.apply_actions(er, HashSecrets("k", "l"))
+    ann = annotate(spark, rules, header).withColumn("salt", F.lit("salt-p"))
+    out = deid.apply_actions(ann, ["project_name", "sop_uid"], HashSecrets("k", "l"))
     return {r["path"]: r for r in out.collect()}
 
 
