@@ -65,15 +65,17 @@ def drop_seen_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10) -> Dat
     Lines end at ``\\n`` and compare without blanks at their ends and with A-Z in lower case. Lines
     whose key has fewer than ``min_chars`` characters always stay, and so do repeats inside the
     document that holds a line first. A null or empty text is one empty line and becomes an empty
-    text. Rows that share a ``doc_id`` count as one document; lines of rows without one are kept
-    unless an earlier batch has them. Columns named ``n_lines`` or ``n_dropped`` are replaced.
+    text. Rows that share a ``doc_id`` count as one document, whose lines do not drop each other; lines
+    of rows without one always stay. Columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
     lines_of = F.split(F.coalesce("text", F.lit("")), "\n")
-    keyed = docs.select("doc_id", F.posexplode(F.split(lower_ascii(F.col("text")), "\n")).alias("_at", "_line"))
+    # Rows may share a ``doc_id``; with its text's hash, each finds its own lines again.
+    row = F.xxhash64("text").alias("_row")
+    keyed = docs.select("doc_id", row, F.posexplode(F.split(lower_ascii(F.col("text")), "\n")).alias("_at", "_line"))
     key = F.trim(F.col("_line"), F.lit(BLANKS))
     lines = stage(
         keyed.where(F.char_length(key) >= min_chars).select(
-            "doc_id", "_at", F.xxhash64(key).alias("_k1"), F.xxhash64(F.lit(1), key).alias("_k2")
+            "doc_id", "_row", "_at", F.xxhash64(key).alias("_k1"), F.xxhash64(F.lit(1), key).alias("_k2")
         ),
         "line_keys",
     )
@@ -85,7 +87,7 @@ def drop_seen_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10) -> Dat
     dropped = (
         join_groups(lines, again, KEY, "_n", "_at")
         .where("_seen OR doc_id > _first")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "_row")
         .agg(F.collect_set("_at").alias("_gone"))
     )
     runs.add(known.where("_seen IS NULL"))
@@ -94,7 +96,7 @@ def drop_seen_lines(docs: DataFrame, runs: LineRuns, min_chars: int = 10) -> Dat
     kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "\n")
     # The small side is hashed, so the texts pass through the join without being sorted.
     return (
-        docs.join(dropped.hint("shuffle_hash"), "doc_id", "left")
+        docs.select("*", row).join(dropped.hint("shuffle_hash"), ["doc_id", "_row"], "left")
         .withColumn("_lines", lines_of)
         .withColumns(
             {
