@@ -11,7 +11,7 @@ from cohortspark.streaming.sources import parquet_stream
 
 
 def stream_header_audit(
-    spark: SparkSession, instances_path: str, schema, work_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, instances_path: str, schema, work_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Audit everything available under ``instances_path``; returns the audit sink."""
     stream = parquet_stream(spark, instances_path, schema, max_files_per_trigger)

@@ -33,3 +33,14 @@ def test_fetch_stream_equals_batch_and_resumes(spark, sf0001):
     assert first == again == spark_rows(batch)
     keys = [r[:3] for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_a_queue_of_many_files_is_resolved_at_once(spark, sf0001):
+    instances = read_table(spark, sf0001, "dicom_instances")
+    reqs = read_table(spark, sf0001, "study_requests")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    reqs.repartition(6).write.parquet(f"{work}/queue")
+    fetched = sr.stream_requests(spark, f"{work}/queue", instances, f"{work}/run")
+    batch = sr.earliest_per_instance(sr.fetch_candidates(reqs, instances)).select(*sr.FETCH_COLUMNS)
+    assert spark_rows(fetched) == spark_rows(batch)
+    assert [n for n in os.listdir(f"{work}/run/checkpoint/commits") if n.isdigit()] == ["0"]
