@@ -135,41 +135,45 @@ def _candidates(matches: DataFrame) -> DataFrame:
     )
 
 
-def _added(candidates: DataFrame, sample: int, precision: float) -> DataFrame | None:
+def _examples(candidates: DataFrame) -> DataFrame:
+    """What the rules settle, all of it: every combination of features and label, and in ``_n`` how many
+    candidates have it. ``_half`` deals the candidates out in two halves."""
+    half = F.pmod(F.xxhash64("_row", "start", "kind"), F.lit(2))
+    settled = candidates.where("_label IS NOT NULL").withColumn("_half", half)
+    return settled.groupBy(*FEATURES, "_label", "_half").agg(F.count("*").cast("double").alias("_n"))
+
+
+def _added(candidates: DataFrame, precision: float) -> DataFrame | None:
     """The candidates that no rule settles and the trees are sure of; None if there is nothing to learn."""
-    settled = candidates.where("_label IS NOT NULL")
-    sizes = {r["_label"]: r["count"] for r in settled.groupBy("_label").count().collect()}
-    if len(sizes) < 2:
-        return None
-    luck = F.pmod(F.xxhash64("_row", "start", "kind"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("_label") == 1, min(1.0, sample / sizes[1.0])).otherwise(min(1.0, sample / sizes[0.0]))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    some = stage(vectors.transform(settled).where(luck < share).select("_features", "_label", (luck < share / 4).alias("_aside")), "pii_sample")
-    learnt = some.where("NOT _aside").coalesce(4)
-    if learnt.select("_label").distinct().count() < 2:
+    examples = stage(vectors.transform(_examples(candidates)).select("_features", "_label", "_half", "_n"), "pii_examples")
+    if examples.select("_label", "_half").distinct().count() < 4:
         return None
-    trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=8, maxDepth=7, seed=1)
-    model = trees.fit(learnt)
+    trees = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_n", maxIter=8, maxDepth=7, seed=1)
     sure = F.round(vector_to_array("probability")[1], 2)
-    # The lowest threshold at which enough of the examples set aside are personal data.
-    steps = model.transform(some.where("_aside")).groupBy(sure.alias("p")).agg(F.sum("_label").alias("good"), F.count("*").alias("n"))
+    halves = [examples.where(F.col("_half") == i) for i in (0, 1)]
+    # Trees that learnt from one half judge the other, so every example has a say in the threshold.
+    judged = trees.fit(halves[0]).transform(halves[1]).unionByName(trees.fit(halves[1]).transform(halves[0]))
+    # The lowest threshold at which enough of the examples are personal data.
+    steps = judged.groupBy(sure.alias("p")).agg(F.sum(F.col("_label") * F.col("_n")).alias("good"), F.sum("_n").alias("n"))
     good = n = 0
     threshold = 1.01
     for r in sorted(steps.collect(), key=lambda r: -r["p"]):
         good, n = good + r["good"], n + r["n"]
         if good >= precision * n and r["p"] >= 0.5:
             threshold = r["p"]
+    model = trees.fit(examples)
     return model.transform(vectors.transform(candidates.where("_label IS NULL"))).where(sure >= threshold).select("_row", "kind", "start", "end")
 
 
-def find_private_data(docs: DataFrame, sample: int = 5000, precision: float = 0.98) -> DataFrame:
+def find_private_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """``doc_id``, ``strict`` and ``spans`` for each row of ``docs``: arrays of kind, start and end.
 
     ``strict`` holds what the fixed rules find: e-mail and IP addresses, payment cards that pass the Luhn
     check and international phone numbers. Looser patterns propose more, and may overlap. Boosted trees
-    learn from about ``sample`` proposals of either outcome, among those that the rules settle, which
-    formats and contexts go with personal data. Of the proposals left open, those above a threshold that
-    kept the given ``precision`` on examples set aside join the strict ones in ``spans``. Positions count
+    learn from all proposals that the rules settle which formats and contexts go with personal data. Of
+    the proposals left open, those above a threshold that kept the given ``precision`` on examples the
+    trees had not learnt from join the strict ones in ``spans``. Positions count
     characters, the end is exclusive. Null and empty texts have no spans; rows that repeat are treated
     alike, each on its own; an empty table gives an empty result.
     """
@@ -185,7 +189,7 @@ def find_private_data(docs: DataFrame, sample: int = 5000, precision: float = 0.
     )
     matches = stage(_matches(read), "pii_places")
     found = matches.where("strict").select("_row", "kind", "start", "end", F.lit(True).alias("strict"))
-    added = _added(stage(_candidates(matches), "pii_candidates"), sample, precision)
+    added = _added(stage(_candidates(matches), "pii_candidates"), precision)
     if added is not None:
         found = found.unionByName(added.withColumn("strict", F.lit(False)))
     span = F.struct("kind", "start", "end")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from cohortspark.llm.private_data import find_private_data
+from cohortspark.llm.private_data import FEATURES, _examples, find_private_data
 
 SCHEMA = "doc_id long, text string, kind string, strict int"
 
@@ -41,3 +41,11 @@ def test_trees_find_a_phone_number_without_its_plus(spark):
     assert strict == []
     start = planted.index("49")
     assert ("phone", start, start + len("49 301 2345 678")) in spans
+
+
+def test_trees_learn_from_every_settled_proposal(spark):
+    candidates = spark.range(30_000).selectExpr(
+        "id AS _row", "0 AS start", "'ip' AS kind", "CASE id % 3 WHEN 0 THEN 1.0D WHEN 1 THEN 0.0D END AS _label", *[f"CAST(id % 7 AS DOUBLE) AS {f}" for f in FEATURES]
+    )
+    examples = _examples(candidates).groupBy("_label").sum("_n").collect()
+    assert {r[0]: r[1] for r in examples} == {1.0: 10_000, 0.0: 10_000}
