@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.llm.common import stage
-from cohortspark.llm.words import grams, hash_words, slices, utf8
+from cohortspark.llm.words import grams, hash_words, mix, slices, utf8
 
 #: Token entropy is taken over runs of this many tokens, so it doesn't rise with a text's length.
 RUN = 100
@@ -28,6 +30,8 @@ SCRIPT_FROM = {
     0xE00: "thai", 0xE80: None, 0x1E00: "latin", 0x1F00: "greek", 0x2000: None, 0x3040: "cjk", 0xA000: None,
     0xAC00: "hangul", 0xD7B0: None,
 }
+#: A blank that begins a new word; others are part of the word after them or end the text.
+_WORD_BEGINS = re.compile("(?<=[^ ]) (?=.)", re.DOTALL)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _SYMBOL = np.zeros(256, bool)
@@ -38,11 +42,15 @@ _AS_WRITTEN = bytes(32 if _BLANK[b] else b for b in range(256))
 
 @lru_cache(maxsize=2)
 def _model(model_file: str):
-    """The tokeniser, loaded once in a worker, and which of its tokens stand for single bytes."""
+    """The tokeniser, loaded once in a worker, which of its tokens stand for single bytes, and whether words
+    can be encoded apart: no token goes on past a word, and each word gets a blank put before it."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    return model, np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+    tokens = range(model.get_piece_size())
+    apart = not any("\u2581" in model.id_to_piece(i).lstrip("\u2581") for i in tokens)
+    apart = apart and model.encode("a  b ") == model.encode("a") + model.encode(" b ")
+    return model, np.array([model.is_byte(i) for i in tokens]), apart
 
 
 def _pieces(text: str) -> list[str]:
@@ -68,12 +76,36 @@ def _entropy(ids: np.ndarray) -> float | None:
     return float(np.log2(RUN) - (counts * np.log2(counts)).sum() / runs.size)
 
 
-def _fit(text: str, model_file: str) -> tuple[float | None, float | None, float | None]:
-    model, is_byte = _model(model_file)
-    ids = np.concatenate([np.array(i, np.int64) for i in model.encode(_pieces(text), num_threads=1)])
-    if not len(ids):
-        return None, None, None
-    return len(text) / len(ids), float(is_byte[ids].mean()), _entropy(ids)
+def _words(text: str) -> list[str]:
+    """``text`` cut at each blank that begins a new word."""
+    if "  " in text or text[:1] == " " or text[-1:] == " ":
+        return _WORD_BEGINS.split(text)
+    return text.split(" ")
+
+
+def _tokens(texts: list[str], model_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all ``texts`` one after another, and the n + 1 offsets between them. Where the
+    tokeniser allows it, a word is encoded once for all texts that have it."""
+    model, _, apart = _model(model_file)
+    parts = [_pieces(t) for t in texts]
+    if apart:
+        parts = [[w for p in some for w in _words(p)] for some in parts]
+    ends = np.cumsum([0, *map(len, parts)])
+    coded = pa.array(chain.from_iterable(parts), pa.large_string()).dictionary_encode()
+    of, ids = coded.indices.to_numpy(), model.encode(coded.dictionary.to_pylist(), num_threads=1)
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    known = np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum())
+    at = np.r_[0, np.cumsum(sizes[of])]
+    first = np.cumsum(sizes) - sizes
+    return known[np.arange(at[-1]) + np.repeat(first[of] - at[:-1], sizes[of])], at[ends]
+
+
+def _fits(texts: list[str], model_file: str) -> list[tuple[float | None, float | None, float | None]]:
+    """``MEASURES`` for each text."""
+    is_byte = _model(model_file)[1]
+    ids, ends = _tokens(texts, model_file)
+    each = zip(texts, np.split(ids, ends[1:-1]), strict=True)
+    return [(len(t) / len(i), float(is_byte[i].mean()), _entropy(i)) if len(i) else (None, None, None) for t, i in each]
 
 
 def _repeats(lines: list[str]) -> int:
@@ -91,10 +123,12 @@ def _counted(batch: pa.RecordBatch) -> list[np.ndarray]:
     # Bytes that go on with a character start with the bits 10.
     letters, symbols = ~_BLANK[data] & (data & 0xC0 != 0x80), _SYMBOL[data]
     sums = [np.r_[0, np.cumsum(x)] for x in (letters, symbols)]
-    found = grams(hashes, 3)
     at = np.flatnonzero(text[2:] == text[:-2]) if len(text) > 2 else np.zeros(0, np.int64)
-    order = at[np.lexsort((found[at], text[at]))]
-    same = (found[order][1:] == found[order][:-1]) & (text[order][1:] == text[order][:-1])
+    # One hash for a run of three and its text, so a single sort brings a text's equal runs together.
+    found = mix(grams(hashes, 3)[at] ^ mix(text[at].astype(np.uint64) + np.uint64(1)))
+    sort = np.argsort(found)
+    order, found = at[sort], found[sort]
+    same = found[1:] == found[:-1]
     again = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
     repeated = np.zeros(len(text), bool)
     for step in range(3):
@@ -107,7 +141,7 @@ def _measured(model_file: str):
         for batch in slices(batches):
             n_words, word_chars, n_symbols, n_repeat_words = _counted(batch)
             texts = [t or "" for t in batch["text"].to_pylist()]
-            fit = zip(*[_fit(t, model_file) for t in texts], strict=True)
+            fit = zip(*_fits(texts, model_file), strict=True)
             columns = [n_words, word_chars, n_symbols, [_repeats(t.split("\n")) for t in texts], n_repeat_words]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["lang"], pa.array(map(_script, texts), pa.string())]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 
+import numpy as np
+
+from cohortspark.llm import fertility
 from cohortspark.llm.fertility import fertility_bands, judge_quality, measure_texts
 from cohortspark.llm.queries import fitting_texts
 
@@ -38,6 +42,16 @@ def test_counts_of_odd_texts(spark):
     assert judge_quality(table.limit(0)).count() == 0
 
 
+def test_words_encoded_apart_give_the_tokens_of_whole_texts():
+    texts = ["", " ", "a", " a", "a ", "a  b", "a \n b  ", "x\t y", "one two one two", "¨ a\x00 \u2581b", "日本語 の 文章", "ab cd " * 30_000]
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, _, apart = fertility._model(model_file)
+    ids, ends = fertility._tokens(texts, model_file)
+    assert apart
+    for text, found in zip(texts, np.split(ids, ends[1:-1]), strict=True):
+        assert found.tolist() == [i for part in model.encode(fertility._pieces(text)) for i in part], text[:20]
+
+
 def test_rare_languages_take_their_scripts_band(spark):
     schema = "script string, lang string, chars_per_token double, byte_share double, token_entropy double"
     rows = [("latin", "en", 4.0 + i / 1000, 0.0, 6.0) for i in range(300)] + [("latin", "is", 2.0, 0.0, 6.0)]
