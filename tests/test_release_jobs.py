@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from cohortspark import jobs
+from cohortspark.plans import release
 from cohortspark.plans.outputs import JobOutputs
 from cohortspark.sources.ledger_store import LedgerStore
 from cohortspark.sources.tables import Tables
@@ -39,3 +40,12 @@ def test_retry_rounds_converge(spark, sf0001):
     if len(rounds) < 5:
         previous = exported[-2] if len(exported) > 1 else 0
         assert exported[-1] == previous
+
+
+def test_cache_after_fetch_holds_its_own_rows_and_the_listed_copies(spark):
+    rows = [("a", "cache", 1), ("a", "primary", 2), ("b", "primary", 1), ("b", "primary", 3), ("b", "secondary", 9), ("c", "secondary", 1)]
+    instances = spark.createDataFrame(rows, "sop_uid string, store string, received_at int")
+    listed = spark.createDataFrame([("s1", "b", "primary"), ("s2", "b", "primary")], "study_uid string, sop_uid string, archive string")
+    held = release.cache_after_fetch(listed, instances)
+    assert held.columns == instances.columns
+    assert sorted(map(tuple, held.collect())) == [("a", "cache", 1), ("b", "cache", 1), ("b", "cache", 3)]
