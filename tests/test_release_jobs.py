@@ -12,6 +12,7 @@ from cohortspark.plans import release
 from cohortspark.plans.outputs import JobOutputs
 from cohortspark.sources.ledger_store import LedgerStore
 from cohortspark.sources.tables import Tables
+from cohortspark.workspace import WIDE_ROWS, small_batches
 
 
 def test_release_exports_each_study_once(spark, sf0001):
@@ -49,3 +50,17 @@ def test_cache_after_fetch_holds_its_own_rows_and_the_listed_copies(spark):
     held = release.cache_after_fetch(listed, instances)
     assert held.columns == instances.columns
     assert sorted(map(tuple, held.collect())) == [("a", "cache", 1), ("b", "cache", 1), ("b", "cache", 3)]
+
+
+def test_wide_rows_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for b in batches:
+            yield b.head(1).assign(id=len(b))
+
+    with small_batches(spark):
+        seen = [r.id for r in spark.range(0, 1000, 1, 1).mapInPandas(sizes, "id long").collect()]
+    assert sum(seen) == 1000 and max(seen) <= WIDE_ROWS
+    assert spark.conf.get(name) == before
