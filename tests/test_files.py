@@ -142,7 +142,7 @@ def test_command_line_runner_lists_and_runs_jobs(spark, sf0001):
     from cohortspark.__main__ import available, main
 
     names = available()
-    assert "deidentify_studies" in names and "read_ledger" in names and len(names) == 84
+    assert "deidentify_studies" in names and "read_ledger" in names and len(names) == 88
     assert main(["no_such_job", "x", "y"]) == 2
     out = tmp() + "/ledger"
     assert main(["read_ledger", sf0001, out]) == 0
