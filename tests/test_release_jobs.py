@@ -64,3 +64,31 @@ def test_wide_rows_reach_python_in_small_batches(spark):
         seen = [r.id for r in spark.range(0, 1000, 1, 1).mapInPandas(sizes, "id long").collect()]
     assert sum(seen) == 1000 and max(seen) <= WIDE_ROWS
     assert spark.conf.get(name) == before
+
+
+def test_likely_rows_hold_every_match_and_few_others(spark):
+    from cohortspark.operators.frames import likely_rows
+
+    rows = spark.range(5000).selectExpr("cast(id as string) AS sop_uid")
+    keys = rows.where("sop_uid % 50 = 0")
+    got = {r[0] for r in likely_rows(rows, keys.union(keys), "sop_uid").collect()}
+    assert {r[0] for r in keys.collect()} <= got and len(got) < 150
+
+
+def test_cached_rows_stay_where_they_are_when_others_are_fetched(spark):
+    from cohortspark.plans.release import cache_after_fetch
+
+    store = "CASE WHEN id % 4 < 2 THEN 'cache' WHEN id % 4 = 2 THEN 'primary' ELSE 'secondary' END AS store"
+    instances = spark.range(0, 400, 1, 4).selectExpr("cast(id as string) AS sop_uid", store, "id div 100 AS part")
+    listed = spark.createDataFrame([("2", "primary"), ("2", "primary"), ("3", "primary"), ("7", "secondary")], "sop_uid string, archive string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, -1)
+    try:
+        rows = cache_after_fetch(listed, instances).selectExpr("*", "spark_partition_id() AS at").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r["store"] for r in rows} == {"cache"}
+    own = [r for r in rows if int(r["sop_uid"]) % 4 < 2]
+    assert sorted(r["sop_uid"] for r in rows if r not in own) == ["2", "7"] and len(own) == 200
+    assert len({r["at"] for r in own}) == len({(r["part"], r["at"]) for r in own}) == 4
