@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.workspace import new_run_dir
+from cohortspark.workspace import new_run_dir, text_batches
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -17,7 +17,8 @@ def stage(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh shared folder and read it back: it is computed once, and losing an
     executor later loses nothing."""
     path = f"{new_run_dir(df.sparkSession, 'corpus')}/{name}"
-    df.write.parquet(path, compression=codec)
+    with text_batches(df.sparkSession):
+        df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,7 +1,8 @@
 """From raw documents to tokens: a corpus cleaned step by step.
 
 ``STAGES`` names the steps in order. Each takes the session, the documents that the step before kept
-and the folder of tables; all but the last return the columns of ``documents``.
+and the folder of tables; all but the last return the columns of ``documents``. Their results are
+computed when the caller writes them, so they leave the session with a limit on what Python gets at once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cohortspark.llm.line_runs import dedup_lines
 from cohortspark.llm.near_copies import find_near_copies
 from cohortspark.llm.pieces import PieceVocabulary, encode_pieces
 from cohortspark.sources.tables import read_table
+from cohortspark.workspace import limit_text_batches
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Below this calibrated probability no language is believed.
@@ -29,6 +31,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a known language; those without letters or with no likely language go. A missing
     ``lang`` is filled in."""
+    limit_text_batches(spark)
     known = predict_language(docs.select(*COLUMNS), train_language_model(docs))
     sure = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
     return known.where(sure).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
@@ -54,6 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document, with the next best segmentations."""
+    limit_text_batches(spark)
     return encode_pieces(docs, PieceVocabulary())
 
 

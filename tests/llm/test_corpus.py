@@ -267,3 +267,19 @@ def test_toxic_words_of_a_rare_language_are_found(spark):
     model = train_toxicity_model(table, table.where("doc_id < 600"))
     for r in score_toxicity(table.where("doc_id >= 600"), model).collect():
         assert (r.score >= 0.5) == (r.doc_id % 2 == 1)
+
+
+def test_staged_steps_hand_python_a_few_megabytes_at_once(spark):
+    import pyarrow as pa
+
+    from cohortspark.llm.common import stage
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n_bytes": [b.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('abcdefgh ', 1000) AS text")
+    before = spark.conf.getAll
+    got = [r[0] for r in stage(texts.mapInArrow(sizes, "n_bytes long"), "sizes").collect()]
+    assert sum(got) > 27e6 and max(got) < 6e6
+    assert spark.conf.getAll == before
